@@ -53,12 +53,14 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
     """
     spark = edges.sparkSession
     scratch = scratch or ScratchSpace(spark, "components")
-    undirected = (
-        edges.where(F.col("src") != F.col("dst"))
-        .select("graph", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .distinct()
-    )
-    current = scratch.write(undirected, "round-0")
+    # Round 0 keeps self-loops as pairs (v, v), so that it also lists every
+    # vertex; a loop never breaks the star form and large star drops it.
+    undirected = edges.select(
+        "graph", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
+    ).distinct()
+    first = scratch.write(undirected, "round-0")
+    vertices = first.select("graph", F.explode(F.array("a", "b")).alias("vertexId")).distinct()
+    current = first
     for rnd in range(1, MAX_ROUNDS + 1):
         both, per_vertex = _not_a_star(current)
         per_vertex = per_vertex.persist()
@@ -95,14 +97,17 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
         )
         nxt = scratch.write(small, f"round-{rnd}")
         per_vertex.unpersist()
-        scratch.drop(f"round-{rnd - 1}")
+        if rnd > 1:
+            scratch.drop(f"round-{rnd - 1}")
         current = nxt
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     # Star form: every non-root vertex has exactly one edge, to its root.
-    parent = current.select("graph", F.col("b").alias("vertexId"), F.col("a").alias("componentId"))
+    parent = current.where(F.col("a") != F.col("b")).select(
+        "graph", F.col("b").alias("vertexId"), F.col("a").alias("componentId")
+    )
     return (
-        graph_vertices(edges)
+        vertices
         .join(parent, ["graph", "vertexId"], "left")
         .select("graph", "vertexId", F.coalesce("componentId", "vertexId").alias("componentId"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grapheval.functions.columns import long_token, split_tokens, trim_control
+from grapheval.session import spread_small_scan
 
 TOO_FEW_TOKENS = "too_few_tokens"
 NOT_A_LONG = "not_a_long"
@@ -21,7 +22,7 @@ NOT_A_LONG = "not_a_long"
 
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of edge-list lines (one row per text line)."""
-    return spark.read.parquet(path).select("line_id", "graph", "file", "line_no", "value")
+    return spread_small_scan(spark.read.parquet(path).select("line_id", "graph", "file", "line_no", "value"))
 
 
 def read_edge_text(spark: SparkSession, paths, graph: str) -> DataFrame:
@@ -48,8 +49,24 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", text).where((F.col("text") != "") & ~F.col("text").startswith("#"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse data lines into ``src``, ``dst`` and a ``reason`` (null when good)."""
+# A whole line that is certainly a good edge: optional trimmed characters,
+# two signed decimal tokens separated by white space, then either white space
+# and anything, or only trimmed characters.  Lines that do not match are
+# classified by the general rules below; this pattern only saves work.
+_GOOD_EDGE = (
+    r"^[\x00-\x20]*([+-]?[0-9]+)[ \t\r\n\x0B\f]+([+-]?[0-9]+)"
+    r"(?:[ \t\r\n\x0B\f][\s\S]*|[\x00-\x20]*)$"
+)
+
+
+def _fast_ids() -> tuple:
+    src = F.regexp_extract(F.col("value"), _GOOD_EDGE, 1)
+    dst = F.regexp_extract(F.col("value"), _GOOD_EDGE, 2)
+    return (F.when(src != "", src.try_cast("long")), F.when(dst != "", dst.try_cast("long")))
+
+
+def _classify(lines: DataFrame) -> DataFrame:
+    """Trim, split and check the data lines token by token; adds ``src, dst, reason``."""
     tokens = split_tokens(F.col("text"))
     parsed = (
         data_lines(lines)
@@ -64,10 +81,31 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_tokens")
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse data lines into ``src``, ``dst`` and a ``reason`` (null when good).
+
+    Blank and comment lines are dropped.  Every good line matches one anchored
+    pattern and is parsed by it alone; only the other lines (comments, blanks
+    and bad lines) are trimmed, split and checked token by token.
+    """
+    fast_src, fast_dst = _fast_ids()
+    fast = lines.withColumn("src", fast_src).withColumn("dst", fast_dst)
+    matched = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    good = fast.where(matched).withColumn("text", trim_control(F.col("value"))).withColumn(
+        "reason", F.lit(None).cast("string")
+    )
+    return good.unionByName(_classify(fast.where(~matched).drop("src", "dst")))
+
+
 def bad_edge_lines(lines: DataFrame) -> DataFrame:
-    """Data lines that cannot be parsed, with the reason, across all graphs."""
+    """Data lines that cannot be parsed, with the reason, across all graphs.
+
+    Only lines that miss the good-edge pattern are looked at closely.
+    """
+    fast_src, fast_dst = _fast_ids()
+    suspect = lines.where(fast_src.isNull() | fast_dst.isNull())
     return (
-        parse_lines(lines)
+        _classify(suspect)
         .where(F.col("reason").isNotNull())
         .select("line_id", "graph", "file", "line_no", "value", "reason")
     )
@@ -85,10 +123,10 @@ def edges(lines: DataFrame) -> DataFrame:
     graphs with a bad line are found first and removed with an anti join on
     the (tiny) set of their names.  Repeated edges and self-loops are kept.
     """
-    parsed = parse_lines(lines)
-    good = parsed.where(F.col("reason").isNull()).select("graph", "line_id", "src", "dst")
-    rejected = parsed.where(F.col("reason").isNotNull()).select("graph").distinct()
-    return good.join(rejected, "graph", "left_anti")
+    fast_src, fast_dst = _fast_ids()
+    fast = lines.select("graph", "line_id", fast_src.alias("src"), fast_dst.alias("dst"))
+    good = fast.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    return good.join(bad_graphs(lines), "graph", "left_anti")
 
 
 def require_no_bad_lines(lines: DataFrame, sample: int = 20) -> None:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from grapheval.functions.columns import blank
 from grapheval.operators.ranking import positions
-from grapheval.session import ScratchSpace
+from grapheval.session import ScratchSpace, spread_small_scan
 
 L, S = T.LongType(), T.StringType()
 
@@ -120,7 +120,7 @@ APPLICATION_END = "SparkListenerApplicationEnd"
 
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of event-log lines (one row per text line)."""
-    return spark.read.parquet(path).select("line_id", "log_id", "file", "line_no", "value")
+    return spread_small_scan(spark.read.parquet(path).select("line_id", "log_id", "file", "line_no", "value"))
 
 
 def read_event_log_files(spark: SparkSession, paths, scratch: ScratchSpace | None = None) -> DataFrame:
