@@ -44,6 +44,35 @@ def _not_a_star(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _star_round(both: DataFrame, per_vertex: DataFrame) -> DataFrame:
+    """One large-star step followed by one small-star step."""
+    # Large star: attach every larger neighbour to the smallest of the
+    # vertex's closed neighbourhood.
+    large = (
+        both.join(per_vertex.select("graph", "x", "mn"), ["graph", "x"])
+        .where(F.col("y") > F.col("x"))
+        .select("graph", F.col("y").alias("child"), F.least("x", "mn").alias("parent"))
+    )
+    # Small star: attach a vertex and all its smaller neighbours to the
+    # smallest of them.
+    smallest = large.groupBy("graph", "child").agg(F.min("parent").alias("m"))
+    return (
+        large.join(smallest, ["graph", "child"])
+        .select(
+            "graph",
+            F.explode(
+                F.array(
+                    F.struct(F.col("m").alias("a"), F.col("child").alias("b")),
+                    F.struct(F.col("m").alias("a"), F.col("parent").alias("b")),
+                )
+            ).alias("e"),
+        )
+        .select("graph", "e.a", "e.b")
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+
+
 def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None) -> DataFrame:
     """Label each vertex with the smallest vertex id of its weak component.
 
@@ -70,31 +99,12 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
         if open_vertices == 0:
             per_vertex.unpersist()
             break
-        # Large star: attach every larger neighbour to the smallest of the
-        # vertex's closed neighbourhood.
-        large = (
-            both.join(per_vertex.select("graph", "x", "mn"), ["graph", "x"])
-            .where(F.col("y") > F.col("x"))
-            .select("graph", F.col("y").alias("child"), F.least("x", "mn").alias("parent"))
-        )
-        # Small star: attach a vertex and all its smaller neighbours to the
-        # smallest of them.
-        smallest = large.groupBy("graph", "child").agg(F.min("parent").alias("m"))
-        small = (
-            large.join(smallest, ["graph", "child"])
-            .select(
-                "graph",
-                F.explode(
-                    F.array(
-                        F.struct(F.col("m").alias("a"), F.col("child").alias("b")),
-                        F.struct(F.col("m").alias("a"), F.col("parent").alias("b")),
-                    )
-                ).alias("e"),
-            )
-            .select("graph", "e.a", "e.b")
-            .where(F.col("a") != F.col("b"))
-            .distinct()
-        )
+        # Two contraction rounds per written table: the first reuses the
+        # checked per-vertex table, the second recomputes it lazily.  Extra
+        # rounds on a finished star forest change nothing.
+        small = _star_round(both, per_vertex)
+        both2, per_vertex2 = _not_a_star(small)
+        small = _star_round(both2, per_vertex2)
         nxt = scratch.write(small, f"round-{rnd}")
         per_vertex.unpersist()
         if rnd > 1:

@@ -15,8 +15,8 @@ edges are hash-partitioned by source once and kept.  Each round then shuffles
 only the rank table (one row per vertex with in-edges) to meet the edges, and
 aggregates contributions by destination with a map-side partial sum.  A vertex
 without in-edges is absent from the rank table and holds p, so no round joins
-the full vertex list.  Every round's ranks are written to the scratch space,
-which cuts the plan's lineage and gives the optimizer real sizes.
+the full vertex list.  Every few rounds the ranks are written to the scratch
+space, which cuts the plan's lineage and gives the optimizer real sizes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grapheval.operators.components import graph_vertices
 from grapheval.session import ScratchSpace
 
 
@@ -53,8 +52,13 @@ def validate_parameters(num_iter: int, reset_prob: float) -> None:
 
 
 def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
-             scratch: ScratchSpace | None = None) -> DataFrame:
-    """``graph, vertexId, rank`` for every vertex of every graph in ``edges``."""
+             scratch: ScratchSpace | None = None, rounds_per_write: int = 5) -> DataFrame:
+    """``graph, vertexId, rank`` for every vertex of every graph in ``edges``.
+
+    The rank table is written to the scratch space every ``rounds_per_write``
+    rounds (and after the last); rounds in between stay one lazy plan, so a
+    lost executor costs at most that many rounds of recomputation.
+    """
     validate_parameters(num_iter, reset_prob)
     spark = edges.sparkSession
     scratch = scratch or ScratchSpace(spark, "pagerank")
@@ -65,10 +69,11 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
     weighted = folded.join(out_degrees(edges), ["graph", "src"]).select(
         "graph", "src", "dst", (F.col("mult") / F.col("outDegree")).alias("w")
     )
-    weighted = scratch.write(weighted, "weights")
-    weighted = weighted.repartition("graph", "src").persist(StorageLevel.MEMORY_AND_DISK)
+    stored = scratch.write(weighted, "weights")
+    weighted = stored.repartition("graph", "src").persist(StorageLevel.MEMORY_AND_DISK)
 
     ranks = None  # vertices with in-edges only; the others hold p
+    written = None
     for rnd in range(1, num_iter + 1):
         if ranks is None:
             contrib = weighted.select("graph", "dst", F.col("w").alias("c"))
@@ -77,13 +82,18 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
                 ranks.withColumnRenamed("vertexId", "src"), ["graph", "src"], "left"
             ).select("graph", "dst", (F.col("w") * F.coalesce(F.col("r"), p)).alias("c"))
         nxt = contrib.groupBy("graph", "dst").agg((p + damping * F.sum("c")).alias("r"))
-        nxt = scratch.write(nxt.withColumnRenamed("dst", "vertexId"), f"ranks-{rnd}")
-        if rnd > 1:
-            scratch.drop(f"ranks-{rnd - 1}")
+        nxt = nxt.withColumnRenamed("dst", "vertexId")
+        if rnd % rounds_per_write == 0 or rnd == num_iter:
+            nxt = scratch.write(nxt, f"ranks-{rnd}")
+            if written is not None:
+                scratch.drop(written)
+            written = f"ranks-{rnd}"
         ranks = nxt
     weighted.unpersist()
 
-    final = graph_vertices(edges).join(ranks, ["graph", "vertexId"], "left").select(
+    # Every vertex ends some edge, so the stored weights list them all.
+    vertices = stored.select("graph", F.explode(F.array("src", "dst")).alias("vertexId")).distinct()
+    final = vertices.join(ranks, ["graph", "vertexId"], "left").select(
         "graph", "vertexId", F.coalesce(F.col("r"), p).alias("r")
     )
     final = scratch.write(final, "final")
