@@ -99,12 +99,9 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
         if open_vertices == 0:
             per_vertex.unpersist()
             break
-        # Two contraction rounds per written table: the first reuses the
-        # checked per-vertex table, the second recomputes it lazily.  Extra
-        # rounds on a finished star forest change nothing.
+        # One contraction round per written table: chaining a second round
+        # lazily would evaluate the first one once per reference to it.
         small = _star_round(both, per_vertex)
-        both2, per_vertex2 = _not_a_star(small)
-        small = _star_round(both2, per_vertex2)
         nxt = scratch.write(small, f"round-{rnd}")
         per_vertex.unpersist()
         if rnd > 1:

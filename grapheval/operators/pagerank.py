@@ -11,7 +11,8 @@ that reaches a vertex without out-edges is not passed on.  The rescale
 happens once, after the last round.
 
 Plan shape: parallel edges are folded into one weighted edge, and the weighted
-edges are hash-partitioned by source once and kept.  Each round then shuffles
+edges are hash-partitioned by source once and kept; a hub source's edges are
+spread over several salted partitions, and its rank is repeated per salt.  Each round then shuffles
 only the rank table (one row per vertex with in-edges) to meet the edges, and
 aggregates contributions by destination with a map-side partial sum.  A vertex
 without in-edges is absent from the rank table and holds p, so no round joins
@@ -51,8 +52,35 @@ def validate_parameters(num_iter: int, reset_prob: float) -> None:
         raise ValueError(f"reset_prob must lie within [0, 1], got {reset_prob!r}")
 
 
+# A source whose weighted edges exceed this many rows is a hub: its edges are
+# split over several salted partitions.  The hub table is broadcast, so its
+# size is checked against HUB_TABLE_LIMIT; the threshold doubles until it fits.
+HUB_EDGES = 50_000
+HUB_TABLE_LIMIT = 200_000
+MAX_SALTS = 256
+
+
+def hub_sources(weighted: DataFrame, threshold: int = HUB_EDGES) -> DataFrame:
+    """``graph, src, salts`` for sources with more than ``threshold`` weighted edges.
+
+    Every hub has at most ``threshold`` edges per salt (up to MAX_SALTS).
+    The table has fewer than (edges / threshold) rows; the threshold is
+    raised until it holds at most HUB_TABLE_LIMIT rows, so broadcasting it
+    is safe at any scale.
+    """
+    degree = weighted.groupBy("graph", "src").agg(F.count(F.lit(1)).alias("n"))
+    while True:
+        hubs = degree.where(F.col("n") > threshold).select(
+            "graph", "src", F.least(F.ceil(F.col("n") / threshold), F.lit(MAX_SALTS)).cast("int").alias("salts")
+        )
+        if hubs.count() <= HUB_TABLE_LIMIT:
+            return hubs
+        threshold *= 2
+
+
 def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
-             scratch: ScratchSpace | None = None, rounds_per_write: int = 5) -> DataFrame:
+             scratch: ScratchSpace | None = None, rounds_per_write: int = 5,
+             hub_edges: int = HUB_EDGES) -> DataFrame:
     """``graph, vertexId, rank`` for every vertex of every graph in ``edges``.
 
     The rank table is written to the scratch space every ``rounds_per_write``
@@ -70,7 +98,22 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
         "graph", "src", "dst", (F.col("mult") / F.col("outDegree")).alias("w")
     )
     stored = scratch.write(weighted, "weights")
-    weighted = stored.repartition("graph", "src").persist(StorageLevel.MEMORY_AND_DISK)
+    # Salt hub sources so that no partition holds a hub's whole fan-out; a
+    # hub's rank row is repeated once per salt to meet all its edges.
+    hubs = F.broadcast(scratch.write(hub_sources(stored, hub_edges), "hubs"))
+    salt = F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("dst"), F.col("salts"))).otherwise(F.lit(0))
+    weighted = (
+        stored.join(hubs, ["graph", "src"], "left")
+        .select("graph", "src", salt.cast("int").alias("salt"), "dst", "w")
+        .repartition("graph", "src", "salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+
+    def spread(ranks: DataFrame) -> DataFrame:
+        copies = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
+        return ranks.withColumnRenamed("vertexId", "src").join(hubs, ["graph", "src"], "left").select(
+            "graph", "src", F.explode(copies).alias("salt"), "r"
+        )
 
     ranks = None  # vertices with in-edges only; the others hold p
     written = None
@@ -78,9 +121,9 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
         if ranks is None:
             contrib = weighted.select("graph", "dst", F.col("w").alias("c"))
         else:
-            contrib = weighted.join(
-                ranks.withColumnRenamed("vertexId", "src"), ["graph", "src"], "left"
-            ).select("graph", "dst", (F.col("w") * F.coalesce(F.col("r"), p)).alias("c"))
+            contrib = weighted.join(spread(ranks), ["graph", "src", "salt"], "left").select(
+                "graph", "dst", (F.col("w") * F.coalesce(F.col("r"), p)).alias("c")
+            )
         nxt = contrib.groupBy("graph", "dst").agg((p + damping * F.sum("c")).alias("r"))
         nxt = nxt.withColumnRenamed("dst", "vertexId")
         if rnd % rounds_per_write == 0 or rnd == num_iter:

@@ -168,3 +168,12 @@ def test_long_path_converges(spark):
     labels = cc.connected_components(edge_df(spark, path))
     assert labels.where("componentId <> 0").count() == 0
     assert labels.count() == 301
+
+
+def test_salted_hubs_give_the_same_ranks(spark):
+    star = [(0, i) for i in range(1, 60)] + [(i, 0) for i in range(1, 60, 3)] + AWKWARD
+    edges = edge_df(spark, star)
+    plain = {r.vertexId: r.rank for r in pr.pagerank(edges, 10, 0.15).collect()}
+    salted = {r.vertexId: r.rank for r in pr.pagerank(edges, 10, 0.15, hub_edges=2).collect()}
+    assert plain.keys() == salted.keys()
+    assert all(abs(plain[v] - salted[v]) < 1e-12 for v in plain)
