@@ -209,7 +209,9 @@ def parse_events(lines: DataFrame, scratch: ScratchSpace | None = None) -> tuple
     flat = parsed.select(
         "log_id", "seq", "valid", *[F.col(f"_j.{path}").alias(name) for name, path in _FLAT]
     )
-    table = scratch.write(flat, "parsed")
+    # Rows of one kind sit together, so each report's filter on the kind
+    # skips the row groups of the other kinds.
+    table = scratch.write(flat.sortWithinPartitions("event", "log_id", "seq"), "parsed")
     bad_logs = table.where(~F.col("valid")).select("log_id").distinct()
     events = table.where(F.col("valid")).join(bad_logs, "log_id", "left_anti").select(*EVENT_COLUMNS)
     return events, bad_logs
