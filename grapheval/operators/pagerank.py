@@ -99,22 +99,29 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
     )
     stored = scratch.write(weighted, "weights")
     # Salt hub sources so that no partition holds a hub's whole fan-out; a
-    # hub's rank row is repeated once per salt to meet all its edges.
-    hubs = F.broadcast(scratch.write(hub_sources(stored, hub_edges), "hubs"))
-    salt = F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("dst"), F.col("salts"))).otherwise(F.lit(0))
-    weighted = (
-        stored.join(hubs, ["graph", "src"], "left")
-        .select("graph", "src", salt.cast("int").alias("salt"), "dst", "w")
-        .repartition("graph", "src", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-
-    def spread(ranks: DataFrame) -> DataFrame:
-        copies = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
-        return ranks.withColumnRenamed("vertexId", "src").join(hubs, ["graph", "src"], "left").select(
-            "graph", "src", F.explode(copies).alias("salt"), "r"
+    # hub's rank row is repeated once per salt to meet all its edges.  Without
+    # hubs the plain partitioning by source is kept.
+    hub_table = scratch.write(hub_sources(stored, hub_edges), "hubs")
+    if hub_table.limit(1).count():
+        hubs = F.broadcast(hub_table)
+        salt = F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("dst"), F.col("salts"))).otherwise(F.lit(0))
+        salted = stored.join(hubs, ["graph", "src"], "left").select(
+            "graph", "src", salt.cast("int").alias("salt"), "dst", "w"
         )
 
+        def spread(ranks: DataFrame) -> DataFrame:
+            copies = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
+            return ranks.withColumnRenamed("vertexId", "src").join(hubs, ["graph", "src"], "left").select(
+                "graph", "src", F.explode(copies).alias("salt"), "r"
+            )
+    else:
+        salted = stored.select("graph", "src", F.lit(0).alias("salt"), "dst", "w")
+
+        def spread(ranks: DataFrame) -> DataFrame:
+            return ranks.select("graph", F.col("vertexId").alias("src"), F.lit(0).alias("salt"), "r")
+
+    weighted = salted.repartition("graph", "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+
     ranks = None  # vertices with in-edges only; the others hold p
     written = None
     for rnd in range(1, num_iter + 1):
