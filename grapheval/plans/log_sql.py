@@ -73,7 +73,7 @@ FROM t WHERE stage_id IS NOT NULL GROUP BY log_id, stage_id, stage_attempt_id
 """
 
 # Task attribution: the only executor added on the task's host at earlier lines.
-TASK_ATTRIBUTION = _TASKS + """,
+_ATTRIBUTED = _TASKS + """,
 adds AS (
   SELECT log_id, seq, json_extract_string(value, '$."Executor ID"') AS executor_id,
          coalesce(nullif(json_extract_string(value, '$."Executor Info".Host'), ''),
@@ -84,11 +84,136 @@ cand AS (
   SELECT t.log_id, t.seq, count(DISTINCT a.executor_id) AS k, min(a.executor_id) AS only_executor
   FROM t JOIN good_adds a ON a.log_id = t.log_id AND a.host = t.host AND a.seq < t.seq
   WHERE coalesce(t.executor_id, '') = '' AND t.host <> ''
-  GROUP BY t.log_id, t.seq)
-SELECT t.log_id, t.seq,
-  CASE WHEN coalesce(t.executor_id, '') <> '' THEN t.executor_id WHEN c.k = 1 THEN c.only_executor END AS executor_id,
-  CASE WHEN coalesce(t.executor_id, '') <> '' THEN 'direct' WHEN c.k = 1 THEN 'host' ELSE 'none' END AS attribution
-FROM t LEFT JOIN cand c USING (log_id, seq)
+  GROUP BY t.log_id, t.seq),
+attributed AS (
+  SELECT t.*,
+    CASE WHEN coalesce(t.executor_id, '') <> '' THEN t.executor_id WHEN c.k = 1 THEN c.only_executor END AS exec,
+    CASE WHEN coalesce(t.executor_id, '') <> '' THEN 'direct' WHEN c.k = 1 THEN 'host' ELSE 'none' END AS attribution
+  FROM t LEFT JOIN cand c USING (log_id, seq))
+"""
+
+TASK_ATTRIBUTION = _ATTRIBUTED + "SELECT log_id, seq, exec AS executor_id, attribution FROM attributed"
+
+EXECUTOR_TOTALS = _ATTRIBUTED + """
+SELECT log_id, exec AS executor_id, sum(run_ms)::BIGINT AS run_ms, sum(gc_ms)::BIGINT AS gc_ms,
+  sum(local_bytes + remote_bytes + remote_disk_bytes)::BIGINT AS shuffle_read_bytes,
+  sum(written_bytes)::BIGINT AS shuffle_write_bytes,
+  sum(memory_spill_bytes)::BIGINT AS memory_spill_bytes, sum(disk_spill_bytes)::BIGINT AS disk_spill_bytes,
+  count(*)::BIGINT AS tasks_total, sum(failed)::BIGINT AS tasks_failed
+FROM attributed WHERE exec IS NOT NULL GROUP BY log_id, exec
+"""
+
+HOST_EXECUTORS = _ATTRIBUTED + """,
+first_add AS (SELECT log_id, host, executor_id, min(seq) AS s FROM good_adds GROUP BY ALL)
+SELECT log_id, host, list(executor_id ORDER BY s) AS executors, count(*)::BIGINT AS executor_count
+FROM first_add GROUP BY log_id, host
+"""
+
+EXECUTOR_LIFETIME = _LINES + """,
+le AS (SELECT log_id, seq, event, value, json_extract_string(value, '$."Executor ID"') AS executor_id
+       FROM ev WHERE event IN ('SparkListenerExecutorAdded', 'SparkListenerExecutorRemoved')),
+le2 AS (SELECT * FROM le WHERE executor_id <> ''),
+a AS (
+  SELECT log_id, executor_id, arg_max(struct_pack(
+      host := coalesce(nullif(json_extract_string(value, '$."Executor Info".Host'), ''),
+                       json_extract_string(value, '$."Executor Info"."Executor Host"')),
+      cores := TRY_CAST(json_extract(value, '$."Executor Info"."Total Cores"') AS BIGINT),
+      rp := coalesce(TRY_CAST(json_extract(value, '$."Executor Info"."Resource Profile Id"') AS BIGINT),
+                     TRY_CAST(json_extract(value, '$."Resource Profile Id"') AS BIGINT)),
+      ts := TRY_CAST(json_extract(value, '$.Timestamp') AS BIGINT)), seq) AS s
+  FROM le2 WHERE event = 'SparkListenerExecutorAdded' GROUP BY ALL),
+r AS (
+  SELECT log_id, executor_id, arg_max(struct_pack(ts := TRY_CAST(json_extract(value, '$.Timestamp') AS BIGINT)), seq) AS s
+  FROM le2 WHERE event = 'SparkListenerExecutorRemoved' GROUP BY ALL),
+ids AS (SELECT DISTINCT log_id, executor_id FROM le2)
+SELECT ids.log_id, ids.executor_id, a.s.host AS host, a.s.cores AS total_cores, a.s.rp AS resource_profile_id,
+       a.s.ts AS add_time, r.s.ts AS remove_time
+FROM ids LEFT JOIN a USING (log_id, executor_id) LEFT JOIN r USING (log_id, executor_id)
+"""
+
+EXECUTOR_MEMORY = _LINES + """,
+bm AS (
+  SELECT log_id, seq,
+    coalesce(json_extract_string(value, '$."Block Manager ID"."Executor ID"'),
+             json_extract_string(value, '$."Block Manager"."Executor ID"')) AS executor_id,
+    coalesce(TRY_CAST(json_extract(value, '$."Maximum Onheap Memory"') AS BIGINT),
+             TRY_CAST(json_extract(value, '$."Block Manager"."Maximum OnHeap Memory"') AS BIGINT), 0) AS on_heap,
+    coalesce(TRY_CAST(json_extract(value, '$."Maximum Offheap Memory"') AS BIGINT),
+             TRY_CAST(json_extract(value, '$."Block Manager"."Maximum OffHeap Memory"') AS BIGINT), 0) AS off_heap
+  FROM ev WHERE event = 'SparkListenerBlockManagerAdded')
+SELECT log_id, executor_id, arg_max(struct_pack(a := on_heap, b := off_heap), seq).a AS max_onheap_bytes,
+       arg_max(struct_pack(a := on_heap, b := off_heap), seq).b AS max_offheap_bytes
+FROM bm WHERE executor_id <> '' GROUP BY log_id, executor_id
+"""
+
+_COMPLETIONS = _LINES + """,
+sc AS (
+  SELECT log_id, seq, TRY_CAST(json_extract(value, '$."Stage Info"."Stage ID"') AS BIGINT) AS stage_id,
+    coalesce(TRY_CAST(json_extract(value, '$."Stage Info"."Stage Attempt ID"') AS BIGINT), 0) AS attempt,
+    json_extract_string(value, '$."Stage Info"."Stage Name"') AS name
+  FROM ev WHERE event = 'SparkListenerStageCompleted')
+"""
+
+STAGE_NAMES = _COMPLETIONS + """
+SELECT log_id, stage_id, arg_max(struct_pack(n := name), seq).n AS stage_name
+FROM sc WHERE stage_id IS NOT NULL GROUP BY log_id, stage_id
+"""
+
+STAGE_ATTEMPT_NAMES = _COMPLETIONS + """
+SELECT log_id, stage_id, attempt AS stage_attempt_id, arg_max(struct_pack(n := name), seq).n AS stage_name
+FROM sc WHERE stage_id IS NOT NULL GROUP BY log_id, stage_id, attempt
+"""
+
+_FIRST_PROPERTIES = _LINES + """,
+env AS (SELECT log_id, seq, json_extract(value, '$."Spark Properties"') AS p
+        FROM ev WHERE event = 'SparkListenerEnvironmentUpdate'),
+ne AS (SELECT * FROM env WHERE json_type(p) = 'OBJECT' AND len(json_keys(p)) > 0),
+fp AS (SELECT log_id, arg_min(p, seq) AS p FROM ne GROUP BY log_id),
+logs AS (SELECT DISTINCT log_id FROM event_lines WHERE log_id NOT IN (SELECT log_id FROM bad))
+"""
+
+SPARK_PROPERTIES = _FIRST_PROPERTIES + """
+SELECT log_id, k AS key, json_extract_string(p, '$."' || k || '"') AS value
+FROM fp, unnest(json_keys(p)) AS u(k)
+"""
+
+RUN_CONFIG = _FIRST_PROPERTIES + """
+SELECT logs.log_id,
+  json_extract_string(p, '$."spark.executor.instances"') AS spark_executor_instances,
+  json_extract_string(p, '$."spark.executor.cores"') AS spark_executor_cores,
+  json_extract_string(p, '$."spark.executor.memory"') AS spark_executor_memory,
+  json_extract_string(p, '$."spark.executor.memoryOverhead"') AS spark_executor_memoryoverhead,
+  json_extract_string(p, '$."spark.default.parallelism"') AS spark_default_parallelism,
+  json_extract_string(p, '$."spark.serializer"') AS spark_serializer,
+  json_extract_string(p, '$."spark.memory.fraction"') AS spark_memory_fraction,
+  json_extract_string(p, '$."spark.shuffle.compress"') AS spark_shuffle_compress
+FROM logs LEFT JOIN fp USING (log_id)
+"""
+
+RUN_SUMMARY = _TASKS + """,
+logs AS (SELECT DISTINCT log_id FROM event_lines WHERE log_id NOT IN (SELECT log_id FROM bad)),
+st AS (SELECT log_id, arg_min(struct_pack(a := json_extract_string(value, '$."App ID"'),
+                                          n := json_extract_string(value, '$."App Name"'),
+                                          ts := TRY_CAST(json_extract(value, '$.Timestamp') AS BIGINT)), seq) AS s
+       FROM ev WHERE event = 'SparkListenerApplicationStart' GROUP BY log_id),
+en AS (SELECT log_id, arg_max(struct_pack(ts := TRY_CAST(json_extract(value, '$.Timestamp') AS BIGINT)), seq) AS e
+       FROM ev WHERE event = 'SparkListenerApplicationEnd' GROUP BY log_id),
+sums AS (SELECT log_id, sum(gc_ms) AS g, sum(run_ms) AS r, sum(local_bytes + remote_bytes + remote_disk_bytes) AS rd,
+                sum(written_bytes) AS w, sum(memory_spill_bytes) AS m, sum(disk_spill_bytes) AS d
+         FROM t GROUP BY log_id)
+SELECT logs.log_id, st.s.a AS app_id, st.s.n AS app_name,
+  (en.e.ts - st.s.ts)::DOUBLE / 1000 AS duration_s,
+  coalesce(g, 0)::DOUBLE / 1000 AS gc_s, coalesce(r, 0)::DOUBLE / 1000 AS exec_runtime_s,
+  coalesce(rd, 0)::DOUBLE / 1e9 AS shuffle_read_gb, coalesce(w, 0)::DOUBLE / 1e9 AS shuffle_write_gb,
+  coalesce(m, 0)::DOUBLE / 1e6 AS spill_mem_mb, coalesce(d, 0)::DOUBLE / 1e6 AS spill_disk_mb
+FROM logs LEFT JOIN st USING (log_id) LEFT JOIN en USING (log_id) LEFT JOIN sums USING (log_id)
+"""
+
+STAGE_SKEW = _TASKS + """
+SELECT log_id, stage_id, count(*)::BIGINT AS tasks, quantile_disc(run_ms, 0.5)::BIGINT AS median_run_ms,
+  max(run_ms)::BIGINT AS max_run_ms,
+  CASE WHEN quantile_disc(run_ms, 0.5) <> 0 THEN max(run_ms)::DOUBLE / quantile_disc(run_ms, 0.5) END AS skew
+FROM t WHERE stage_id IS NOT NULL GROUP BY log_id, stage_id
 """
 
 RUN_TABLE_SCAN = r"""

@@ -9,7 +9,7 @@ from grapheval.plans import log_sql
 
 from .compare import duck, same_rows
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = ["sf0.01", "sf0.1"]
 
 CASES = [
     (lq.event_log_scan, log_sql.EVENT_LOG_SCAN),
@@ -18,6 +18,16 @@ CASES = [
     (lq.stage_attempt_totals, log_sql.STAGE_ATTEMPT_TOTALS),
     (lq.task_attribution, log_sql.TASK_ATTRIBUTION),
     (lq.run_table_scan, log_sql.RUN_TABLE_SCAN),
+    (lq.executor_totals, log_sql.EXECUTOR_TOTALS),
+    (lq.host_executors, log_sql.HOST_EXECUTORS),
+    (lq.executor_lifetime, log_sql.EXECUTOR_LIFETIME),
+    (lq.executor_memory, log_sql.EXECUTOR_MEMORY),
+    (lq.stage_names, log_sql.STAGE_NAMES),
+    (lq.stage_attempt_names, log_sql.STAGE_ATTEMPT_NAMES),
+    (lq.spark_properties, log_sql.SPARK_PROPERTIES),
+    (lq.run_config, log_sql.RUN_CONFIG),
+    (lq.run_summary, log_sql.RUN_SUMMARY),
+    (lq.stage_skew, log_sql.STAGE_SKEW),
 ]
 
 
