@@ -89,3 +89,68 @@ def pagerank_sql(num_iter: int = 20, reset_prob: float = 0.15) -> str:
 
 
 PAGERANK = pagerank_sql()
+
+EDGE_LINE_FILTER = r"""
+WITH t AS (SELECT line_id, graph, regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS text FROM edge_lines)
+SELECT line_id, graph, text FROM t WHERE text <> '' AND NOT starts_with(text, '#')
+"""
+
+_GOOD_GRAPHS = f"""
+good AS (SELECT DISTINCT graph FROM edge_lines
+         WHERE graph NOT IN (SELECT graph FROM ({BAD_EDGE_LINES}) bad_lines))
+"""
+
+COMPONENT_SIZES = f"""
+WITH labels AS ({CONNECTED_COMPONENTS})
+SELECT graph, "componentId", count(*)::BIGINT AS size FROM labels GROUP BY graph, "componentId"
+"""
+
+COMPONENT_COUNT = f"""
+WITH labels AS ({CONNECTED_COMPONENTS}), {_GOOD_GRAPHS},
+c AS (SELECT graph, count(DISTINCT "componentId")::BIGINT AS n FROM labels GROUP BY graph)
+SELECT good.graph, coalesce(c.n, 0)::BIGINT AS "componentCount" FROM good LEFT JOIN c USING (graph)
+"""
+
+COMPONENT_COUNT_CHECK = f"""
+WITH counts AS ({COMPONENT_COUNT})
+SELECT graph, 1::BIGINT AS expected, "componentCount" AS found, "componentCount" = 1 AS ok FROM counts
+"""
+
+COMPONENTS_BY_SIZE = f"""
+WITH sizes AS ({COMPONENT_SIZES})
+SELECT graph, "componentId", size,
+       row_number() OVER (PARTITION BY graph ORDER BY size DESC, "componentId")::BIGINT AS position
+FROM sizes
+"""
+
+COMPONENT_SIZE_HISTOGRAM = f"""
+WITH sizes AS ({COMPONENT_SIZES})
+SELECT graph, size, count(*)::BIGINT AS components FROM sizes GROUP BY graph, size
+"""
+
+DEGREE_DISTRIBUTION = f"""
+WITH d AS ({VERTEX_DEGREES}),
+u AS (SELECT graph, 'in' AS direction, "inDegree" AS degree FROM d
+      UNION ALL SELECT graph, 'out', "outDegree" FROM d
+      UNION ALL SELECT graph, 'total', "inDegree" + "outDegree" FROM d)
+SELECT graph, direction, degree::BIGINT AS degree, count(*)::BIGINT AS vertices FROM u GROUP BY ALL
+"""
+
+HUB_VERTICES = f"""
+WITH e AS ({EDGES}),
+ends AS (SELECT graph, src AS v FROM e UNION ALL SELECT graph, dst FROM e),
+deg AS (SELECT graph, v, count(*) AS degree FROM ends GROUP BY ALL),
+ec AS (SELECT graph, count(*) AS edges FROM e GROUP BY graph),
+ranked AS (SELECT graph, v, degree, row_number() OVER (PARTITION BY graph ORDER BY degree DESC, v) AS position FROM deg)
+SELECT ranked.graph, position::BIGINT AS position, v AS "vertexId", degree::BIGINT AS degree,
+       degree::DOUBLE / (2 * edges) AS "edgeShare"
+FROM ranked JOIN ec USING (graph) WHERE position <= 20
+"""
+
+RANK_SUMMARY = f"""
+WITH r AS ({PAGERANK}), {_GOOD_GRAPHS},
+s AS (SELECT graph, count(*)::BIGINT AS vertices, sum(rank) AS "sumRank" FROM r GROUP BY graph)
+SELECT good.graph, coalesce(vertices, 0)::BIGINT AS vertices, coalesce("sumRank", 0.0e0) AS "sumRank"
+FROM good LEFT JOIN s USING (graph)
+"""
+

@@ -164,7 +164,7 @@ SELECT log_id, stage_id, attempt AS stage_attempt_id, arg_max(struct_pack(n := n
 FROM sc WHERE stage_id IS NOT NULL GROUP BY log_id, stage_id, attempt
 """
 
-_FIRST_PROPERTIES = _LINES + """,
+_PROPERTY_CTES = """,
 env AS (SELECT log_id, seq, json_extract(value, '$."Spark Properties"') AS p
         FROM ev WHERE event = 'SparkListenerEnvironmentUpdate'),
 ne AS (SELECT * FROM env WHERE json_type(p) = 'OBJECT' AND len(json_keys(p)) > 0),
@@ -172,6 +172,8 @@ fp AS (SELECT log_id, arg_min(p, seq) AS p FROM ne GROUP BY log_id),
 logs AS (SELECT DISTINCT log_id FROM event_lines WHERE log_id NOT IN (SELECT log_id FROM bad))
 """
 
+_FIRST_PROPERTIES = _LINES + _PROPERTY_CTES
+
 SPARK_PROPERTIES = _FIRST_PROPERTIES + """
 SELECT log_id, k AS key, json_extract_string(p, '$."' || k || '"') AS value
 FROM fp, unnest(json_keys(p)) AS u(k)
@@ -233,3 +235,53 @@ SELECT sheet, line_no, f[1] AS algorithm, f[2] AS dataset,
   CASE WHEN regexp_full_match(f[11], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[11] AS DOUBLE) END AS spill_disk_mb
 FROM g
 """
+
+BAD_EVENT_LINES = r"""
+SELECT line_id, log_id, file, line_no, value FROM event_lines
+WHERE NOT regexp_full_match(value, '\s*')
+  AND coalesce(CASE WHEN json_valid(value) THEN json_type(value) END, '') <> 'OBJECT'
+"""
+
+EVENT_KIND_COUNTS = _LINES + "SELECT log_id, event, count(*)::BIGINT AS lines FROM ev GROUP BY log_id, event"
+
+EVENT_TYPE_FILTER = _COMPLETIONS + """
+SELECT log_id, seq::BIGINT AS seq, stage_id,
+  TRY_CAST(json_extract(value, '$."Stage Info"."Stage Attempt ID"') AS BIGINT) AS stage_attempt_id, name AS stage_name
+FROM sc JOIN ev USING (log_id, seq)
+"""
+
+TASK_END_REASONS = _TASKS + """
+SELECT log_id, reason, max(failed)::BIGINT AS failed, count(*)::BIGINT AS tasks FROM t GROUP BY log_id, reason
+"""
+
+SHUFFLE_MEGABYTES = _TASKS + """
+SELECT log_id, seq, (local_bytes + remote_bytes + remote_disk_bytes)::DOUBLE / 1e6 AS shuffle_read_mb,
+       written_bytes::DOUBLE / 1e6 AS shuffle_write_mb FROM t
+"""
+
+SPILL_MEGABYTES = _TASKS + """
+SELECT log_id, seq, memory_spill_bytes::DOUBLE / 1e6 AS memory_spill_mb, disk_spill_bytes::DOUBLE / 1e6 AS disk_spill_mb,
+       (memory_spill_bytes + disk_spill_bytes)::DOUBLE / 1e6 AS spill_mb FROM t
+"""
+
+HOST_TASK_FAILURES = _TASKS + """
+SELECT log_id, host, count(*)::BIGINT AS tasks, sum(failed)::BIGINT AS failed,
+       sum(failed)::DOUBLE / count(*) AS failure_rate FROM t GROUP BY log_id, host
+"""
+
+ATTRIBUTION_COUNTS = _ATTRIBUTED + """,
+logs AS (SELECT DISTINCT log_id FROM event_lines WHERE log_id NOT IN (SELECT log_id FROM bad)),
+c AS (SELECT log_id, count(*) AS tasks, count(*) FILTER (attribution = 'host') AS via_host,
+             count(*) FILTER (attribution = 'none') AS unattributed FROM attributed GROUP BY log_id)
+SELECT logs.log_id, coalesce(tasks, 0)::BIGINT AS tasks, coalesce(via_host, 0)::BIGINT AS via_host,
+       coalesce(unattributed, 0)::BIGINT AS unattributed
+FROM logs LEFT JOIN c USING (log_id)
+"""
+
+GC_SHARE_BY_RUN = _TASKS + _PROPERTY_CTES + """
+SELECT t.log_id, sum(run_ms)::BIGINT AS run_ms, sum(gc_ms)::BIGINT AS gc_ms,
+  CASE WHEN sum(run_ms) <> 0 THEN sum(gc_ms)::DOUBLE / sum(run_ms) END AS gc_share,
+  any_value(json_extract_string(p, '$."spark.executor.memory"')) AS spark_executor_memory,
+  any_value(json_extract_string(p, '$."spark.serializer"')) AS spark_serializer
+FROM t LEFT JOIN fp USING (log_id) GROUP BY t.log_id
+"""

@@ -9,7 +9,7 @@ from grapheval.plans import graph_sql
 
 from .compare import duck, same_rows
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = ["sf0.001", "sf0.01"]
 
 CASES = [
     (gq.edge_list_scan, graph_sql.EDGES),
@@ -18,6 +18,15 @@ CASES = [
     (gq.connected_components, graph_sql.CONNECTED_COMPONENTS),
     (gq.edge_weights, graph_sql.EDGE_WEIGHTS),
     (gq.pagerank, graph_sql.PAGERANK),
+    (gq.edge_line_filter, graph_sql.EDGE_LINE_FILTER),
+    (gq.component_sizes, graph_sql.COMPONENT_SIZES),
+    (gq.component_count, graph_sql.COMPONENT_COUNT),
+    (gq.component_count_check, graph_sql.COMPONENT_COUNT_CHECK),
+    (gq.components_by_size, graph_sql.COMPONENTS_BY_SIZE),
+    (gq.component_size_histogram, graph_sql.COMPONENT_SIZE_HISTOGRAM),
+    (gq.degree_distribution, graph_sql.DEGREE_DISTRIBUTION),
+    (gq.hub_vertices, graph_sql.HUB_VERTICES),
+    (gq.rank_summary, graph_sql.RANK_SUMMARY),
 ]
 
 

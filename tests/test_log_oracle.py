@@ -28,6 +28,15 @@ CASES = [
     (lq.run_config, log_sql.RUN_CONFIG),
     (lq.run_summary, log_sql.RUN_SUMMARY),
     (lq.stage_skew, log_sql.STAGE_SKEW),
+    (lq.bad_event_lines, log_sql.BAD_EVENT_LINES),
+    (lq.event_kind_counts, log_sql.EVENT_KIND_COUNTS),
+    (lq.event_type_filter, log_sql.EVENT_TYPE_FILTER),
+    (lq.task_end_reasons, log_sql.TASK_END_REASONS),
+    (lq.shuffle_megabytes, log_sql.SHUFFLE_MEGABYTES),
+    (lq.spill_megabytes, log_sql.SPILL_MEGABYTES),
+    (lq.host_task_failures, log_sql.HOST_TASK_FAILURES),
+    (lq.attribution_counts, log_sql.ATTRIBUTION_COUNTS),
+    (lq.gc_share_by_run, log_sql.GC_SHARE_BY_RUN),
 ]
 
 
