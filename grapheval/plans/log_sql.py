@@ -94,26 +94,22 @@ attributed AS (
 
 TASK_ATTRIBUTION = _ATTRIBUTED + "SELECT log_id, seq, exec AS executor_id, attribution FROM attributed"
 
-EXECUTOR_TOTALS = _ATTRIBUTED + """
-SELECT log_id, exec AS executor_id, sum(run_ms)::BIGINT AS run_ms, sum(gc_ms)::BIGINT AS gc_ms,
-  sum(local_bytes + remote_bytes + remote_disk_bytes)::BIGINT AS shuffle_read_bytes,
-  sum(written_bytes)::BIGINT AS shuffle_write_bytes,
-  sum(memory_spill_bytes)::BIGINT AS memory_spill_bytes, sum(disk_spill_bytes)::BIGINT AS disk_spill_bytes,
-  count(*)::BIGINT AS tasks_total, sum(failed)::BIGINT AS tasks_failed
-FROM attributed WHERE exec IS NOT NULL GROUP BY log_id, exec
+# Per-executor pieces, as CTE fragments that later queries combine.
+_TOTALS_CTES = """,
+totals AS (
+  SELECT log_id, exec AS executor_id, sum(run_ms)::BIGINT AS run_ms, sum(gc_ms)::BIGINT AS gc_ms,
+    sum(local_bytes + remote_bytes + remote_disk_bytes)::BIGINT AS shuffle_read_bytes,
+    sum(written_bytes)::BIGINT AS shuffle_write_bytes,
+    sum(memory_spill_bytes)::BIGINT AS memory_spill_bytes, sum(disk_spill_bytes)::BIGINT AS disk_spill_bytes,
+    count(*)::BIGINT AS tasks_total, sum(failed)::BIGINT AS tasks_failed
+  FROM attributed WHERE exec IS NOT NULL GROUP BY log_id, exec)
 """
 
-HOST_EXECUTORS = _ATTRIBUTED + """,
-first_add AS (SELECT log_id, host, executor_id, min(seq) AS s FROM good_adds GROUP BY ALL)
-SELECT log_id, host, list(executor_id ORDER BY s) AS executors, count(*)::BIGINT AS executor_count
-FROM first_add GROUP BY log_id, host
-"""
-
-EXECUTOR_LIFETIME = _LINES + """,
+_LIFETIME_CTES = """,
 le AS (SELECT log_id, seq, event, value, json_extract_string(value, '$."Executor ID"') AS executor_id
        FROM ev WHERE event IN ('SparkListenerExecutorAdded', 'SparkListenerExecutorRemoved')),
 le2 AS (SELECT * FROM le WHERE executor_id <> ''),
-a AS (
+life_add AS (
   SELECT log_id, executor_id, arg_max(struct_pack(
       host := coalesce(nullif(json_extract_string(value, '$."Executor Info".Host'), ''),
                        json_extract_string(value, '$."Executor Info"."Executor Host"')),
@@ -122,16 +118,17 @@ a AS (
                      TRY_CAST(json_extract(value, '$."Resource Profile Id"') AS BIGINT)),
       ts := TRY_CAST(json_extract(value, '$.Timestamp') AS BIGINT)), seq) AS s
   FROM le2 WHERE event = 'SparkListenerExecutorAdded' GROUP BY ALL),
-r AS (
+life_rem AS (
   SELECT log_id, executor_id, arg_max(struct_pack(ts := TRY_CAST(json_extract(value, '$.Timestamp') AS BIGINT)), seq) AS s
   FROM le2 WHERE event = 'SparkListenerExecutorRemoved' GROUP BY ALL),
-ids AS (SELECT DISTINCT log_id, executor_id FROM le2)
-SELECT ids.log_id, ids.executor_id, a.s.host AS host, a.s.cores AS total_cores, a.s.rp AS resource_profile_id,
-       a.s.ts AS add_time, r.s.ts AS remove_time
-FROM ids LEFT JOIN a USING (log_id, executor_id) LEFT JOIN r USING (log_id, executor_id)
+life_ids AS (SELECT DISTINCT log_id, executor_id FROM le2),
+lifetime AS (
+  SELECT life_ids.log_id, life_ids.executor_id, life_add.s.host AS host, life_add.s.cores AS total_cores,
+         life_add.s.rp AS resource_profile_id, life_add.s.ts AS add_time, life_rem.s.ts AS remove_time
+  FROM life_ids LEFT JOIN life_add USING (log_id, executor_id) LEFT JOIN life_rem USING (log_id, executor_id))
 """
 
-EXECUTOR_MEMORY = _LINES + """,
+_MEMORY_CTES = """,
 bm AS (
   SELECT log_id, seq,
     coalesce(json_extract_string(value, '$."Block Manager ID"."Executor ID"'),
@@ -140,13 +137,37 @@ bm AS (
              TRY_CAST(json_extract(value, '$."Block Manager"."Maximum OnHeap Memory"') AS BIGINT), 0) AS on_heap,
     coalesce(TRY_CAST(json_extract(value, '$."Maximum Offheap Memory"') AS BIGINT),
              TRY_CAST(json_extract(value, '$."Block Manager"."Maximum OffHeap Memory"') AS BIGINT), 0) AS off_heap
-  FROM ev WHERE event = 'SparkListenerBlockManagerAdded')
-SELECT log_id, executor_id, arg_max(struct_pack(a := on_heap, b := off_heap), seq).a AS max_onheap_bytes,
-       arg_max(struct_pack(a := on_heap, b := off_heap), seq).b AS max_offheap_bytes
-FROM bm WHERE executor_id <> '' GROUP BY log_id, executor_id
+  FROM ev WHERE event = 'SparkListenerBlockManagerAdded'),
+memory AS (
+  SELECT log_id, executor_id, arg_max(struct_pack(a := on_heap, b := off_heap), seq).a AS max_onheap_bytes,
+         arg_max(struct_pack(a := on_heap, b := off_heap), seq).b AS max_offheap_bytes
+  FROM bm WHERE executor_id <> '' GROUP BY log_id, executor_id)
+"""
+
+_EXECUTORS = _ATTRIBUTED + _TOTALS_CTES + _LIFETIME_CTES + _MEMORY_CTES + """,
+ids AS (SELECT log_id, executor_id FROM totals UNION SELECT log_id, executor_id FROM lifetime
+        UNION SELECT log_id, executor_id FROM memory)
+"""
+
+EXECUTOR_TOTALS = _ATTRIBUTED + _TOTALS_CTES + "SELECT * FROM totals"
+
+HOST_EXECUTORS = _ATTRIBUTED + """,
+first_add AS (SELECT log_id, host, executor_id, min(seq) AS s FROM good_adds GROUP BY ALL)
+SELECT log_id, host, list(executor_id ORDER BY s) AS executors, count(*)::BIGINT AS executor_count
+FROM first_add GROUP BY log_id, host
 """
 
-_COMPLETIONS = _LINES + """,
+EXECUTOR_LIFETIME = _LINES + _LIFETIME_CTES + "SELECT * FROM lifetime"
+
+EXECUTOR_UPTIME = _LINES + _LIFETIME_CTES + """
+SELECT log_id, executor_id, add_time, remove_time, remove_time - add_time AS uptime_ms FROM lifetime
+"""
+
+EXECUTOR_MEMORY = _LINES + _MEMORY_CTES + "SELECT * FROM memory"
+
+EXECUTOR_IDS = _EXECUTORS + "SELECT * FROM ids"
+
+_COMPLETION_CTES = """,
 sc AS (
   SELECT log_id, seq, TRY_CAST(json_extract(value, '$."Stage Info"."Stage ID"') AS BIGINT) AS stage_id,
     coalesce(TRY_CAST(json_extract(value, '$."Stage Info"."Stage Attempt ID"') AS BIGINT), 0) AS attempt,
@@ -154,6 +175,8 @@ sc AS (
   FROM ev WHERE event = 'SparkListenerStageCompleted')
 """
 
+_COMPLETIONS = _LINES + _COMPLETION_CTES
+
 STAGE_NAMES = _COMPLETIONS + """
 SELECT log_id, stage_id, arg_max(struct_pack(n := name), seq).n AS stage_name
 FROM sc WHERE stage_id IS NOT NULL GROUP BY log_id, stage_id
@@ -179,21 +202,29 @@ SELECT log_id, k AS key, json_extract_string(p, '$."' || k || '"') AS value
 FROM fp, unnest(json_keys(p)) AS u(k)
 """
 
-RUN_CONFIG = _FIRST_PROPERTIES + """
-SELECT logs.log_id,
-  json_extract_string(p, '$."spark.executor.instances"') AS spark_executor_instances,
-  json_extract_string(p, '$."spark.executor.cores"') AS spark_executor_cores,
-  json_extract_string(p, '$."spark.executor.memory"') AS spark_executor_memory,
-  json_extract_string(p, '$."spark.executor.memoryOverhead"') AS spark_executor_memoryoverhead,
-  json_extract_string(p, '$."spark.default.parallelism"') AS spark_default_parallelism,
-  json_extract_string(p, '$."spark.serializer"') AS spark_serializer,
-  json_extract_string(p, '$."spark.memory.fraction"') AS spark_memory_fraction,
-  json_extract_string(p, '$."spark.shuffle.compress"') AS spark_shuffle_compress
-FROM logs LEFT JOIN fp USING (log_id)
+# The eight reported settings: (property key, column name).
+_SETTINGS = (
+    ("spark.executor.instances", "spark_executor_instances"),
+    ("spark.executor.cores", "spark_executor_cores"),
+    ("spark.executor.memory", "spark_executor_memory"),
+    ("spark.executor.memoryOverhead", "spark_executor_memoryoverhead"),
+    ("spark.default.parallelism", "spark_default_parallelism"),
+    ("spark.serializer", "spark_serializer"),
+    ("spark.memory.fraction", "spark_memory_fraction"),
+    ("spark.shuffle.compress", "spark_shuffle_compress"),
+)
+_SETTING_COLUMNS = ", ".join(f"config.{name}" for _, name in _SETTINGS)
+
+_CONFIG_CTES = """,
+config AS (SELECT logs.log_id, """ + ", ".join(
+    f"json_extract_string(p, '$.\"{key}\"') AS {name}" for key, name in _SETTINGS
+) + """ FROM logs LEFT JOIN fp USING (log_id))
 """
 
-RUN_SUMMARY = _TASKS + """,
-logs AS (SELECT DISTINCT log_id FROM event_lines WHERE log_id NOT IN (SELECT log_id FROM bad)),
+RUN_CONFIG = _FIRST_PROPERTIES + _CONFIG_CTES + "SELECT * FROM config"
+
+# Needs the task CTEs and ``logs``.
+_SUMMARY_CTES = """,
 st AS (SELECT log_id, arg_min(struct_pack(a := json_extract_string(value, '$."App ID"'),
                                           n := json_extract_string(value, '$."App Name"'),
                                           ts := TRY_CAST(json_extract(value, '$.Timestamp') AS BIGINT)), seq) AS s
@@ -202,15 +233,19 @@ en AS (SELECT log_id, arg_max(struct_pack(ts := TRY_CAST(json_extract(value, '$.
        FROM ev WHERE event = 'SparkListenerApplicationEnd' GROUP BY log_id),
 sums AS (SELECT log_id, sum(gc_ms) AS g, sum(run_ms) AS r, sum(local_bytes + remote_bytes + remote_disk_bytes) AS rd,
                 sum(written_bytes) AS w, sum(memory_spill_bytes) AS m, sum(disk_spill_bytes) AS d
-         FROM t GROUP BY log_id)
-SELECT logs.log_id, st.s.a AS app_id, st.s.n AS app_name,
-  (en.e.ts - st.s.ts)::DOUBLE / 1000 AS duration_s,
-  coalesce(g, 0)::DOUBLE / 1000 AS gc_s, coalesce(r, 0)::DOUBLE / 1000 AS exec_runtime_s,
-  coalesce(rd, 0)::DOUBLE / 1e9 AS shuffle_read_gb, coalesce(w, 0)::DOUBLE / 1e9 AS shuffle_write_gb,
-  coalesce(m, 0)::DOUBLE / 1e6 AS spill_mem_mb, coalesce(d, 0)::DOUBLE / 1e6 AS spill_disk_mb
-FROM logs LEFT JOIN st USING (log_id) LEFT JOIN en USING (log_id) LEFT JOIN sums USING (log_id)
+         FROM t GROUP BY log_id),
+summary AS (
+  SELECT logs.log_id, st.s.a AS app_id, st.s.n AS app_name,
+    (en.e.ts - st.s.ts)::DOUBLE / 1000 AS duration_s,
+    coalesce(g, 0)::DOUBLE / 1000 AS gc_s, coalesce(r, 0)::DOUBLE / 1000 AS exec_runtime_s,
+    coalesce(rd, 0)::DOUBLE / 1e9 AS shuffle_read_gb, coalesce(w, 0)::DOUBLE / 1e9 AS shuffle_write_gb,
+    coalesce(m, 0)::DOUBLE / 1e6 AS spill_mem_mb, coalesce(d, 0)::DOUBLE / 1e6 AS spill_disk_mb
+  FROM logs LEFT JOIN st USING (log_id) LEFT JOIN en USING (log_id) LEFT JOIN sums USING (log_id)),
+log_app AS (SELECT app_id, min(log_id) AS log_id FROM summary WHERE app_id IS NOT NULL GROUP BY app_id)
 """
 
+RUN_SUMMARY = _TASKS + _PROPERTY_CTES + _SUMMARY_CTES + "SELECT * FROM summary"
+
 STAGE_SKEW = _TASKS + """
 SELECT log_id, stage_id, count(*)::BIGINT AS tasks, quantile_disc(run_ms, 0.5)::BIGINT AS median_run_ms,
   max(run_ms)::BIGINT AS max_run_ms,
@@ -218,24 +253,33 @@ SELECT log_id, stage_id, count(*)::BIGINT AS tasks, quantile_disc(run_ms, 0.5)::
 FROM t WHERE stage_id IS NOT NULL GROUP BY log_id, stage_id
 """
 
-RUN_TABLE_SCAN = r"""
-WITH once AS (SELECT DISTINCT ON (sheet, line_no) sheet, line_no, value FROM run_sheet_lines),
-d AS (SELECT sheet, line_no, list_transform(string_split(value, ','), lambda x: trim(x, ' ' || chr(9) || chr(13) || chr(10))) AS f
-      FROM once WHERE line_no <> 1 AND NOT regexp_full_match(value, '\s*')),
-g AS (SELECT sheet, line_no, list_transform(f, lambda x: nullif(x, '')) AS f FROM d)
-SELECT sheet, line_no, f[1] AS algorithm, f[2] AS dataset,
-  CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS run_id,
-  f[4] AS app_id,
-  CASE WHEN regexp_full_match(f[5], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[5] AS DOUBLE) END AS duration_s,
-  CASE WHEN regexp_full_match(f[6], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[6] AS DOUBLE) END AS gc_s,
-  CASE WHEN regexp_full_match(f[7], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[7] AS DOUBLE) END AS exec_runtime_s,
-  CASE WHEN regexp_full_match(f[8], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[8] AS DOUBLE) END AS shuffle_read_gb,
-  CASE WHEN regexp_full_match(f[9], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[9] AS DOUBLE) END AS shuffle_write_gb,
-  CASE WHEN regexp_full_match(f[10], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[10] AS DOUBLE) END AS spill_mem_mb,
-  CASE WHEN regexp_full_match(f[11], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[11] AS DOUBLE) END AS spill_disk_mb
-FROM g
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_DOUBLES = ("duration_s", "gc_s", "exec_runtime_s", "shuffle_read_gb", "shuffle_write_gb", "spill_mem_mb", "spill_disk_mb")
+
+_SHEET_CTES = """,
+once AS (SELECT DISTINCT ON (sheet, line_no) sheet, line_no, value FROM run_sheet_lines),
+sd AS (SELECT sheet, line_no,
+              list_transform(string_split(value, ','), lambda x: trim(x, ' ' || chr(9) || chr(13) || chr(10))) AS f
+       FROM once WHERE line_no <> 1 AND NOT regexp_full_match(value, '\\s*')),
+sg AS (SELECT sheet, line_no, list_transform(f, lambda x: nullif(x, '')) AS f FROM sd),
+sheet AS (
+  SELECT sheet, line_no, f[1] AS algorithm, f[2] AS dataset,
+    CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS run_id,
+    f[4] AS app_id, """ + ",\n    ".join(
+    f"CASE WHEN regexp_full_match(f[{i}], '{_NUMBER}') THEN TRY_CAST(f[{i}] AS DOUBLE) END AS {name}"
+    for i, name in enumerate(_DOUBLES, start=5)
+) + """
+  FROM sg),
+runs AS (
+  SELECT app_id, arg_min(struct_pack(algorithm := algorithm, dataset := dataset, duration_s := duration_s,
+                                     gc_s := gc_s), struct_pack(s := sheet, l := line_no)) AS r
+  FROM sheet WHERE app_id IS NOT NULL GROUP BY app_id),
+runs2 AS (SELECT app_id, r.algorithm AS algorithm, r.dataset AS dataset, r.duration_s AS duration_s, r.gc_s AS gc_s
+          FROM runs)
 """
 
+RUN_TABLE_SCAN = _LINES + _SHEET_CTES + "SELECT * FROM sheet"
+
 BAD_EVENT_LINES = r"""
 SELECT line_id, log_id, file, line_no, value FROM event_lines
 WHERE NOT regexp_full_match(value, '\s*')
@@ -285,3 +329,99 @@ SELECT t.log_id, sum(run_ms)::BIGINT AS run_ms, sum(gc_ms)::BIGINT AS gc_ms,
   any_value(json_extract_string(p, '$."spark.serializer"')) AS spark_serializer
 FROM t LEFT JOIN fp USING (log_id) GROUP BY t.log_id
 """
+
+EXECUTOR_REPORT = _EXECUTORS + _PROPERTY_CTES + _CONFIG_CTES + """
+SELECT ids.log_id, ids.executor_id, lifetime.host, lifetime.total_cores, lifetime.resource_profile_id,
+  lifetime.remove_time - lifetime.add_time AS uptime_ms,
+  coalesce(memory.max_onheap_bytes, 0)::DOUBLE / 1e6 AS max_onheap_mb,
+  coalesce(memory.max_offheap_bytes, 0)::DOUBLE / 1e6 AS max_offheap_mb,
+  coalesce(totals.run_ms, 0)::BIGINT AS executor_run_time_ms, coalesce(totals.gc_ms, 0)::BIGINT AS jvm_gc_time_ms,
+  coalesce(totals.shuffle_read_bytes, 0)::DOUBLE / 1e6 AS shuffle_read_mb,
+  coalesce(totals.shuffle_write_bytes, 0)::DOUBLE / 1e6 AS shuffle_write_mb,
+  coalesce(totals.memory_spill_bytes, 0)::DOUBLE / 1e6 AS memory_spill_mb,
+  coalesce(totals.disk_spill_bytes, 0)::DOUBLE / 1e6 AS disk_spill_mb,
+  coalesce(totals.tasks_total, 0)::BIGINT AS tasks_total, coalesce(totals.tasks_failed, 0)::BIGINT AS tasks_failed,
+  """ + _SETTING_COLUMNS + """
+FROM ids LEFT JOIN lifetime USING (log_id, executor_id) LEFT JOIN memory USING (log_id, executor_id)
+  LEFT JOIN totals USING (log_id, executor_id) LEFT JOIN config USING (log_id)
+"""
+
+LOG_COVERAGE = _EXECUTORS + _PROPERTY_CTES + """
+SELECT logs.log_id, coalesce(tc.n, 0)::BIGINT AS tasks, coalesce(ec.n, 0)::BIGINT AS executors
+FROM logs LEFT JOIN (SELECT log_id, count(*) AS n FROM t GROUP BY log_id) tc USING (log_id)
+  LEFT JOIN (SELECT log_id, count(*) AS n FROM ids GROUP BY log_id) ec USING (log_id)
+"""
+
+STAGE_ATTEMPT_REPORT = _TASKS + _COMPLETION_CTES + _PROPERTY_CTES + _CONFIG_CTES + """,
+sat AS (SELECT log_id, stage_id, stage_attempt_id, sum(run_ms) AS r, sum(gc_ms) AS g,
+               sum(local_bytes + remote_bytes + remote_disk_bytes) AS rd, sum(written_bytes) AS w,
+               sum(memory_spill_bytes + disk_spill_bytes) AS sp, sum(failed) AS nf
+        FROM t WHERE stage_id IS NOT NULL GROUP BY log_id, stage_id, stage_attempt_id),
+san AS (SELECT log_id, stage_id, attempt AS stage_attempt_id, arg_max(struct_pack(n := name), seq).n AS stage_name
+        FROM sc WHERE stage_id IS NOT NULL GROUP BY log_id, stage_id, attempt)
+SELECT sat.log_id, sat.stage_id, sat.stage_attempt_id, san.stage_name, r::BIGINT AS executor_run_time_ms,
+  g::BIGINT AS gc_time_ms, rd::DOUBLE / 1e6 AS shuffle_read_mb, w::DOUBLE / 1e6 AS shuffle_write_mb,
+  sp::DOUBLE / 1e6 AS spill_mb, nf::BIGINT AS task_failed, """ + _SETTING_COLUMNS + """
+FROM sat LEFT JOIN san USING (log_id, stage_id, stage_attempt_id) LEFT JOIN config USING (log_id)
+"""
+
+STAGE_REPORT = _TASKS + _COMPLETION_CTES + """,
+stt AS (SELECT log_id, stage_id, sum(run_ms) AS r, sum(gc_ms) AS g,
+               sum(local_bytes + remote_bytes + remote_disk_bytes) AS rd, sum(written_bytes) AS w,
+               sum(memory_spill_bytes + disk_spill_bytes) AS sp
+        FROM t WHERE stage_id IS NOT NULL GROUP BY log_id, stage_id),
+stn AS (SELECT log_id, stage_id, arg_max(struct_pack(n := name), seq).n AS stage_name
+        FROM sc WHERE stage_id IS NOT NULL GROUP BY log_id, stage_id)
+SELECT stt.log_id, stt.stage_id, stn.stage_name, r::BIGINT AS executor_run_time_ms, g::BIGINT AS gc_time_ms,
+  rd::DOUBLE / 1e6 AS shuffle_read_mb, w::DOUBLE / 1e6 AS shuffle_write_mb, sp::DOUBLE / 1e6 AS spill_mb
+FROM stt LEFT JOIN stn USING (log_id, stage_id)
+"""
+
+RUN_SHEET_VS_LOGS = _TASKS + _PROPERTY_CTES + _SUMMARY_CTES + _SHEET_CTES + """
+SELECT runs2.app_id, log_app.log_id, runs2.duration_s AS sheet_duration_s, runs2.gc_s AS sheet_gc_s,
+  summary.duration_s AS log_duration_s, summary.gc_s AS log_gc_s,
+  runs2.duration_s - summary.duration_s AS diff_duration_s
+FROM runs2 LEFT JOIN log_app USING (app_id) LEFT JOIN summary ON summary.log_id = log_app.log_id
+"""
+
+CONFIG_COMPARISON = _TASKS + _PROPERTY_CTES + _CONFIG_CTES + _SUMMARY_CTES + _SHEET_CTES + """,
+cruns AS (SELECT upper(runs2.algorithm) AS algorithm, upper(runs2.dataset) AS dataset,
+                 config.spark_serializer AS factor, runs2.duration_s
+          FROM runs2 LEFT JOIN log_app USING (app_id) LEFT JOIN config ON config.log_id = log_app.log_id
+          WHERE runs2.duration_s IS NOT NULL),
+stats AS (SELECT algorithm, dataset, factor, count(*)::BIGINT AS runs, avg(duration_s) AS mean_s,
+                 median(duration_s) AS median_s FROM cruns GROUP BY ALL),
+base AS (SELECT algorithm, dataset, mean_s AS b FROM stats WHERE factor = 'org.apache.spark.serializer.KryoSerializer')
+SELECT stats.algorithm, stats.dataset, factor, runs, mean_s, median_s,
+  CASE WHEN b <> 0 THEN 100 * (mean_s - b) / b END AS change_pct
+FROM stats LEFT JOIN base ON stats.algorithm IS NOT DISTINCT FROM base.algorithm
+  AND stats.dataset IS NOT DISTINCT FROM base.dataset
+"""
+
+MEMORY_SWEEP_COMPARISON = _TASKS + _PROPERTY_CTES + _CONFIG_CTES + _SUMMARY_CTES + """,
+mruns AS (SELECT summary.app_name, config.spark_executor_memory AS factor, summary.duration_s
+          FROM summary LEFT JOIN config USING (log_id) WHERE summary.duration_s IS NOT NULL),
+mstats AS (SELECT app_name, factor, count(*)::BIGINT AS runs, avg(duration_s) AS mean_s,
+                  median(duration_s) AS median_s FROM mruns GROUP BY ALL),
+mbase AS (SELECT app_name, mean_s AS b FROM mstats WHERE factor = '3g')
+SELECT mstats.app_name, factor, runs, mean_s, median_s, CASE WHEN b <> 0 THEN 100 * (mean_s - b) / b END AS change_pct
+FROM mstats LEFT JOIN mbase ON mstats.app_name IS NOT DISTINCT FROM mbase.app_name
+"""
+
+LIVE_RUN_STATUS = _TASKS + _COMPLETION_CTES + _PROPERTY_CTES + _SUMMARY_CTES + """,
+tk AS (SELECT log_id, count(*) AS n, sum(failed) AS nf FROM t GROUP BY log_id),
+sd AS (SELECT log_id, count(DISTINCT (stage_id, attempt)) AS n FROM sc WHERE stage_id IS NOT NULL GROUP BY log_id),
+lastev AS (SELECT log_id, executor_id, arg_max(event, seq) AS e
+           FROM (SELECT log_id, seq, event, json_extract_string(value, '$."Executor ID"') AS executor_id FROM ev
+                 WHERE event IN ('SparkListenerExecutorAdded', 'SparkListenerExecutorRemoved'))
+           WHERE executor_id <> '' GROUP BY log_id, executor_id),
+al AS (SELECT log_id, count(*) FILTER (e = 'SparkListenerExecutorAdded') AS n FROM lastev GROUP BY log_id),
+fin AS (SELECT DISTINCT log_id FROM ev WHERE event = 'SparkListenerApplicationEnd')
+SELECT logs.log_id, summary.app_id, coalesce(tk.n, 0)::BIGINT AS tasks_done, coalesce(tk.nf, 0)::BIGINT AS tasks_failed,
+  coalesce(sd.n, 0)::BIGINT AS stages_completed, coalesce(al.n, 0)::BIGINT AS executors_alive,
+  fin.log_id IS NOT NULL AS finished
+FROM logs LEFT JOIN summary USING (log_id) LEFT JOIN tk USING (log_id) LEFT JOIN sd USING (log_id)
+  LEFT JOIN al USING (log_id) LEFT JOIN fin USING (log_id)
+"""
+
+EVENT_LOG_INGEST = _LINES + "SELECT log_id, seq::BIGINT AS seq, event, value AS line FROM ev"

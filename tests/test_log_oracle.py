@@ -37,6 +37,16 @@ CASES = [
     (lq.host_task_failures, log_sql.HOST_TASK_FAILURES),
     (lq.attribution_counts, log_sql.ATTRIBUTION_COUNTS),
     (lq.gc_share_by_run, log_sql.GC_SHARE_BY_RUN),
+    (lq.executor_ids, log_sql.EXECUTOR_IDS),
+    (lq.executor_uptime, log_sql.EXECUTOR_UPTIME),
+    (lq.executor_report, log_sql.EXECUTOR_REPORT),
+    (lq.log_coverage, log_sql.LOG_COVERAGE),
+    (lq.stage_attempt_report, log_sql.STAGE_ATTEMPT_REPORT),
+    (lq.stage_report, log_sql.STAGE_REPORT),
+    (lq.run_sheet_vs_logs, log_sql.RUN_SHEET_VS_LOGS),
+    (lq.config_comparison, log_sql.CONFIG_COMPARISON),
+    (lq.memory_sweep_comparison, log_sql.MEMORY_SWEEP_COMPARISON),
+    (lq.live_run_status, log_sql.LIVE_RUN_STATUS),
 ]
 
 
@@ -48,3 +58,13 @@ def test_matches_reference_sql(spark, data_dir, folder, query, sql):
     cols, expected = duck(path, sql)
     assert df.columns == cols
     same_rows(df.collect(), expected)
+
+
+def test_ingest_reference_matches_scan_with_lines(spark, data_dir):
+    from .compare import duck as run
+
+    path = f"{data_dir}/sf0.01"
+    cols, ingest_rows = run(path, log_sql.EVENT_LOG_INGEST)
+    _, scan_rows = run(path, log_sql.EVENT_LOG_SCAN)
+    assert cols == ["log_id", "seq", "event", "line"]
+    assert sorted(r[:3] for r in ingest_rows) == sorted(scan_rows)
