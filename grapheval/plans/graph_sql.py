@@ -154,3 +154,27 @@ SELECT good.graph, coalesce(vertices, 0)::BIGINT AS vertices, coalesce("sumRank"
 FROM good LEFT JOIN s USING (graph)
 """
 
+
+GRAPH_PROFILE = f"""
+WITH e AS ({EDGES}),
+lines AS (SELECT graph, count(*)::BIGINT AS n FROM edge_lines GROUP BY graph),
+data AS (SELECT graph, count(*)::BIGINT AS n FROM ({EDGE_LINE_FILTER}) d GROUP BY graph),
+bad AS (SELECT graph, count(*)::BIGINT AS n FROM ({BAD_EDGE_LINES}) b GROUP BY graph),
+es AS (SELECT graph, count(*)::BIGINT AS edges, count(*) FILTER (src = dst)::BIGINT AS loops,
+              (count(*) - count(DISTINCT (src, dst)))::BIGINT AS repeats FROM e GROUP BY graph),
+deg AS (SELECT graph, count(*)::BIGINT AS vertices, count(*) FILTER ("inDegree" = 0)::BIGINT AS sources,
+               count(*) FILTER ("outDegree" = 0)::BIGINT AS sinks FROM ({VERTEX_DEGREES}) d GROUP BY graph),
+comp AS (SELECT graph, count(*)::BIGINT AS components, max(size)::BIGINT AS largest
+         FROM ({COMPONENT_SIZES}) s GROUP BY graph)
+SELECT lines.graph, lines.n AS lines, coalesce(data.n, 0)::BIGINT AS "dataLines", coalesce(bad.n, 0)::BIGINT AS "badLines",
+  CASE WHEN coalesce(bad.n, 0) = 0 THEN coalesce(edges, 0) END::BIGINT AS edges,
+  CASE WHEN coalesce(bad.n, 0) = 0 THEN coalesce(loops, 0) END::BIGINT AS "selfLoops",
+  CASE WHEN coalesce(bad.n, 0) = 0 THEN coalesce(repeats, 0) END::BIGINT AS "repeatedEdges",
+  CASE WHEN coalesce(bad.n, 0) = 0 THEN coalesce(vertices, 0) END::BIGINT AS vertices,
+  CASE WHEN coalesce(bad.n, 0) = 0 THEN coalesce(sources, 0) END::BIGINT AS sources,
+  CASE WHEN coalesce(bad.n, 0) = 0 THEN coalesce(sinks, 0) END::BIGINT AS sinks,
+  CASE WHEN coalesce(bad.n, 0) = 0 THEN coalesce(components, 0) END::BIGINT AS components,
+  CASE WHEN coalesce(bad.n, 0) = 0 THEN coalesce(largest, 0) END::BIGINT AS "largestComponent"
+FROM lines LEFT JOIN data USING (graph) LEFT JOIN bad USING (graph) LEFT JOIN es USING (graph)
+  LEFT JOIN deg USING (graph) LEFT JOIN comp USING (graph)
+"""

@@ -27,6 +27,7 @@ CASES = [
     (gq.degree_distribution, graph_sql.DEGREE_DISTRIBUTION),
     (gq.hub_vertices, graph_sql.HUB_VERTICES),
     (gq.rank_summary, graph_sql.RANK_SUMMARY),
+    (gq.graph_profile, graph_sql.GRAPH_PROFILE),
 ]
 
 
