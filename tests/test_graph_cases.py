@@ -109,6 +109,7 @@ GOOD_LINES = {
     "\x017 8\x02": (7, 8),
 }
 SKIPPED = ["", " \t", "# header", "  # indented"]
+# Deliberately malformed lines, made up for the test.
 BAD_LINES = {
     "1": "too_few_tokens",
     "1,2": "too_few_tokens",
