@@ -2,7 +2,8 @@
 
     python -m grapheval components  EDGES... --out OUT [--expected N]
     python -m grapheval pagerank    EDGES... --out OUT [--num-iter 20] [--reset-prob 0.15] [--top-k 100]
-    python -m grapheval stage-report    LOGS... --out OUT
+    python -m grapheval stage-report    LOGS... --out OUT     (per stage attempt)
+    python -m grapheval stage-summary   LOGS... --out OUT     (per stage, all attempts)
     python -m grapheval executor-report LOGS... --out OUT
 
 Inputs are text files, folders or globs on any Hadoop file system.  The
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--reset-prob", type=float, default=0.15)
     p.add_argument("--top-k", type=int, default=100)
     p.add_argument("--graph", default="graph")
-    for name in ("stage-report", "executor-report"):
+    for name in ("stage-report", "stage-summary", "executor-report"):
         r = sub.add_parser(name)
         r.add_argument("paths", nargs="+")
         r.add_argument("--out", required=True)
@@ -63,6 +64,8 @@ def main(argv: list[str] | None = None) -> int:
     logs = EventLogs(spark, ev.read_event_log_files(spark, args.paths))
     if args.job == "stage-report":
         result = jobs.run_stage_attempt_report(logs, args.out)
+    elif args.job == "stage-summary":
+        result = jobs.run_stage_report(logs, args.out)
     else:
         result = jobs.run_executor_report(logs, args.out)
     return 0 if result.report.limit(1).count() else 1

@@ -117,3 +117,14 @@ CONFIG_COLUMNS = tuple(config_column_name(k) for k in CONFIG_KEYS)
 def config_columns(properties: Column, keys=CONFIG_KEYS) -> list[Column]:
     """One text column per property key, null when the key is unset."""
     return [properties.getItem(k).alias(config_column_name(k)) for k in keys]
+
+
+def tidy_name(name: str) -> str:
+    """``Executor Run Time`` -> ``executor_run_time``."""
+    return name.strip().lower().replace(" ", "_")
+
+
+def tidy_columns(df, order):
+    """Lower-case column names with ``_`` for spaces, keeping the listed ones that exist, in order."""
+    renamed = df.toDF(*[tidy_name(c) for c in df.columns])
+    return renamed.select(*[c for c in order if c in renamed.columns])

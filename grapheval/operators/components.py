@@ -154,3 +154,18 @@ def check_component_count(counts: DataFrame, expected: int) -> DataFrame:
         F.col("componentCount").alias("found"),
         (F.col("componentCount") == F.lit(expected)).alias("ok"),
     )
+
+
+class Graph:
+    """A directed multigraph as two DataFrames: ``edges`` and their ``vertices``.
+
+    No edge is dropped or merged; the vertices are the distinct endpoints.
+    """
+
+    def __init__(self, edges: DataFrame, vertices: DataFrame):
+        self.edges = edges
+        self.vertices = vertices
+
+    @classmethod
+    def from_edges(cls, edges: DataFrame) -> "Graph":
+        return cls(edges, graph_vertices(edges))

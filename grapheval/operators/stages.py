@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grapheval.functions.columns import zero_if_null
+from grapheval.operators.ranking import top_k
 from grapheval.operators.tasks import shuffle_read_bytes, spill_bytes
 from grapheval.sources.event_log import STAGE_COMPLETED, events_of
 
@@ -104,3 +105,8 @@ def task_runtime_quantiles(tasks: DataFrame, accuracy: int = 10000) -> DataFrame
             F.col("q")[2].cast("long").alias("p99"),
         )
     )
+
+
+def first_stages(report: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` lowest stage ids of each log's report, numbered from 1."""
+    return top_k(report, ["log_id"], [F.col("stage_id").asc()], n)

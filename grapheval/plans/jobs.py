@@ -114,6 +114,17 @@ def run_stage_attempt_report(logs: EventLogs, out: str) -> ReportResult:
     return ReportResult(report, empty)
 
 
+def run_stage_report(logs: EventLogs, out: str) -> ReportResult:
+    """Per-stage report over all attempts: one CSV per log ordered by stage id."""
+    report = logs.stage_report()
+    write_csv_per_key(report, out, "log_id", ["stage_id"])
+    coverage = rn.log_coverage(logs.tasks, logs.executor_ids, logs.logs)
+    empty = [r["log_id"] for r in coverage.where(F.col("tasks") == 0).select("log_id").collect()]
+    for log_id in empty:
+        log.error("log %s has no finished task; it has no stage report", log_id)
+    return ReportResult(report, empty)
+
+
 def run_executor_report(logs: EventLogs, out: str) -> ReportResult:
     """Per-executor report: one CSV per log ordered by executor id, plus attribution counts."""
     report = logs.executor_report()

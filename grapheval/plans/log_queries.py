@@ -295,3 +295,8 @@ def setting_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     serializer = rn.config_comparison(sheet_runs(spark, folder), logs.summary, logs.config)
     memory = rn.memory_sweep_comparison(logs.summary, logs.config)
     return rn.setting_recommendation(serializer, memory)
+
+
+def stage_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first stages (lowest ids) of each log's stage report, for a quick look."""
+    return st.first_stages(EventLogs.of(spark, folder).stage_report(), n)

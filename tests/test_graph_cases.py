@@ -178,3 +178,9 @@ def test_salted_hubs_give_the_same_ranks(spark):
     salted = {r.vertexId: r.rank for r in pr.pagerank(edges, 10, 0.15, hub_edges=2).collect()}
     assert plain.keys() == salted.keys()
     assert all(abs(plain[v] - salted[v]) < 1e-12 for v in plain)
+
+
+def test_graph_pairs_edges_with_their_vertices(spark):
+    g = cc.Graph.from_edges(edge_df(spark, AWKWARD))
+    assert g.edges.count() == len(AWKWARD)
+    assert sorted(r.vertexId for r in g.vertices.collect()) == [1, 2, 3, 4, 5, 6, 10, 11]

@@ -154,3 +154,29 @@ def test_config_comparison_against_kryo(spark):
     assert java.change_pct == pytest.approx(-16.129032, abs=1e-6)
     assert rows[rn.KRYO].change_pct == 0.0
     assert (java.algorithm, java.dataset, java.runs, java.median_s) == ("CC", "LJ", 1, 156.0)
+
+
+def test_stage_preview_and_tidy_columns(spark, hand):
+    from grapheval.functions.columns import tidy_columns
+    from grapheval.operators.stages import first_stages
+
+    preview = first_stages(hand.stage_report(), n=1).collect()
+    assert [(r.stage_id, r.position) for r in preview] == [(0, 1)]
+    df = spark.createDataFrame([(1, 2, 3)], "`Stage ID` bigint, `Executor Run Time` bigint, `Other` bigint")
+    assert tidy_columns(df, ["stage_id", "missing", "executor_run_time"]).columns == ["stage_id", "executor_run_time"]
+
+
+def test_stage_summary_job(spark, hand, tmp_out):
+    import glob
+    import os
+
+    from grapheval.plans import jobs
+
+    result = jobs.run_stage_report(hand, f"{tmp_out}/stages")
+    assert result.logs_without_rows == []
+    files = glob.glob(os.path.join(tmp_out, "stages", "log_id=hand", "*.csv"))
+    assert len(files) == 1
+    with open(files[0]) as fh:
+        lines = fh.read().splitlines()
+    assert lines[0].startswith("stage_id,stage_name,")
+    assert [line.split(",")[0] for line in lines[1:]] == ["0", "1"]
