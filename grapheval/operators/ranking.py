@@ -59,3 +59,27 @@ def near_tie_key(rank: Column, tolerance: float = 1e-9) -> Column:
     not positive all share the lowest key.
     """
     return F.when(rank > 0, F.round(F.log(rank) / F.lit(tolerance))).otherwise(F.lit(float("-inf")))
+
+
+def read_order_positions(raw: DataFrame, file_col: str, block_col: str, name: str = "line_no") -> DataFrame:
+    """Number the lines of each file 1, 2, 3, ... in the order they were read.
+
+    ``raw`` must come straight from a text scan with ``block_col`` set to
+    ``_metadata.file_block_start`` and a ``_mid`` column from
+    ``monotonically_increasing_id()``: a scan reads each split of a file, in
+    order, inside one partition, so a line's number is the number of lines in
+    the file's earlier splits plus its index within its own split.  Only the
+    per-split counts (one row per split) are aggregated and joined back; the
+    lines themselves are never sorted or shuffled for it.
+    """
+    pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
+    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    tagged = raw.withColumn("_pid", pid).withColumn("_local", local)
+    splits = tagged.groupBy(file_col, block_col, "_pid").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
+    )
+    before = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    numbered = tagged.join(offsets, [file_col, block_col, "_pid"])
+    line = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long")
+    return numbered.withColumn(name, line).drop("_pid", "_local", "_first", "_offset", "_mid")

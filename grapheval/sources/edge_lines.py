@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grapheval.functions.columns import long_token, split_tokens, trim_control
+from grapheval.operators.ranking import read_order_positions
 from grapheval.session import spread_small_scan
 
 TOO_FEW_TOKENS = "too_few_tokens"
@@ -28,18 +29,18 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_edge_text(spark: SparkSession, paths, graph: str) -> DataFrame:
     """Read edge-list text files from any Hadoop path or glob as one graph.
 
-    Gives the line-table columns; ``line_no`` is unknown for plain text and
-    left null, and ``line_id`` is unique within this read.
+    Gives the line-table columns, with lines numbered in file order.
     """
     if isinstance(paths, str):
         paths = [paths]
-    raw = spark.read.text(list(paths))
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.lit(graph).alias("graph"),
-        F.col("_metadata.file_path").alias("file"),
-        F.lit(None).cast("long").alias("line_no"),
+    raw = spark.read.text(list(paths)).select(
         F.col("value"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    return read_order_positions(raw, "file", "_block").select(
+        F.xxhash64("file", "line_no").alias("line_id"), F.lit(graph).alias("graph"), "file", "line_no", "value"
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grapheval.functions.columns import blank
-from grapheval.operators.ranking import positions
+from grapheval.operators.ranking import read_order_positions
 from grapheval.session import ScratchSpace, spread_small_scan
 
 L, S = T.LongType(), T.StringType()
@@ -123,12 +123,12 @@ def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_scan(spark.read.parquet(path).select("line_id", "log_id", "file", "line_no", "value"))
 
 
-def read_event_log_files(spark: SparkSession, paths, scratch: ScratchSpace | None = None) -> DataFrame:
+def read_event_log_files(spark: SparkSession, paths) -> DataFrame:
     """Read event-log files from any Hadoop path or glob into the line table.
 
     ``log_id`` is the file name, or the folder name for a rolling log
-    (``eventlog_v2_*``).  Marker files ``appstatus_*`` are skipped.  Line
-    numbers are positions within the file in read order.
+    (``eventlog_v2_*``).  Marker files ``appstatus_*`` are skipped.  Lines are
+    numbered in file order without sorting them (see ``read_order_positions``).
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -138,16 +138,15 @@ def read_event_log_files(spark: SparkSession, paths, scratch: ScratchSpace | Non
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
+    numbered = read_order_positions(raw, "path", "_block")
     name = F.regexp_extract("path", r"([^/]+)$", 1)
     parent = F.regexp_extract("path", r"([^/]+)/[^/]+$", 1)
-    raw = raw.where(~name.startswith("appstatus_")).select(
-        "value", "_block", "_mid",
-        name.alias("file"),
+    return numbered.where(~name.startswith("appstatus_")).select(
+        F.xxhash64("path", "line_no").alias("line_id"),
         F.when(parent.startswith("eventlog_v2_"), parent).otherwise(name).alias("log_id"),
-    )
-    numbered = positions(raw, ["log_id", "file"], [F.col("_block"), F.col("_mid")], "line_no", scratch)
-    return numbered.select(
-        F.xxhash64("log_id", "file", "line_no").alias("line_id"), "log_id", "file", "line_no", "value"
+        name.alias("file"),
+        "line_no",
+        "value",
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grapheval.functions.columns import blank, decimal_number, whole_number
-from grapheval.operators.ranking import positions
+from grapheval.operators.ranking import read_order_positions
 
 # Columns of a run sheet, in the order of its header.
 RUN_COLUMNS = (
@@ -31,13 +31,16 @@ def read_run_sheet_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_run_sheet_files(spark: SparkSession, paths) -> DataFrame:
-    """Read CSV sheets from any Hadoop path as the line table (line numbers by position)."""
+    """Read CSV sheets from any Hadoop path as the line table, lines numbered in file order."""
     if isinstance(paths, str):
         paths = [paths]
     raw = spark.read.text(list(paths)).select(
-        "value", F.col("_metadata.file_path").alias("sheet"), F.monotonically_increasing_id().alias("_mid")
+        "value",
+        F.col("_metadata.file_path").alias("sheet"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
     )
-    return positions(raw, ["sheet"], [F.col("_mid")], "line_no").select("sheet", "line_no", "value")
+    return read_order_positions(raw, "sheet", "_block").select("sheet", "line_no", "value")
 
 
 def run_table(lines: DataFrame) -> DataFrame:

@@ -184,3 +184,24 @@ def test_graph_pairs_edges_with_their_vertices(spark):
     g = cc.Graph.from_edges(edge_df(spark, AWKWARD))
     assert g.edges.count() == len(AWKWARD)
     assert sorted(r.vertexId for r in g.vertices.collect()) == [1, 2, 3, 4, 5, 6, 10, 11]
+
+
+def test_text_lines_are_numbered_in_file_order_across_splits(spark, tmp_out):
+    import os
+
+    path = os.path.join(tmp_out, "edges.txt")
+    with open(path, "w") as fh:
+        fh.write("# header\n")
+        for i in range(20000):
+            fh.write(f"{i} {i + 1}\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = el.read_edge_text(spark, path, "g")
+        assert lines.rdd.getNumPartitions() > 4
+        rows = lines.select("line_no", "value").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = sorted((r.line_no, r.value) for r in rows)
+    assert got[0] == (1, "# header")
+    assert got[1:] == [(i + 2, f"{i} {i + 1}") for i in range(20000)]
