@@ -425,3 +425,9 @@ FROM logs LEFT JOIN summary USING (log_id) LEFT JOIN tk USING (log_id) LEFT JOIN
 """
 
 EVENT_LOG_INGEST = _LINES + "SELECT log_id, seq::BIGINT AS seq, event, value AS line FROM ev"
+
+STAGE_PREVIEW = """
+SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY stage_id)::BIGINT AS position
+FROM (""" + STAGE_REPORT + """) report
+QUALIFY position <= 5
+"""

@@ -47,6 +47,7 @@ CASES = [
     (lq.config_comparison, log_sql.CONFIG_COMPARISON),
     (lq.memory_sweep_comparison, log_sql.MEMORY_SWEEP_COMPARISON),
     (lq.live_run_status, log_sql.LIVE_RUN_STATUS),
+    (lq.stage_preview, log_sql.STAGE_PREVIEW),
 ]
 
 
