@@ -39,6 +39,23 @@ class EventLogs:
     def of(cls, spark: SparkSession, folder: str) -> "EventLogs":
         return cls(spark, ev.read_event_lines(spark, table(folder, "event_lines")))
 
+    def save(self, path: str) -> None:
+        """Write the parsed events and the good-log list, so later reports skip the parse.
+
+        ``path`` is replaced: ``<path>/events`` holds the flat events of the
+        good logs, sorted by kind within each file, and ``<path>/logs`` their ids.
+        """
+        self.events.sortWithinPartitions("event", "log_id", "seq").write.mode("overwrite").parquet(f"{path}/events")
+        self.logs.write.mode("overwrite").parquet(f"{path}/logs")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "EventLogs":
+        """Event logs parsed and saved earlier with :meth:`save`."""
+        loaded = cls(spark, None)
+        loaded.events = spark.read.parquet(f"{path}/events")
+        loaded.logs = spark.read.parquet(f"{path}/logs")
+        return loaded
+
     @cached_property
     def _parsed(self) -> tuple[DataFrame, DataFrame]:
         return ev.parse_events(self.lines, self.scratch)

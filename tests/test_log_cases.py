@@ -180,3 +180,12 @@ def test_stage_summary_job(spark, hand, tmp_out):
         lines = fh.read().splitlines()
     assert lines[0].startswith("stage_id,stage_name,")
     assert [line.split(",")[0] for line in lines[1:]] == ["0", "1"]
+
+
+def test_saved_logs_give_the_same_reports(spark, hand, tmp_out):
+    hand.save(f"{tmp_out}/parsed")
+    loaded = EventLogs.load(spark, f"{tmp_out}/parsed")
+    for report in ("stage_report", "stage_attempt_report", "executor_report"):
+        assert sorted(map(tuple, getattr(loaded, report)().collect()), key=str) == sorted(
+            map(tuple, getattr(hand, report)().collect()), key=str
+        )
