@@ -60,21 +60,24 @@ HUB_TABLE_LIMIT = 200_000
 MAX_SALTS = 256
 
 
-def hub_sources(weighted: DataFrame, threshold: int = HUB_EDGES) -> DataFrame:
-    """``graph, src, salts`` for sources with more than ``threshold`` weighted edges.
+def hub_sources(weighted: DataFrame, scratch: ScratchSpace, threshold: int = HUB_EDGES) -> tuple[DataFrame, int]:
+    """``graph, src, salts`` for sources with more than ``threshold`` weighted edges, and their number.
 
     Every hub has at most ``threshold`` edges per salt (up to MAX_SALTS).
     The table has fewer than (edges / threshold) rows; the threshold is
     raised until it holds at most HUB_TABLE_LIMIT rows, so broadcasting it
-    is safe at any scale.
+    is safe at any scale.  Each candidate table is written once and counted
+    from the written files.
     """
     degree = weighted.groupBy("graph", "src").agg(F.count(F.lit(1)).alias("n"))
     while True:
         hubs = degree.where(F.col("n") > threshold).select(
             "graph", "src", F.least(F.ceil(F.col("n") / threshold), F.lit(MAX_SALTS)).cast("int").alias("salts")
         )
-        if hubs.count() <= HUB_TABLE_LIMIT:
-            return hubs
+        table = scratch.write(hubs, f"hubs-{threshold}")
+        count = table.count()
+        if count <= HUB_TABLE_LIMIT:
+            return table, count
         threshold *= 2
 
 
@@ -101,8 +104,8 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
     # Salt hub sources so that no partition holds a hub's whole fan-out; a
     # hub's rank row is repeated once per salt to meet all its edges.  Without
     # hubs the plain partitioning by source is kept.
-    hub_table = scratch.write(hub_sources(stored, hub_edges), "hubs")
-    if hub_table.limit(1).count():
+    hub_table, hub_count = hub_sources(stored, scratch, hub_edges)
+    if hub_count:
         hubs = F.broadcast(hub_table)
         salt = F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("dst"), F.col("salts"))).otherwise(F.lit(0))
         salted = stored.join(hubs, ["graph", "src"], "left").select(
