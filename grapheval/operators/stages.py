@@ -69,23 +69,50 @@ def stage_attempt_names(events: DataFrame) -> DataFrame:
     )
 
 
-def stage_skew(tasks: DataFrame) -> DataFrame:
+def _lower_median(values: DataFrame, below: DataFrame | None = None) -> DataFrame:
+    """Smallest run time whose cumulative count reaches half of the stage's tasks.
+
+    ``values`` holds ``log_id, stage_id, run_ms, n, tasks``: counts of distinct
+    run times (all of a stage's, or a bracket of them) and the stage's task
+    count; ``below`` counts the tasks under the bracket.
+    """
+    w = Window.partitionBy("log_id", "stage_id").orderBy("run_ms").rowsBetween(Window.unboundedPreceding, 0)
+    cum = values.withColumn("cum", F.sum("n").over(w))
+    if below is not None:
+        cum = cum.join(below, ["log_id", "stage_id"], "left").withColumn(
+            "cum", F.col("cum") + F.coalesce(F.col("below"), F.lit(0))
+        )
+    return cum.groupBy("log_id", "stage_id").agg(
+        F.min(F.when(2 * F.col("cum") >= F.col("tasks"), F.col("run_ms"))).alias("median_run_ms")
+    )
+
+
+def stage_skew(tasks: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per stage: task count, exact lower median and maximum run time, and their ratio.
 
-    The median is found on the counts of distinct run times, so a stage with
-    millions of tasks contributes one row per distinct value, not per task.
+    The median is exact.  A quantile sketch (rank error at most tasks /
+    accuracy) brackets it first, so only the distinct run times inside the
+    bracket are ordered per stage, and the tasks below it are just counted;
+    a stage whose bracket misses the median falls back to all its distinct
+    run times.
     """
     staged = tasks.where(F.col("stage_id").isNotNull())
+    slack = 2.0 / accuracy
+    bracket = F.percentile_approx("run_ms", [max(0.0, 0.5 - slack), min(1.0, 0.5 + slack)], accuracy)
+    stats = staged.groupBy("log_id", "stage_id").agg(
+        F.count(F.lit(1)).alias("tasks"), F.max("run_ms").alias("max_run_ms"), bracket.alias("b")
+    ).select("log_id", "stage_id", "tasks", "max_run_ms", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
     per_value = staged.groupBy("log_id", "stage_id", "run_ms").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("log_id", "stage_id").orderBy("run_ms").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy("log_id", "stage_id")
-    cum = per_value.withColumn("cum", F.sum("n").over(w)).withColumn("tasks", F.sum("n").over(total))
-    stats = cum.groupBy("log_id", "stage_id").agg(
-        F.first("tasks").alias("tasks"),
-        F.min(F.when(2 * F.col("cum") >= F.col("tasks"), F.col("run_ms"))).alias("median_run_ms"),
-        F.max("run_ms").alias("max_run_ms"),
+    placed = per_value.join(stats.select("log_id", "stage_id", "tasks", "lo", "hi"), ["log_id", "stage_id"])
+    below = placed.where(F.col("run_ms") < F.col("lo")).groupBy("log_id", "stage_id").agg(F.sum("n").alias("below"))
+    inside = placed.where((F.col("run_ms") >= F.col("lo")) & (F.col("run_ms") <= F.col("hi")))
+    found = _lower_median(inside, below)
+    missed = stats.join(found.where(F.col("median_run_ms").isNotNull()), ["log_id", "stage_id"], "left_anti")
+    fallback = _lower_median(
+        per_value.join(missed.select("log_id", "stage_id", "tasks"), ["log_id", "stage_id"])
     )
-    return stats.select(
+    medians = found.where(F.col("median_run_ms").isNotNull()).unionByName(fallback)
+    return stats.join(medians, ["log_id", "stage_id"]).select(
         "log_id", "stage_id", "tasks", "median_run_ms", "max_run_ms",
         F.when(F.col("median_run_ms") != 0, F.col("max_run_ms") / F.col("median_run_ms")).alias("skew"),
     )

@@ -189,3 +189,17 @@ def test_saved_logs_give_the_same_reports(spark, hand, tmp_out):
         assert sorted(map(tuple, getattr(loaded, report)().collect()), key=str) == sorted(
             map(tuple, getattr(hand, report)().collect()), key=str
         )
+
+
+def test_stage_skew_exact_lower_median(spark):
+    from grapheval.operators.stages import stage_skew
+
+    # Made-up task rows: one stage with many distinct run times, one tiny stage, one of zeros.
+    rows = [("l", 1, (i * 7919) % 1000) for i in range(5001)] + [("l", 2, 5), ("l", 2, 9)] + [("l", 3, 0)] * 3
+    tasks = spark.createDataFrame(rows, "log_id string, stage_id bigint, run_ms bigint")
+    got = {r.stage_id: (r.tasks, r.median_run_ms, r.max_run_ms, r.skew) for r in stage_skew(tasks, accuracy=100).collect()}
+    for stage in (1, 2, 3):
+        values = sorted(v for _, s, v in rows if s == stage)
+        lower = values[(len(values) + 1) // 2 - 1]
+        assert got[stage][:3] == (len(values), lower, max(values))
+    assert got[3][3] is None
