@@ -29,47 +29,53 @@ SAMPLE_WORDS = 60  # words in a row taken from each of them
 UNKNOWN = "und"
 
 
-def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed features of all words one after another, and the word that each belongs to."""
-    chars = np.frombuffer("".join(f"\x02{w}\x03" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    owner = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
-    features = [pd.util.hash_array(np.array(words, object), categorize=False) >> np.uint64(20)] if words else []
-    owners = [np.arange(len(words))]
-    for n in GRAMS:
-        size = max(0, len(chars) - n + 1)
-        code = np.full(size, n, np.uint64)
-        for k in range(n):
-            code = (code + chars[k : k + size]) * np.uint64(0x9E3779B97F4A7C15)
-        inside = owner[:size] == owner[len(owner) - size :]
-        features.append(code[inside] >> np.uint64(40))
-        owners.append(owner[:size][inside])
-    features = np.concatenate(features) if features else np.zeros(0, np.uint64)
-    return (features % np.uint64(BUCKETS)).astype(np.int64), np.concatenate(owners)
+def _grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashed features that start at each character of the words, one array per length.
+
+    A gram that would run past its word gets the bucket ``BUCKETS``.  The whole
+    word, its entry in the lexicon, counts as a feature of its first character.
+    Also returns where each word starts.
+    """
+    chars = np.frombuffer("".join([f"\x02{w}\x03" for w in words]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    length = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    ends = np.cumsum(length)
+    left = np.repeat(ends, length) - np.arange(len(chars))  # characters up to the end of the word
+    whole = np.full(len(chars), BUCKETS, np.int64)
+    whole[ends - length] = (pd.util.hash_array(np.array(words, object), categorize=False) >> np.uint64(20)) % np.uint64(BUCKETS)
+    found, code = [whole], np.zeros(len(chars), np.uint64)
+    for n in range(1, max(GRAMS) + 1):
+        code[: len(chars) - n + 1] += chars[n - 1 :]
+        code *= np.uint64(0x9E3779B97F4A7C15)
+        if n in GRAMS:
+            found.append(np.where(left >= n, (code >> np.uint64(40)).astype(np.int64) % BUCKETS, BUCKETS))
+    return found, ends - length
 
 
 def _norm(x: np.ndarray) -> np.ndarray:
-    return x / x.sum(axis=-1, keepdims=True)
+    return x / (x @ np.ones(x.shape[-1], x.dtype))[..., None]
 
 
-def forward_backward(emit, real, trans, enter, leave):
-    """Label probabilities of every word, and the expected number of each transition.
+def forward_backward(emit, real, trans, enter, leave, moves=None):
+    """Label probabilities of every word; adds the expected transitions to ``moves`` if given.
 
-    ``emit[n, t, l]`` are the words' scores, ``real[n, t]`` tells words from
-    padding, ``enter`` and ``leave`` hold what lies before and after each row.
+    ``emit[t, n, l]`` are the scores of word ``t`` in row ``n``, ``real[t, n]``
+    tells words from padding, ``enter`` and ``leave`` hold what lies before and
+    after each row.
     """
-    n, steps, labels = emit.shape
     forward, a = np.empty_like(emit), enter
-    for t in range(steps):
-        a = np.where(real[:, t, None], _norm((a @ trans) * emit[:, t]), a)
-        forward[:, t] = a
-    b, marginal, moves = leave, np.empty_like(emit), np.zeros((labels, labels))
-    for t in range(steps - 1, -1, -1):
-        marginal[:, t] = _norm(forward[:, t] * b)
-        before, after = (forward[:, t - 1] if t else enter), emit[:, t] * b
-        weight = real[:, t] / np.einsum("ni,ij,nj->n", before, trans, after)
-        moves += trans * np.einsum("ni,nj,n->ij", before, after, weight)
-        b = np.where(real[:, t, None], _norm(after @ trans.T), b)
-    return marginal, moves
+    for t in range(len(emit)):
+        a = np.where(real[t, :, None], _norm((a @ trans) * emit[t]), a)
+        forward[t] = a
+    b, marginal = leave, np.empty_like(emit)
+    for t in range(len(emit) - 1, -1, -1):
+        marginal[t] = _norm(forward[t] * b)
+        after = emit[t] * b
+        if moves is not None:
+            before = forward[t - 1] if t else enter
+            weight = real[t] / np.einsum("ni,ij,nj->n", before, trans, after)
+            moves += trans * np.einsum("ni,nj,n->ij", before, after, weight)
+        b = np.where(real[t, :, None], _norm(after @ trans.T), b)
+    return marginal
 
 
 @dataclass(frozen=True)
@@ -82,9 +88,11 @@ class LanguageModel:
 
     def emissions(self, words: list[str]) -> np.ndarray:
         """Score of each word for each language; words without a letter fit all alike."""
-        features, owner = word_features(words)
-        columns = [np.bincount(owner, self.weights[features, k], len(words)) for k in range(len(self.languages))]
-        scores = np.stack(columns, axis=1)
+        if not words:
+            return np.ones((0, len(self.languages)))
+        found, starts = _grams(words)
+        padded = np.concatenate([self.weights, np.zeros((1, len(self.languages)))]).astype(np.float32)
+        scores = np.add.reduceat(sum(padded[f] for f in found), starts)
         lettered = pc.match_substring_regex(pa.array(words, pa.string()), r"\pL").to_numpy(zero_copy_only=False)
         return np.where(lettered[:, None], np.exp(np.clip(scores - scores.max(axis=1, keepdims=True), -30, 0)), 1.0)
 
@@ -100,22 +108,25 @@ class LanguageModel:
             return np.zeros((len(texts), labels))
         # Each text's words fill blocks of their own; a text's last block is padded.
         first = np.cumsum(blocks) - blocks
-        place = np.arange(len(codes)) - np.repeat(ends - length, length) + np.repeat(first * BLOCK, length)
-        emit, real = np.ones((total * BLOCK, labels)), np.zeros(total * BLOCK, bool)
+        inside = np.arange(len(codes)) - np.repeat(ends - length, length)
+        place = (inside % BLOCK) * total + np.repeat(first, length) + inside // BLOCK
+        emit, real = np.ones((BLOCK * total, labels)), np.zeros(BLOCK * total, bool)
         emit[place], real[place] = known[codes], True
-        emit, real = emit.reshape(total, BLOCK, labels), real.reshape(total, BLOCK)
+        emit, real = emit.reshape(BLOCK, total, labels), real.reshape(BLOCK, total)
         trans = np.exp(self.transitions)
-        across = np.broadcast_to(np.eye(labels), (total, labels, labels))
+        across = np.repeat(np.eye(labels)[None], total, axis=0)
         for t in range(BLOCK):
-            step = (across @ trans) * emit[:, None, t]
-            across = np.where(real[:, t, None, None], step / step.sum(axis=(1, 2), keepdims=True), across)
+            step = (across.reshape(-1, labels) @ trans).reshape(across.shape) * emit[t, :, None]
+            across = np.where(real[t, :, None, None], step, across)
+            if t % 8 == 7:
+                across /= across.sum(axis=(1, 2), keepdims=True)
         enter, leave = np.full((total, labels), 1 / labels), np.full((total, labels), 1 / labels)
         for k in range(1, int(blocks.max())):
             at = first[blocks > k] + k
             enter[at] = _norm(np.einsum("ni,nij->nj", enter[at - 1], across[at - 1]))
             at = (first + blocks)[blocks > k] - 1 - k
             leave[at] = _norm(np.einsum("nij,nj->ni", across[at + 1], leave[at + 1]))
-        marginal, _ = forward_backward(emit, real, trans, enter, leave)
+        marginal = forward_backward(emit, real, trans, enter, leave)
         by_word = marginal.reshape(-1, labels)[place] * lettered[:, None]
         sums = np.stack([sums_by_text(by_word[:, k], ends) for k in range(labels)], axis=1)
         return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-12)
@@ -142,9 +153,11 @@ def fit(labelled: DataFrame, rounds: int = 40, seed: int = 0) -> LanguageModel:
     order = np.random.default_rng(seed).permutation(len(rows))
     flat = [(w, languages.index(rows[i][0])) for i in order for w in rows[i][2]]
     vocabulary = {w: k for k, w in enumerate(dict.fromkeys(w for w, _ in flat))}
-    features, owner = word_features(list(vocabulary))
+    found, starts = _grams(list(vocabulary))
+    owner = np.repeat(np.arange(len(vocabulary)), np.diff([*starts, len(found[0])]))
     steps = 2 * SAMPLE_WORDS
     n = -(-len(flat) // steps)
+    in_rows = lambda x: np.swapaxes(x.reshape(n, steps, *x.shape[1:]), 0, 1)
     real = np.arange(n * steps) < len(flat)
     codes, truth = np.zeros(n * steps, int), np.zeros(n * steps, int)
     codes[: len(flat)], truth[: len(flat)] = [vocabulary[w] for w, _ in flat], [y for _, y in flat]
@@ -157,11 +170,13 @@ def fit(labelled: DataFrame, rounds: int = 40, seed: int = 0) -> LanguageModel:
     even = np.full((n, labels), 1 / labels)
     model = LanguageModel(languages, weights, transitions)
     for _ in range(rounds):
-        emit = model.emissions(list(vocabulary))[codes].reshape(n, steps, labels)
-        marginal, moves = forward_backward(emit, real.reshape(n, steps), np.exp(transitions), even, even)
-        error = wanted - marginal.reshape(-1, labels) * real[:, None]
-        by_word = np.stack([np.bincount(codes, error[:, k], len(vocabulary)) for k in range(labels)], axis=1)
-        slope = np.stack([np.bincount(features, by_word[owner, k], BUCKETS) for k in range(labels)], axis=1) - 0.1 * weights
+        emit, moves = in_rows(model.emissions(list(vocabulary))[codes]), np.zeros((labels, labels))
+        marginal = forward_backward(emit, in_rows(real), np.exp(transitions), even, even, moves)
+        error = wanted - np.swapaxes(marginal, 0, 1).reshape(-1, labels) * real[:, None]
+        by_word = np.stack([np.bincount(codes, error[:, k], len(vocabulary)) for k in range(labels)], axis=1)[owner]
+        slope = -0.1 * weights
+        for k in range(labels):
+            slope[:, k] += sum(np.bincount(f, by_word[:, k], BUCKETS + 1)[:BUCKETS] for f in found)
         past += slope**2
         weights += 0.1 * slope / np.sqrt(past)
         slope = seen_moves - moves * seen_moves.sum() / moves.sum() - 0.1 * transitions

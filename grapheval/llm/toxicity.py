@@ -42,6 +42,9 @@ SECOND_PERSON = frozenset("you your yours yourself u ur tu te toi ton ta tes vou
 # Digits and signs that stand for letters in disguised words.
 DISGUISE = str.maketrans("013457@$!", "oieastasi")
 
+EDGES = ".,;:!?|\"'()"  # punctuation around words
+_DISGUISED = re.compile(r"[^\W\d_][\d@$*._-]+[^\W\d_]")
+
 FEATURES = ("insults", "learned", "strongest", "strong_hits", "near_you", "capitals", "exclaimed", "disguised", "length")
 
 
@@ -79,31 +82,48 @@ def lexicon(labelled: DataFrame, scratch: ScratchSpace) -> dict[str, tuple[float
 
 
 class TextFeatures:
-    """The dense features of whole texts under one lexicon."""
-
-    def __init__(self, terms: dict[str, tuple[float, ...]], max_words: int = 300_000):
-        self.terms, self.max_words, self.known = terms, max_words, {}
-
-    def _word(self, word: str) -> tuple[float, ...]:
-        """Weights per fold, then insult, second person, capitals, exclamation and disguise."""
-        lower = word.lower()
-        plain = _plain(lower)
-        clear = _plain(lower.strip(".,;:!?\"'()").translate(DISGUISE)) if plain != lower else plain
-        hidden = float(len(plain) > 1 and bool(re.search(r"[^\W\d_][\d@$*._-]+[^\W\d_]", lower)))
-        none = (0.0,) * (FOLDS + 1)
-        weights = [self.terms.get(t, none) for t in {plain, clear, *(f"{x[:n]}*" for x in (plain, clear) for n in STEMS if len(x) > n)}]
-        letters = len(plain)
-        loud = float(letters > 1 and word.upper() == word and lower != word)
-        return (*map(max, zip(*weights)), float(plain in INSULTS or clear in INSULTS), float(plain in SECOND_PERSON), loud, float("!" in word), hidden)
+    """The dense features of whole texts under one lexicon.
+
+    Each distinct word gets a row of marks: its weight in every fold's lexicon,
+    then insult, second person, capitals, exclamation and disguise.  Most words
+    share the row without any mark.
+    """
+
+    def __init__(self, terms: dict[str, tuple[float, ...]], max_words: int = 400_000):
+        self.terms, self.max_words = terms, max_words
+        # No word without one of these beginnings has a mark of its own.
+        self.heads = {t.rstrip("*")[: STEMS[0]] for t in [*terms, *INSULTS, *SECOND_PERSON]}
+        self.none = (0.0,) * (FOLDS + 1)
+        self.marks = {(*self.none, *(0.0,) * 5): 0}
+        self.known: dict[str, int] = {}
+
+    def _row(self, word: str) -> int:
+        core = word.strip(EDGES)
+        if core.isalpha() and "!" not in word:
+            lower = core.lower()
+            if lower[: STEMS[0]] not in self.heads and (lower == core or not core.isupper()):
+                return 0
+        return self.marks.setdefault(self._marks(word, core), len(self.marks))
+
+    def _marks(self, word: str, core: str) -> tuple[float, ...]:
+        lower = core.lower()
+        plain, clear = _plain(lower), _plain(lower.translate(DISGUISE))
+        hidden = len(plain) > 1 and _DISGUISED.search(lower) is not None
+        terms = {t for x in (plain, clear) for t in (x, *(f"{x[:n]}*" for n in STEMS if len(x) > n))}
+        weights = map(max, zip(self.none, *(self.terms[t] for t in terms if t in self.terms)))
+        signs = (plain in INSULTS or clear in INSULTS, plain in SECOND_PERSON, len(core) > 1 and core.isupper(), "!" in word, hidden)
+        return (*weights, *map(float, signs))
 
     def __call__(self, texts: pa.Array, folds: np.ndarray) -> np.ndarray:
         codes, words, ends = distinct_words(pc.utf8_split_whitespace(texts))
         if len(self.known) > self.max_words:
             self.known.clear()
+        known = self.known
         for w in words:
-            if w not in self.known:
-                self.known[w] = self._word(w)
-        table = np.array([self.known[w] for w in words], np.float32).reshape(len(words), FOLDS + 6)[codes]
+            if w not in known:
+                known[w] = self._row(w)
+        rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        table = np.array(list(self.marks), np.float32)[rows[codes]]
         n = np.diff(np.concatenate([[0], ends]))
         owner = np.repeat(np.arange(len(texts)), n)
         weight = table[np.arange(len(codes)), folds[owner]] if len(codes) else np.zeros(0)

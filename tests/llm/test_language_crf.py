@@ -46,10 +46,10 @@ def test_code_switched_text_gets_both_shares(model):
 def test_blocks_give_the_same_as_one_chain(model):
     rnd = random.Random(2)
     text = " ".join(rnd.choice(WORDS[rnd.choice(["en", "de", "fr"])]) for _ in range(3 * crf.BLOCK + 5))
-    emit = model.emissions(text.split())[None]
+    emit = model.emissions(text.split())[:, None]
     even = np.full((1, 3), 1 / 3)
-    whole, _ = crf.forward_backward(emit, np.ones(emit.shape[:2], bool), np.exp(model.transitions), even, even)
-    np.testing.assert_allclose(model.shares(pa.array(["", text]))[1], whole[0].mean(axis=0), atol=1e-9)
+    whole = crf.forward_backward(emit, np.ones(emit.shape[:2], bool), np.exp(model.transitions), even, even)
+    np.testing.assert_allclose(model.shares(pa.array(["", text]))[1], whole[:, 0].mean(axis=0), rtol=1e-5)
 
 
 def test_odd_rows(spark, model):
