@@ -13,13 +13,16 @@ function gives every set a sketch, its ``SKETCH`` smallest shingle hashes:
 4. the full sets confirm what is left.
 
 No list is expanded into all its pairs.  A list's members are first compared
-with a few of them; what this links needs no further comparison, and only
-members that are still in different components are then compared one by one.
+with a few of them that have the most in common with the others.  What this
+links needs no further comparison, and only members that are still in different
+components, and hold enough shingles that others hold too, are at last compared
+one by one.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 
@@ -36,7 +39,8 @@ from grapheval.session import ScratchSpace
 
 SKETCH = 64
 SIMILARITY = 0.8
-LEADERS = 3  # members that a whole list is compared with at first
+LEADERS = 8  # members that a whole list is compared with at a time
+ENOUGH = 4  # pairs per list entry up to which all that is left is compared at once
 SLACK = 4.0  # standard deviations that a sketch may stray from the true similarity
 
 
@@ -113,12 +117,29 @@ def _needed(size: str) -> str:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """``value, id, n``: which representatives retain a value, for their rarest values only."""
+    """``value, id, n, weight``: which representatives retain a value, for their rarest values only.
+
+    ``weight`` tells how often others retain a representative's values.
+    """
     values = classes.select("id", "n", F.explode("sketch").alias("value"))
     held = values.groupBy("value").count().where("count > 1")
-    shared = values.join(held, "value").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("count", "value"))).alias("held"))
+    shared = values.join(held, "value").groupBy("id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("count", "value"))).alias("held"), F.sum("count").alias("weight")
+    )
     first = F.expr(f"slice(held, 1, greatest(size(held) - {_needed('n')} + 1, 0))")
-    return shared.select("id", "n", F.explode(first).alias("h")).select("h.value", "id", "n")
+    return shared.select("id", "n", "weight", F.explode(first).alias("h")).select("h.value", "id", "n", "weight")
+
+
+def _leaders(lists: DataFrame, by: list[str], parts: int, turn: int) -> DataFrame:
+    """Of each list, cut at random into ``parts``, the members whose values the most others retain.
+
+    In a group of copies these are the ones with the fewest changes, so they
+    are linked with most of the group.  Every turn cuts in another way.
+    """
+    cut = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(parts)).alias("cut")
+    others = [c for c in lists.columns if c not in (*by, "weight", "id")]
+    best = lists.groupBy(*by, cut).agg(F.max(F.struct("weight", "id", *others)).alias("l"))
+    return best.select(*by, "l.id", *[f"l.{c}" for c in others])
 
 
 def _near_in_size(a: str, b: str) -> str:
@@ -130,6 +151,25 @@ def _pairs(left: DataFrame, right: DataFrame, on: list[str], where: str) -> Data
     return joined.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
 
 
+def _held_by_others(docs: DataFrame, lists: DataFrame, width: int) -> DataFrame:
+    """``id, held``: how many shingles of its full set each member shares with any other member.
+
+    No pair can have more in common than that, which rules out most pairs of
+    heavily changed copies.
+    """
+    ids = lists.select(F.col("id").alias("doc_id")).distinct()
+    each = shingle_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), width)
+    each = each.select(F.col("doc_id").alias("id"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").count().where("count > 1").select("shingle")
+    return each.join(common, "shingle").groupBy("id").agg(F.count(F.lit(1)).alias("held"))
+
+
+def _components(links: DataFrame, scratch: ScratchSpace) -> DataFrame:
+    """``id, part`` of every linked representative."""
+    edges = links.select(F.lit("").alias("graph"), F.col("a").alias("src"), F.col("b").alias("dst"))
+    return connected_components(edges, scratch).select(F.col("vertexId").alias("id"), F.col("componentId").alias("part"))
+
+
 class _Confirmer:
     """Turns candidate pairs of representatives into links, by estimate and then by full sets."""
 
@@ -170,23 +210,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, scratch: ScratchSpace | Non
     lists = scratch.write(inverted_lists(classes), "lists")
     confirm = _Confirmer(docs, classes, width, scratch)
 
-    # Members of a list and of about the same size meet the same few leaders.
     banded = lists.withColumn("band", F.floor(F.log("n") / math.log(1 / SIMILARITY)))
-    lead = [F.min(F.struct(F.xxhash64("id", F.lit(s)), "id", "n")).alias(f"l{s}") for s in range(LEADERS)]
-    leaders = banded.groupBy("value", "band").agg(*lead).select("value", "band", F.explode(F.array(*[f"l{s}" for s in range(LEADERS)])).alias("l"))
-    started = scratch.write(_pairs(banded, leaders.select("value", "band", "l.id", "l.n"), ["value", "band"], "true"), "started")
-    links = confirm(started, "links")
-    graph = lambda edges: edges.select(F.lit("").alias("graph"), F.col("a").alias("src"), F.col("b").alias("dst"))
-    labels = scratch.write(connected_components(graph(links), scratch).select(F.col("vertexId").alias("id"), F.col("componentId").alias("part")), "parts")
-
-    # Whoever still shares a list across components is compared directly.
-    placed = lists.join(labels, "id", "left").withColumn("part", F.coalesce("part", "id"))
-    placed = scratch.write(placed, "placed")
-    split = placed.groupBy("value").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("value")
-    apart = placed.join(split, "value", "left_semi")
-    more = confirm(_pairs(apart, apart, ["value"], "l.part < r.part").join(started, ["a", "b"], "left_anti"), "more-links")
-    if not more.isEmpty():
-        labels = connected_components(graph(links.union(more)), scratch).select(F.col("vertexId").alias("id"), F.col("componentId").alias("part"))
+    tried = scratch.write(_pairs(banded, _leaders(banded, ["value", "band"], 2, 0), ["value", "band"], "true"), "tried-0")
+    links = confirm(tried, "links-0")
+    for turn in itertools.count(1):
+        parts = _components(links, scratch)
+        placed = scratch.write(lists.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id")), f"placed-{turn}")
+        by_part = placed.groupBy("value", "part").count().groupBy("value").agg(F.sum("count").alias("m"), F.sum(F.col("count") * F.col("count")).alias("inside"))
+        split = scratch.write(by_part.where("m * m > inside"), f"split-{turn}")
+        left = split.agg(F.sum("m").alias("entries"), F.sum((F.col("m") * F.col("m") - F.col("inside")) / 2).alias("pairs")).first()
+        apart = placed.join(split.select("value"), "value", "left_semi")
+        # While comparing everyone would cost more than another round, other leaders come first.
+        last = (left.pairs or 0) <= ENOUGH * (left.entries or 0) or (turn > 1 and 100 * found < links.count())
+        if last:
+            hopeful = scratch.write(apart.join(_held_by_others(docs, apart, width), "id"), "hopeful")
+            fits = f"least(l.held, r.held) >= {SIMILARITY / (1 + SIMILARITY)} * (l.n + r.n) - 1e-6"
+            pairs = _pairs(hopeful, hopeful, ["value"], f"l.part < r.part and {fits}")
+        else:
+            pairs = _pairs(apart, _leaders(apart, ["value"], LEADERS, turn), ["value"], "l.part != r.part")
+        pairs = scratch.write(pairs.join(tried, ["a", "b"], "left_anti"), f"tried-{turn}")
+        more = confirm(pairs, f"links-{turn}")
+        found = more.count()
+        links, tried = links.union(more), tried.union(pairs)
+        if last:
+            break
+    labels = _components(links, scratch) if found else parts
 
     of_class = first.join(labels, "id", "left").select("same", F.coalesce("part", "id").alias("component_id"))
     found = sketched.select("doc_id", "n_shingles", "same").join(of_class, "same", "left")

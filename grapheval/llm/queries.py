@@ -73,3 +73,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to."""
     return bpe_codec.round_trip_digests(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def licence_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    raise NotImplementedError
