@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grapheval.llm import bpe_codec, language_crf, mixing, near_duplicates, quality_rules, token_counts, token_files, toxicity
+from grapheval.llm import bpe_codec, language_crf, licences, mixing, near_duplicates, neighbours, quality_rules, token_counts, token_files, toxicity
 from grapheval.session import ScratchSpace
 
 END_ID = 2
@@ -76,8 +76,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every licence notice in the documents, with its family."""
+    docs = _table(spark, folder, "documents")
+    return licences.find_notices(docs, licences.fit(docs))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """The 20 nearest other vectors of every twentieth one."""
+    return neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
