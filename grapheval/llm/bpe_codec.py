@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grapheval.llm.words import WordTable, distinct_words, sums_by_text, text_slices
+from grapheval.llm.words import WordEncoder, WordTable, distinct_words, sums_by_text, text_slices
 
 LONG_WORD = 4_096
 _codecs: dict[int, "BpeCodec"] = {}
@@ -95,7 +95,7 @@ class TreeEncoder:
 
 
 class BpeCodec:
-    """Encoder and decoder of one tokenizer file that drops or cuts at white space."""
+    """Encoder and decoder of one tokenizer file that lower-cases texts and drops white space."""
 
     def __init__(self, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -105,14 +105,15 @@ class BpeCodec:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.tree = TreeEncoder(self.tokenizer)
+        self.words = WordEncoder(self.tokenizer, lower=True)
         self.table = WordTable(self._encode)
         # Without a decoder of its own, the library puts spaces between the token strings.
         names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.names = None if self.tokenizer.decoder else pa.array(names, pa.string())
 
     def _encode(self, words: list[str]) -> list[list[int]]:
-        short = iter(self.tokenizer.encode_batch_fast([w for w in words if len(w) <= LONG_WORD], add_special_tokens=False))
-        return [next(short).ids if len(w) <= LONG_WORD else self.tree.encode(w) for w in words]
+        short = iter(self.words([w for w in words if len(w) <= LONG_WORD]))
+        return [next(short) if len(w) <= LONG_WORD else self.tree.encode(w) for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and each text's number of ids."""

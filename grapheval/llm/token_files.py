@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grapheval.llm.words import TextEncoder, text_slices
+from grapheval.llm.words import TextEncoder, WordEncoder, text_slices
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
@@ -35,9 +35,7 @@ def _encoder(model: bytes) -> TextEncoder:
         tokenizer = Tokenizer.from_buffer(model)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        _encoders[key] = TextEncoder(
-            lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        )
+        _encoders[key] = TextEncoder(WordEncoder(tokenizer, lower=False))
     return _encoders[key]
 
 

@@ -46,7 +46,7 @@ class WordTable:
     not grow with the corpus.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_chars: int = 12_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_chars: int = 20_000_000):
         self.encode, self.max_chars = encode, max_chars
         self._clear()
 
@@ -104,6 +104,40 @@ def sums_by_text(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(total[np.concatenate([[0], ends]).astype(np.int64)])
 
 
+_BYTES_AS_THEMSELVES = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [b for b in range(256) if b not in _BYTES_AS_THEMSELVES]
+# Byte-level BPE writes printable bytes as themselves and the others as characters from 256 on.
+BYTE_CHARS = {b: b if b in _BYTES_AS_THEMSELVES else 256 + _OTHERS.index(b) for b in range(256)}
+
+
+class WordEncoder:
+    """Encode words with a byte-level BPE tokenizer, plain ones by its model alone.
+
+    A plain word is made of Latin-1 letters and may end in punctuation.  The
+    tokenizer always cuts between the two and changes at most their case, so
+    its model gives the ids of both parts, and parts repeat more than words.
+    """
+
+    def __init__(self, tokenizer, lower: bool, max_parts: int = 400_000):
+        self.tokenizer, self.model, self.lower, self.max_parts = tokenizer, tokenizer.model, lower, max_parts
+        self.plain = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?|]*)").fullmatch
+        self.parts: dict[str, list[int]] = {"": []}
+
+    def _part(self, part: str) -> list[int]:
+        known = self.parts.get(part)
+        if known is None:
+            raw = (part.lower() if self.lower else part).encode().decode("latin-1").translate(BYTE_CHARS)
+            known = self.parts[part] = [t.id for t in self.model.tokenize(raw)]
+        return known
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        if len(self.parts) > self.max_parts:
+            self.parts = {"": []}
+        found = [self._part(m[1]) + self._part(m[2]) if (m := self.plain(w)) else None for w in words]
+        rest = iter(self.tokenizer.encode_batch_fast([w for w, ids in zip(words, found) if ids is None], add_special_tokens=False))
+        return [next(rest).ids if ids is None else ids for ids in found]
+
+
 class TextEncoder:
     """Token ids of whole texts for a tokenizer that always cuts before white space.
 
@@ -120,10 +154,10 @@ class TextEncoder:
     def _plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = pc.split_pattern(texts, " ")
         codes, words, ends = distinct_words(lists)
-        known = self.table.rows([" " + w for w in words] + words)
-        rows = known[: len(words)][codes]
-        first = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        rows[first] = known[len(words) :][codes[first]]
+        first = np.concatenate([[0], ends[:-1]]).astype(np.int64)  # no space stands before these
+        known = self.table.rows([" " + w for w in words] + [words[c] for c in codes[first]])
+        rows = known[codes]
+        rows[first] = known[len(words) :]
         return self._by_text(rows, ends)
 
     def _by_text(self, rows: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
