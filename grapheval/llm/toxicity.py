@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,7 @@ class TextFeatures:
         self.heads = {t.rstrip("*")[: STEMS[0]] for t in [*terms, *INSULTS, *SECOND_PERSON]}
         self.none = (0.0,) * (FOLDS + 1)
         self.marks = {(*self.none, *(0.0,) * 5): 0}
+        self.table = np.zeros((1, FOLDS + 6), np.float32)
         self.known: dict[str, int] = {}
 
     def _row(self, word: str) -> int:
@@ -123,7 +125,10 @@ class TextFeatures:
             if w not in known:
                 known[w] = self._row(w)
         rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-        table = np.array(list(self.marks), np.float32)[rows[codes]]
+        if len(self.marks) > len(self.table):
+            new = list(islice(self.marks, len(self.table), None))
+            self.table = np.concatenate([self.table, np.array(new, np.float32)])
+        table = self.table[rows[codes]]
         n = np.diff(np.concatenate([[0], ends]))
         owner = np.repeat(np.arange(len(texts)), n)
         weight = table[np.arange(len(codes)), folds[owner]] if len(codes) else np.zeros(0)
