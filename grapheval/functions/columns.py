@@ -11,19 +11,26 @@ from pyspark.sql import functions as F
 
 # Edge-list lines are trimmed of every character from U+0000 to U+0020 at both
 # ends, like a JVM String.trim(); Spark's trim() strips only spaces.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # Tokens are separated by runs of space, tab, CR, LF, VT or FF.
 _TOKEN_SEPARATORS = r"[ \t\r\n\x0B\f]+"
 # A vertex id: optional sign, then decimal digits (leading zeros allowed).
-_ID_TOKEN = r"^[+-]?[0-9]+$"
+_ID_TOKEN = r"^[+-]?[0-9]+\z"
 # A whole number and a plain decimal number in a hand-kept CSV sheet.
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 MEGABYTE = 1e6
 GIGABYTE = 1e9
 
 
+def one_json_object(line: Column) -> Column:
+    """Whether a line is exactly one JSON object, white space around it aside."""
+    wrapped = F.concat(F.lit("["), line, F.lit("]"))
+    whole = F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
+    return F.coalesce(whole & F.ltrim(F.translate(line, "\t\r\n", "   ")).startswith("{"), F.lit(False))
+
+
 def trim_control(c: Column) -> Column:
     """Strip U+0000..U+0020 from both ends of a string."""
     return F.regexp_replace(c, _CONTROL_EDGES, "")

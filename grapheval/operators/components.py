@@ -14,14 +14,14 @@ combine map-side before the shuffle; no neighbourhood is collected.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grapheval.operators.ranking import positions
 from grapheval.session import ScratchSpace
 
-MAX_ROUNDS = 500
-
 
 def graph_vertices(edges: DataFrame) -> DataFrame:
     """Distinct ``graph, vertexId`` over edge sources and destinations."""
@@ -78,7 +78,7 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
 
     ``edges`` has ``graph, src, dst``; graphs are labelled independently.
     Returns ``graph, vertexId, componentId`` for every vertex.  The loop runs
-    to the fixed point; it raises instead of returning partial labels.
+    to the fixed point.
     """
     spark = edges.sparkSession
     scratch = scratch or ScratchSpace(spark, "components")
@@ -90,7 +90,7 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
     first = scratch.write(undirected, "round-0")
     vertices = first.select("graph", F.explode(F.array("a", "b")).alias("vertexId")).distinct()
     current = first
-    for rnd in range(1, MAX_ROUNDS + 1):
+    for rnd in itertools.count(1):
         both, per_vertex = _not_a_star(current)
         per_vertex = per_vertex.persist()
         open_vertices = per_vertex.where(
@@ -107,8 +107,6 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
         if rnd > 1:
             scratch.drop(f"round-{rnd - 1}")
         current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     # Star form: every non-root vertex has exactly one edge, to its root.
     parent = current.where(F.col("a") != F.col("b")).select(
         "graph", F.col("b").alias("vertexId"), F.col("a").alias("componentId")

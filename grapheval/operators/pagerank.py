@@ -52,33 +52,20 @@ def validate_parameters(num_iter: int, reset_prob: float) -> None:
         raise ValueError(f"reset_prob must lie within [0, 1], got {reset_prob!r}")
 
 
-# A source whose weighted edges exceed this many rows is a hub: its edges are
-# split over several salted partitions.  The hub table is broadcast, so its
-# size is checked against HUB_TABLE_LIMIT; the threshold doubles until it fits.
+# A source's weighted edges are split into salted parts of about this many.
 HUB_EDGES = 50_000
-HUB_TABLE_LIMIT = 200_000
-MAX_SALTS = 256
 
 
 def hub_sources(weighted: DataFrame, scratch: ScratchSpace, threshold: int = HUB_EDGES) -> tuple[DataFrame, int]:
     """``graph, src, salts`` for sources with more than ``threshold`` weighted edges, and their number.
 
-    Every hub has at most ``threshold`` edges per salt (up to MAX_SALTS).
-    The table has fewer than (edges / threshold) rows; the threshold is
-    raised until it holds at most HUB_TABLE_LIMIT rows, so broadcasting it
-    is safe at any scale.  Each candidate table is written once and counted
-    from the written files.
+    A hub gets as many salts as it needs to have at most about ``threshold``
+    edges each, however large it is.
     """
     degree = weighted.groupBy("graph", "src").agg(F.count(F.lit(1)).alias("n"))
-    while True:
-        hubs = degree.where(F.col("n") > threshold).select(
-            "graph", "src", F.least(F.ceil(F.col("n") / threshold), F.lit(MAX_SALTS)).cast("int").alias("salts")
-        )
-        table = scratch.write(hubs, f"hubs-{threshold}")
-        count = table.count()
-        if count <= HUB_TABLE_LIMIT:
-            return table, count
-        threshold *= 2
+    hubs = degree.where(F.col("n") > threshold).select("graph", "src", F.ceil(F.col("n") / threshold).cast("int").alias("salts"))
+    table = scratch.write(hubs, "hubs")
+    return table, table.count()
 
 
 def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
@@ -106,7 +93,7 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
     # hubs the plain partitioning by source is kept.
     hub_table, hub_count = hub_sources(stored, scratch, hub_edges)
     if hub_count:
-        hubs = F.broadcast(hub_table)
+        hubs = hub_table
         salt = F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("dst"), F.col("salts"))).otherwise(F.lit(0))
         salted = stored.join(hubs, ["graph", "src"], "left").select(
             "graph", "src", salt.cast("int").alias("salt"), "dst", "w"

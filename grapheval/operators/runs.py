@@ -20,9 +20,11 @@ KRYO = "org.apache.spark.serializer.KryoSerializer"
 
 
 def first_properties(events: DataFrame) -> DataFrame:
-    """``log_id, properties``: the first non-empty property map of each log."""
+    """``log_id, properties``: the first property map of each log that sets anything; nulls count as unset."""
+    set_values = F.map_filter("properties", lambda _, value: value.isNotNull())
     return (
         events_of(events, ENVIRONMENT_UPDATE)
+        .withColumn("properties", set_values)
         .where(F.size("properties") > 0)
         .groupBy("log_id")
         .agg(F.min_by("properties", "seq").alias("properties"))

@@ -61,19 +61,6 @@ class ScratchSpace:
         self._made.remove(path)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the session has cores.
-
-    Parsing text is CPU work; a table stored as a few large row groups would
-    otherwise keep most cores idle.  A scan with at least as many splits as
-    cores (any large input) is returned unchanged, so no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

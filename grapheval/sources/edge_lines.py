@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from grapheval.functions.columns import long_token, split_tokens, trim_control
 from grapheval.operators.ranking import read_order_positions
-from grapheval.session import spread_small_scan
 
 TOO_FEW_TOKENS = "too_few_tokens"
 NOT_A_LONG = "not_a_long"
@@ -23,7 +22,7 @@ NOT_A_LONG = "not_a_long"
 
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of edge-list lines (one row per text line)."""
-    return spread_small_scan(spark.read.parquet(path).select("line_id", "graph", "file", "line_no", "value"))
+    return spark.read.parquet(path).select("line_id", "graph", "file", "line_no", "value")
 
 
 def read_edge_text(spark: SparkSession, paths, graph: str) -> DataFrame:
@@ -56,7 +55,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 # classified by the general rules below; this pattern only saves work.
 _GOOD_EDGE = (
     r"^[\x00-\x20]*([+-]?[0-9]+)[ \t\r\n\x0B\f]+([+-]?[0-9]+)"
-    r"(?:[ \t\r\n\x0B\f][\s\S]*|[\x00-\x20]*)$"
+    r"(?:[ \t\r\n\x0B\f][\s\S]*|[\x00-\x20]*)\z"
 )
 
 

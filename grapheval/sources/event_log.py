@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grapheval.functions.columns import blank
+from grapheval.functions.columns import blank, one_json_object
 from grapheval.operators.ranking import read_order_positions
-from grapheval.session import ScratchSpace, spread_small_scan
+from grapheval.session import ScratchSpace
 
 L, S = T.LongType(), T.StringType()
 
@@ -120,7 +120,7 @@ APPLICATION_END = "SparkListenerApplicationEnd"
 
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of event-log lines (one row per text line)."""
-    return spread_small_scan(spark.read.parquet(path).select("line_id", "log_id", "file", "line_no", "value"))
+    return spark.read.parquet(path).select("line_id", "log_id", "file", "line_no", "value")
 
 
 def read_event_log_files(spark: SparkSession, paths) -> DataFrame:
@@ -174,16 +174,10 @@ def with_seq(lines: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    """Parse non-blank lines; ``valid`` is true for exactly one JSON object.
-
-    The parse records type mismatches as unparsed too, so only those lines are
-    checked again for being well-formed objects.
-    """
+    """Parse non-blank lines; ``valid`` is true for exactly one JSON object."""
     j = F.from_json("value", EVENT_SCHEMA, {"columnNameOfCorruptRecord": "_unparsed"})
     parsed = lines.where(~blank(F.col("value"))).withColumn("_j", j)
-    well_formed = F.col("_j._unparsed").isNull() | F.json_object_keys("value").isNotNull()
-    ends_as_object = F.rtrim(F.col("value")).endswith("}")
-    return parsed.withColumn("valid", well_formed & ends_as_object)
+    return parsed.withColumn("valid", one_json_object(F.col("value")))
 
 
 def bad_event_lines(lines: DataFrame) -> DataFrame:
