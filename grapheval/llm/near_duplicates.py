@@ -12,17 +12,15 @@ function gives every set a sketch, its ``SKETCH`` smallest shingle hashes:
    pairs that are far apart;
 4. the full sets confirm what is left.
 
-No list is expanded into all its pairs.  A list's members are first compared
-with a few of them that have the most in common with the others.  What this
-links needs no further comparison, and only members that are still in different
-components, and hold enough shingles that others hold too, are at last compared
-one by one.
+No long list is expanded into all its pairs.  Its members are compared with one
+of them, the leader, which links most of a group of copies.  Two others can then
+only be linked if they differ from the leader in the same shingles, so the ones
+still apart meet on the rarest of those differences.
 """
 
 from __future__ import annotations
 
 import hashlib
-import itertools
 import math
 from collections.abc import Iterable, Iterator
 
@@ -39,8 +37,9 @@ from grapheval.session import ScratchSpace
 
 SKETCH = 64
 SIMILARITY = 0.8
-LEADERS = 8  # members that a whole list is compared with at a time
-ENOUGH = 4  # pairs per list entry up to which all that is left is compared at once
+SHORT = 8  # members up to which a list is compared pair by pair
+APART = (1 - SIMILARITY) / (1 + SIMILARITY)  # linked sets differ in at most this share of their summed sizes
+MAPS = 4  # 64-bit maps of a member's differences from its leader
 SLACK = 4.0  # standard deviations that a sketch may stray from the true similarity
 
 
@@ -130,16 +129,14 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     return shared.select("id", "n", "weight", F.explode(first).alias("h")).select("h.value", "id", "n", "weight")
 
 
-def _leaders(lists: DataFrame, by: list[str], parts: int, turn: int) -> DataFrame:
-    """Of each list, cut at random into ``parts``, the members whose values the most others retain.
+def _leaders(lists: DataFrame, by: list[str]) -> DataFrame:
+    """Of each list, the member whose values the most others retain.
 
-    In a group of copies these are the ones with the fewest changes, so they
-    are linked with most of the group.  Every turn cuts in another way.
+    In a group of copies it is the one with the fewest changes, so it is linked
+    with most of the group.
     """
-    cut = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(parts)).alias("cut")
-    others = [c for c in lists.columns if c not in (*by, "weight", "id")]
-    best = lists.groupBy(*by, cut).agg(F.max(F.struct("weight", "id", *others)).alias("l"))
-    return best.select(*by, "l.id", *[f"l.{c}" for c in others])
+    best = lists.groupBy(*by).agg(F.max(F.struct("weight", "id", "n")).alias("l"))
+    return best.select(*by, "l.id", "l.n")
 
 
 def _near_in_size(a: str, b: str) -> str:
@@ -151,17 +148,45 @@ def _pairs(left: DataFrame, right: DataFrame, on: list[str], where: str) -> Data
     return joined.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
 
 
-def _held_by_others(docs: DataFrame, lists: DataFrame, width: int) -> DataFrame:
-    """``id, held``: how many shingles of its full set each member shares with any other member.
+def _differences(docs: DataFrame, members: DataFrame, width: int, scratch: ScratchSpace) -> DataFrame:
+    """``leader, id, n, part, leader_n, differs``: the shingles that only one of a member and its leader has."""
+    wanted = members.select(F.explode(F.array("id", "leader")).alias("doc_id")).distinct()
+    sets = scratch.write(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), width), "leader-sets")
+    own = sets.select(F.col("doc_id").alias("id"), F.col("shingles").alias("own"))
+    led = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("led"))
+    differs = F.concat(F.array_except("own", "led"), F.array_except("led", "own")).alias("differs")
+    return members.join(own, "id").join(led, "leader").select("leader", "id", "n", "part", F.size("led").alias("leader_n"), differs)
 
-    No pair can have more in common than that, which rules out most pairs of
-    heavily changed copies.
+
+def _pairs_by_difference(differing: DataFrame) -> DataFrame:
+    """``a, b``: pairs of members, not both linked with their leader, that may be linked with each other.
+
+    Sets x and y differ in |dx| + |dy| - 2 |dx & dy| shingles, where dx and dy
+    are their differences from the leader.  A link allows ``APART`` of their
+    summed sizes, so dx and dy must have ``need`` shingles in common.  With one
+    of the two not linked to the leader that is never less than one, and
+    ``least`` bounds it from what is known of one member alone.  Members meet on
+    their rarest shared differences, so many that they cannot miss each other.
+    Where they meet first, ``left`` differences can still be common, and bit
+    maps of their differences bound how many are.
     """
-    ids = lists.select(F.col("id").alias("doc_id")).distinct()
-    each = shingle_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), width)
-    each = each.select(F.col("doc_id").alias("id"), F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").count().where("count > 1").select("shingle")
-    return each.join(common, "shingle").groupBy("id").agg(F.count(F.lit(1)).alias("held"))
+    over = f"size(differs) - {APART} * (n + leader_n)"
+    least = f"greatest(1, ceil(if(far, 0.9 * over, (over + {0.8 * 2 / 9} * leader_n) / 2) - 1e-6))"
+    each = differing.withColumn("over", F.expr(over)).withColumn("far", F.expr("over > 1e-6")).withColumn("least", F.expr(least))
+    each = each.where("size(differs) >= least").select("leader", "id", "n", "part", "far", "least", F.size("differs").alias("d"), F.explode("differs").alias("shingle"))
+    held = each.groupBy("leader", "shingle").agg(F.count(F.lit(1)).alias("count"), F.max("far").alias("any_far")).where("count > 1 and any_far")
+    shared = each.join(held.select("leader", "shingle", "count"), ["leader", "shingle"]).groupBy("leader", "id", "n", "part", "far", "least", "d").agg(
+        F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("held"),
+        *[F.expr(f"bit_xor(if(shingle & {MAPS - 1} = {m}, shiftleft(1L, cast(shiftright(shingle, 8) & 63 as int)), 0L))").alias(f"m{m}") for m in range(MAPS)],
+    )
+    maps = [f"m{m}" for m in range(MAPS)]
+    first = F.expr("slice(held, 1, greatest(cast(size(held) - least + 1 as int), 0))")
+    keys = shared.select("leader", "id", "n", "part", "far", "d", *maps, F.size("held").alias("held"), F.posexplode(first).alias("at", "h"))
+    keys = keys.select("leader", "h.shingle", "id", "n", "part", "far", "d", "held", *maps, (F.col("held") - F.col("at")).alias("left"))
+    need = f"(l.d + r.d - {APART} * (l.n + r.n)) / 2 - 1e-6"
+    unlike = " + ".join(f"bit_count(l.{m} ^ r.{m})" for m in maps)
+    enough = f"least(l.left, r.left) >= {need} and (l.held + r.held - ({unlike})) / 2 >= {need}"
+    return _pairs(keys.where("far"), keys, ["leader", "shingle"], f"l.part != r.part and {enough}")
 
 
 def _components(links: DataFrame, scratch: ScratchSpace) -> DataFrame:
@@ -211,30 +236,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, scratch: ScratchSpace | Non
     confirm = _Confirmer(docs, classes, width, scratch)
 
     banded = lists.withColumn("band", F.floor(F.log("n") / math.log(1 / SIMILARITY)))
-    tried = scratch.write(_pairs(banded, _leaders(banded, ["value", "band"], 2, 0), ["value", "band"], "true"), "tried-0")
-    links = confirm(tried, "links-0")
-    for turn in itertools.count(1):
-        parts = _components(links, scratch)
-        placed = scratch.write(lists.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id")), f"placed-{turn}")
-        by_part = placed.groupBy("value", "part").count().groupBy("value").agg(F.sum("count").alias("m"), F.sum(F.col("count") * F.col("count")).alias("inside"))
-        split = scratch.write(by_part.where("m * m > inside"), f"split-{turn}")
-        left = split.agg(F.sum("m").alias("entries"), F.sum((F.col("m") * F.col("m") - F.col("inside")) / 2).alias("pairs")).first()
-        apart = placed.join(split.select("value"), "value", "left_semi")
-        # While comparing everyone would cost more than another round, other leaders come first.
-        last = (left.pairs or 0) <= ENOUGH * (left.entries or 0) or (turn > 1 and 100 * found < links.count())
-        if last:
-            hopeful = scratch.write(apart.join(_held_by_others(docs, apart, width), "id"), "hopeful")
-            fits = f"least(l.held, r.held) >= {SIMILARITY / (1 + SIMILARITY)} * (l.n + r.n) - 1e-6"
-            pairs = _pairs(hopeful, hopeful, ["value"], f"l.part < r.part and {fits}")
-        else:
-            pairs = _pairs(apart, _leaders(apart, ["value"], LEADERS, turn), ["value"], "l.part != r.part")
-        pairs = scratch.write(pairs.join(tried, ["a", "b"], "left_anti"), f"tried-{turn}")
-        more = confirm(pairs, f"links-{turn}")
-        found = more.count()
-        links, tried = links.union(more), tried.union(pairs)
-        if last:
-            break
-    labels = _components(links, scratch) if found else parts
+    links = confirm(_pairs(banded, _leaders(banded, ["value", "band"]), ["value", "band"], "true"), "links-to-leaders")
+    placed = lists.join(_components(links, scratch), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    placed = scratch.write(placed, "placed")
+    spread = placed.groupBy("value").agg(F.count(F.lit(1)).alias("members"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    apart = scratch.write(placed.join(spread.select("value", "members"), "value"), "apart")
+    short, long = apart.where(f"members <= {SHORT}"), apart.where(f"members > {SHORT}")
+    led = long.join(_leaders(long, ["value"]).select("value", F.col("id").alias("leader")), "value")
+    differing = scratch.write(_differences(docs, led.select("leader", "id", "n", "part").distinct(), width, scratch), "differences")
+    with_leader = differing.where(f"id != leader and size(differs) <= {APART} * (n + leader_n) + 1e-6")
+    with_leader = with_leader.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    alike = scratch.write(_pairs_by_difference(differing), "pairs-by-difference")
+    pairs = _pairs(short, short, ["value"], "l.part < r.part").union(alike).distinct()
+    more = confirm(pairs, "links-between-members")
+    labels = _components(links.union(with_leader).union(more), scratch)
 
     of_class = first.join(labels, "id", "left").select("same", F.coalesce("part", "id").alias("component_id"))
     found = sketched.select("doc_id", "n_shingles", "same").join(of_class, "same", "left")
