@@ -8,8 +8,8 @@ aggregations and joins, and the number of rounds grows with the logarithm of
 the component diameter rather than the diameter itself, so long paths (road
 networks) converge in a few rounds.
 
-Hub vertices only ever meet ``min``, ``count`` and ``sum`` aggregates, which
-combine map-side before the shuffle; no neighbourhood is collected.
+No neighbourhood is collected: a hub's neighbours meet aggregates that combine
+before the shuffle, and joins with stored tables that can be split.
 """
 
 from __future__ import annotations
@@ -92,18 +92,20 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
     current = first
     for rnd in itertools.count(1):
         both, per_vertex = _not_a_star(current)
-        per_vertex = per_vertex.persist()
+        # Stored before it meets the edges again, so that adaptive execution
+        # can split the partition of a hub.
+        per_vertex = scratch.write(per_vertex, f"vertices-{rnd}")
         open_vertices = per_vertex.where(
             (F.col("smaller") > 1) | ((F.col("smaller") >= 1) & (F.col("larger") == 1))
         ).count()
         if open_vertices == 0:
-            per_vertex.unpersist()
+            scratch.drop(f"vertices-{rnd}")
             break
         # One contraction round per written table: chaining a second round
         # lazily would evaluate the first one once per reference to it.
         small = _star_round(both, per_vertex)
         nxt = scratch.write(small, f"round-{rnd}")
-        per_vertex.unpersist()
+        scratch.drop(f"vertices-{rnd}")
         if rnd > 1:
             scratch.drop(f"round-{rnd - 1}")
         current = nxt

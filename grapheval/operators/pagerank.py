@@ -36,11 +36,11 @@ def out_degrees(edges: DataFrame) -> DataFrame:
 def edge_weights(edges: DataFrame) -> DataFrame:
     """Each edge row with ``weight`` = 1 / out-degree of its source.
 
-    An aggregate and a join rather than a window over the source, so that a
-    hub's edges are not pulled into one task (adaptive execution splits a
-    skewed join partition).
+    The out-degrees are written first, so that the join meets a stored table
+    and adaptive execution can split the partition of a hub's edges.
     """
-    return edges.join(out_degrees(edges), ["graph", "src"]).select(
+    degrees = ScratchSpace(edges.sparkSession, "edge-weights").write(out_degrees(edges), "out-degrees")
+    return edges.join(degrees, ["graph", "src"]).select(
         "graph", "line_id", "src", "dst", (F.lit(1.0) / F.col("outDegree")).alias("weight")
     )
 

@@ -52,13 +52,24 @@ def top_k(df: DataFrame, by: list[str], order: list[Column], k: int, name: str =
     return df.withColumn(name, F.row_number().over(w).cast("long")).where(F.col(name) <= k)
 
 
-def near_tie_key(rank: Column, tolerance: float = 1e-9) -> Column:
-    """Quantise a positive score so that values within ``tolerance`` relative tie.
+NEAR = 1e-9  # ranks that differ by less, relative to their size, count as equal
 
-    The key is the natural logarithm in steps of ``tolerance``; scores that are
-    not positive all share the lowest key.
+
+def top_ranked(ranks: DataFrame, k: int) -> DataFrame:
+    """Per graph, the ``k`` vertices of highest rank, near-equal ranks by vertex id.
+
+    At most k vertices by rank, and k by id among those level with the last of
+    them, are compared in one place, however many vertices share a rank.
     """
-    return F.when(rank > 0, F.round(F.log(rank) / F.lit(tolerance))).otherwise(F.lit(float("-inf")))
+    highest = top_k(ranks, ["graph"], [F.col("rank").desc(), F.col("vertexId")], k).drop("position")
+    last = highest.groupBy("graph").agg(F.min("rank").alias("last"))
+    level = ranks.join(F.broadcast(last), "graph").where(F.abs(F.col("rank") - F.col("last")) < NEAR * F.col("last")).drop("last")
+    near = top_k(level, ["graph"], [F.col("vertexId")], k).drop("position")
+    few = highest.unionByName(near).dropDuplicates(["graph", "vertexId"])
+    falling = Window.partitionBy("graph").orderBy(F.col("rank").desc(), "vertexId")
+    drop = F.col("rank") <= F.lag("rank").over(falling) * (1 - NEAR)
+    steps = few.withColumn("drop", F.when(drop, 1).otherwise(0)).withColumn("step", F.sum("drop").over(falling))
+    return top_k(steps, ["graph"], [F.col("step"), F.col("vertexId")], k).drop("drop", "step")
 
 
 def read_order_positions(raw: DataFrame, file_col: str, block_col: str, name: str = "line_no") -> DataFrame:

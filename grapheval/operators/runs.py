@@ -148,33 +148,25 @@ def memory_sweep_comparison(summary: DataFrame, config: DataFrame) -> DataFrame:
     return compare_runs(runs, ["app_name"], "factor", "duration_s", "3g")
 
 
-def setting_recommendation(serializer: DataFrame, memory: DataFrame, min_runs: int = 1) -> DataFrame:
+def setting_recommendation(serializer: DataFrame, memory: DataFrame) -> DataFrame:
     """Per workload and kind of setting, the setting with the shortest mean duration.
 
-    Only settings seen in at least ``min_runs`` runs compete; ties go to the
-    setting named first.  The baseline figures are kept beside the choice so
-    that a reader sees what adopting it would change.
+    A workload is an algorithm and dataset, or an application name.  It gets a
+    recommendation only if at least two settings were tried; ties go to the
+    setting named first.  The change against the baseline stays beside the
+    choice, so that a reader sees what adopting it would bring.
     """
-    ser = serializer.select(
-        F.lit("serializer").alias("kind"),
-        F.concat_ws("/", "algorithm", "dataset").alias("workload"),
-        "factor", "runs", "mean_s", "change_pct",
+    none = F.lit(None).cast("string")
+    workload = ["algorithm", "dataset", "app_name"]
+    figures = ["factor", "runs", "mean_s", "change_pct"]
+    both = serializer.select(F.lit("serializer").alias("kind"), "algorithm", "dataset", none.alias("app_name"), *figures).unionByName(
+        memory.select(F.lit("executor_memory").alias("kind"), none.alias("algorithm"), none.alias("dataset"), "app_name", *figures)
     )
-    mem = memory.select(
-        F.lit("executor_memory").alias("kind"),
-        F.coalesce("app_name", F.lit("")).alias("workload"),
-        "factor", "runs", "mean_s", "change_pct",
-    )
-    both = ser.unionByName(mem).where(F.col("factor").isNotNull() & (F.col("runs") >= min_runs))
     best = F.min(F.struct("mean_s", "factor", "runs", "change_pct"))
-    return (
-        both.groupBy("kind", "workload")
-        .agg(best.alias("b"), F.count(F.lit(1)).alias("settings"))
-        .select(
-            "kind", "workload", F.col("b.factor").alias("recommended"), F.col("b.runs").alias("runs"),
-            F.col("b.mean_s").alias("mean_s"), F.col("b.change_pct").alias("change_pct_vs_baseline"),
-            "settings",
-        )
+    chosen = both.where("factor is not null").groupBy("kind", *workload).agg(best.alias("b"), F.count(F.lit(1)).alias("settings"))
+    return chosen.where("settings > 1").select(
+        "kind", *workload, F.col("b.factor").alias("recommended"), "b.runs", "b.mean_s",
+        F.col("b.change_pct").alias("change_pct_vs_baseline"), "settings",
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from grapheval.operators import components as cc
 from grapheval.operators import degrees as dg
 from grapheval.operators import pagerank as pr
-from grapheval.operators.ranking import near_tie_key, top_k
+from grapheval.operators.ranking import NEAR, top_ranked
+from grapheval.session import ScratchSpace
 from grapheval.sources import edge_lines as el
 
 
@@ -109,8 +110,7 @@ def pagerank(spark: SparkSession, folder: str, num_iter: int = 20, reset_prob: f
 
 def pagerank_top_k(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     ranks = pagerank(spark, folder)
-    best = top_k(ranks, ["graph"], [near_tie_key(F.col("rank")).desc(), F.col("vertexId").asc()], k)
-    return best.select("graph", "position", "vertexId", "rank")
+    return top_ranked(ranks, k).select("graph", "position", "vertexId", "rank")
 
 
 def rank_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,17 +127,15 @@ def component_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Per component: size, most central vertex by PageRank, and its share of rank."""
     edges = edge_list_scan(spark, folder)
     labels = cc.connected_components(edges)
-    ranks = pr.pagerank(edges)
-    joined = labels.join(ranks, ["graph", "vertexId"])
+    joined = ScratchSpace(spark, "leaders").write(labels.join(pr.pagerank(edges), ["graph", "vertexId"]), "ranked")
     totals = joined.groupBy("graph").agg(F.count(F.lit(1)).alias("n"))
-    best = F.min_by(
-        F.struct(F.col("vertexId").alias("leader"), F.col("rank").alias("leaderRank")),
-        F.struct((-near_tie_key(F.col("rank"))).alias("k"), F.col("vertexId").alias("v")),
+    component = ["graph", "componentId"]
+    per = joined.groupBy(*component).agg(
+        F.count(F.lit(1)).alias("size"), F.max("rank").alias("top"), F.sum("rank").alias("rankSum")
     )
-    per = joined.groupBy("graph", "componentId").agg(
-        F.count(F.lit(1)).alias("size"), best.alias("best"), F.sum("rank").alias("rankSum")
-    )
-    return per.join(totals, "graph").select(
+    level = joined.join(per.select(*component, "top"), component).where(F.col("rank") > F.col("top") * (1 - NEAR))
+    best = level.groupBy(*component).agg(F.min(F.struct(F.col("vertexId").alias("leader"), F.col("rank").alias("leaderRank"))).alias("best"))
+    return per.join(best, component).join(totals, "graph").select(
         "graph", "componentId", "size", "best.leader", "best.leaderRank",
         (F.col("rankSum") / F.col("n")).alias("rankShare"),
     )

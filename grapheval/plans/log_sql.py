@@ -12,11 +12,11 @@ WITH f AS (
   SELECT *, CASE WHEN regexp_matches(file, '(^|/)events_[0-9]+_[^/]*$')
                  THEN CAST(regexp_extract(file, '(^|/)events_([0-9]+)_[^/]*$', 2) AS BIGINT) ELSE 0 END AS n
   FROM event_lines),
-o AS (SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY n, file, line_no) AS seq FROM f),
+o AS (SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY n, line_no, file) AS seq FROM f),
 nb AS (SELECT * FROM o WHERE NOT regexp_full_match(value, '\s*')),
 bad AS (SELECT DISTINCT log_id FROM nb
          WHERE coalesce(CASE WHEN json_valid(value) THEN json_type(value) END, '') <> 'OBJECT'),
-ev AS (SELECT log_id, seq, value, json_extract_string(value, '$.Event') AS event
+ev AS (SELECT log_id, seq, value, CASE WHEN json_type(value, '$.Event') = 'VARCHAR' THEN json_extract_string(value, '$.Event') END AS event
        FROM nb WHERE log_id NOT IN (SELECT log_id FROM bad) AND json_valid(value))
 """
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from grapheval.functions.columns import long_token, split_tokens, trim_control
 from grapheval.operators.ranking import read_order_positions
+from grapheval.session import ScratchSpace
 
 TOO_FEW_TOKENS = "too_few_tokens"
 NOT_A_LONG = "not_a_long"
@@ -129,17 +130,24 @@ def edges(lines: DataFrame) -> DataFrame:
     return good.join(bad_graphs(lines), "graph", "left_anti")
 
 
-def require_no_bad_lines(lines: DataFrame, sample: int = 20) -> None:
-    """Fail with the first bad lines named when any data line is bad."""
-    bad = bad_edge_lines(lines).orderBy("line_id").limit(sample).collect()
-    if bad:
-        shown = "; ".join(f"{r['file']}:{r['line_no']} {r['value']!r} ({r['reason']})" for r in bad)
-        raise BadEdgeLines(f"edge list has unparsable lines: {shown}", bad)
+def require_no_bad_lines(lines: DataFrame, table: str | None = None) -> None:
+    """Fail when any data line is bad, with all bad lines written to ``table``.
+
+    Without a path the table goes to the scratch space.  The message names the
+    table and quotes a few of its lines.
+    """
+    bad = bad_edge_lines(lines)
+    quoted = bad.limit(3).collect()
+    if quoted:
+        table = table or f"{ScratchSpace(lines.sparkSession, 'bad-edge-lines').base}/lines"
+        bad.write.mode("overwrite").parquet(table)
+        shown = "; ".join(f"{r['file']}:{r['line_no']} {r['value']!r} ({r['reason']})" for r in quoted)
+        raise BadEdgeLines(f"edge list has unparsable lines, all listed in {table}, such as {shown}", table)
 
 
 class BadEdgeLines(ValueError):
     """An edge list holds data lines that are not ``src dst`` pairs of longs."""
 
-    def __init__(self, message: str, lines):
+    def __init__(self, message: str, table: str):
         super().__init__(message)
-        self.lines = lines
+        self.table = table

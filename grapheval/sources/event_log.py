@@ -3,8 +3,8 @@
 An event log is a file (or, for a rolling log, a folder of files
 ``events_<n>_<app>``) of JSON lines, each an object with key ``Event``.  Its
 events only make sense in line order, so every line gets ``seq``, its 1-based
-position in the log: files by their rolling index n (0 for a plain file), then
-by line number.  Blank lines are skipped.  A log with any other line that is
+position in the log: by the rolling index n of its file (0 for a plain file),
+then by line number, whatever numbers are missing.  Blank lines are skipped.  A log with any other line that is
 not one JSON object (for example a last line cut short by a crash) is bad:
 it is listed by :func:`bad_event_lines` and gives no rows anywhere else.
 
@@ -17,12 +17,12 @@ sensitively; a JSON null is an absent key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grapheval.functions.columns import blank, one_json_object
-from grapheval.operators.ranking import read_order_positions
+from grapheval.operators.ranking import positions, read_order_positions
 from grapheval.session import ScratchSpace
 
 L, S = T.LongType(), T.StringType()
@@ -156,27 +156,19 @@ def file_index(file) -> "F.Column":
     return F.coalesce(F.when(n != "", n.try_cast("long")), F.lit(0).cast("long"))
 
 
-def with_seq(lines: DataFrame) -> DataFrame:
-    """Add ``seq``: position within the log, by file index, then line number.
+def event_name(value: Column, name: Column) -> Column:
+    """``name``, the text read under key ``Event``, if the line holds a string there; otherwise null.
 
-    Each file's lines are numbered 1..L, so a line's position is the number of
-    lines in the earlier files of its log plus its own number.  The per-file
-    counts are a small table; no log is ever gathered into one task.
+    Only a string can start with a capital letter, so few lines are looked at closely.
     """
-    files = lines.groupBy("log_id", "file").agg(F.count(F.lit(1)).alias("_lines"))
-    earlier = Window.partitionBy("log_id").orderBy(file_index(F.col("file")), "file").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = files.select("log_id", "file", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
-    return lines.join(offsets, ["log_id", "file"]).withColumn(
-        "seq", (F.col("_offset") + F.col("line_no")).cast("long")
-    ).drop("_offset")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.Event", "variant"))
+    return F.when(name.rlike("^[A-Z]") | (kind == "STRING"), name)
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    """Parse non-blank lines; ``valid`` is true for exactly one JSON object."""
+    """Parse lines; ``valid`` is true for exactly one JSON object."""
     j = F.from_json("value", EVENT_SCHEMA, {"columnNameOfCorruptRecord": "_unparsed"})
-    parsed = lines.where(~blank(F.col("value"))).withColumn("_j", j)
+    parsed = lines.withColumn("_j", j)
     return parsed.withColumn("valid", one_json_object(F.col("value")))
 
 
@@ -184,7 +176,7 @@ def bad_event_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one JSON object; they disqualify their log."""
     return (
         _parse(lines)
-        .where(~F.col("valid"))
+        .where(~F.col("valid") & ~blank(F.col("value")))
         .select("line_id", "log_id", "file", "line_no", "value")
     )
 
@@ -192,19 +184,27 @@ def bad_event_lines(lines: DataFrame) -> DataFrame:
 def parse_events(lines: DataFrame, scratch: ScratchSpace | None = None) -> tuple[DataFrame, DataFrame]:
     """The flat events of every good log, and the ids of the bad logs.
 
-    The parsed lines are written once to scratch space, so every report
-    branch reads only the columns it needs and each line is parsed once.
+    Each line is parsed once, and only the parsed columns are put in order.
+    They are written to scratch space, so every report branch reads only the
+    columns it needs.
     Event columns are :data:`EVENT_COLUMNS`; the bad-log table has ``log_id``.
     """
     spark = lines.sparkSession
     scratch = scratch or ScratchSpace(spark, "events")
-    parsed = _parse(with_seq(lines))
-    flat = parsed.select(
-        "log_id", "seq", "valid", *[F.col(f"_j.{path}").alias(name) for name, path in _FLAT]
+    columns = {name: F.col(f"_j.{path}") for name, path in _FLAT}
+    columns["event"] = event_name(F.col("value"), columns["event"])
+    flat = _parse(lines).select(
+        "log_id", "file", "line_no", "valid", file_index(F.col("file")).alias("n"), blank(F.col("value")).alias("blank"),
+        *[c.alias(name) for name, c in columns.items()],
     )
+    order = ScratchSpace(spark, "event-order")
+    placed = positions(order.write(flat, "lines"), ["log_id"], [F.col("n"), F.col("line_no"), F.col("file")], "seq", order)
+    placed = placed.where(~F.col("blank")).drop("file", "line_no", "n", "blank")
     # Rows of one kind sit together, so each report's filter on the kind
     # skips the row groups of the other kinds.
-    table = scratch.write(flat.sortWithinPartitions("event", "log_id", "seq"), "parsed")
+    table = scratch.write(placed.sortWithinPartitions("event", "log_id", "seq"), "parsed")
+    order.drop("lines")
+    order.drop("sorted")
     bad_logs = table.where(~F.col("valid")).select("log_id").distinct()
     events = table.where(F.col("valid")).join(bad_logs, "log_id", "left_anti").select(*EVENT_COLUMNS)
     return events, bad_logs

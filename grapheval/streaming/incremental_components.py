@@ -37,10 +37,13 @@ EDGE_LINE_SCHEMA = T.StructType([
 
 
 def _read_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of the batches before ``batch_id``; empty while nothing was written."""
+    """Rows of the batches before ``batch_id``; empty while nothing was written.
+
+    The declared schema also reads a folder that a stopped first write left without data.
+    """
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema + ", batch_id int")
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+        return spark.createDataFrame([], schema + ", batch_id long")
+    return spark.read.schema(schema + ", batch_id long").parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def current_labels_before(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
@@ -50,14 +53,17 @@ def current_labels_before(spark: SparkSession, store: str, batch_id: int) -> Dat
 
 
 def merge_batch(batch: DataFrame, store: str, batch_id: int) -> None:
-    """Merge one micro-batch of whole edge files into the label store."""
+    """Merge one micro-batch of whole edge files into the label store.
+
+    Files with a bad line are rejected and the others merged.
+    """
     spark = batch.sparkSession
     merged = _read_before(spark, f"{store}/merged", batch_id, "graph string, file string").select("graph", "file")
     fresh = batch.join(merged, ["graph", "file"], "left_anti")
     bad = el.bad_edge_lines(fresh)
     if bad.limit(1).count():
         bad.write.mode("overwrite").parquet(f"{store}/rejected/batch_id={batch_id}")
-        return
+        fresh = fresh.join(bad.select("graph", "file").distinct(), ["graph", "file"], "left_anti")
     edges = el.edges(fresh.select(*EDGE_LINE_SCHEMA.fieldNames())).select("graph", "src", "dst")
     labels = current_labels_before(spark, store, batch_id)
     ends = edges.select("graph", F.explode(F.array("src", "dst")).alias("vertexId")).distinct()

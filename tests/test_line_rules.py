@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from grapheval.functions.columns import one_json_object
 from grapheval.operators.pagerank import hub_sources
+from grapheval.operators.ranking import top_ranked
+from grapheval.operators.runs import setting_recommendation
 from grapheval.session import ScratchSpace
-from grapheval.sources.edge_lines import edges
+from grapheval.sources.edge_lines import BadEdgeLines, edges, require_no_bad_lines
+from grapheval.sources.event_log import parse_events
+from grapheval.streaming.incremental_components import current_labels, merge_batch
+from grapheval.streaming.ingest import ingest_batch, ingested_events
 
 
 @pytest.mark.parametrize("line, good", [
@@ -30,3 +37,48 @@ def test_a_source_gets_as_many_salts_as_it_needs(spark):
     weighted = spark.range(3000).select(F.lit("g").alias("graph"), F.lit(1).alias("src"), F.col("id").alias("dst"))
     table, count = hub_sources(weighted, ScratchSpace(spark, "salts"), threshold=10)
     assert count == 1 and table.first().salts == 300
+
+
+def test_lines_are_placed_by_number_over_all_files_and_only_text_names_an_event(spark):
+    # Made-up lines: gaps in the numbers, two files with equal index, names that are no strings.
+    rows = [
+        (1, "log", "a", 1, '{"Event":"A1"}'), (2, "log", "a", 9, '{"Event":5}'), (3, "log", "b", 2, '{"Event":"5"}'),
+        (4, "log", "b", 3, " "), (5, "log", "events_2_x", 1, '{"Event":{"Z":1}}'), (6, "log", "events_1_x", 7, '{"Event":"late"}'),
+    ]
+    lines = spark.createDataFrame(rows, "line_id long, log_id string, file string, line_no long, value string")
+    want = [(1, "A1"), (2, "5"), (4, None), (5, "late"), (6, None)]
+    assert sorted((r.seq, r.event) for r in parse_events(lines)[0].collect()) == want
+    store = ScratchSpace(spark, "ingest").base
+    grown = lines.where("line_id != 3").unionByName(lines)  # one copy of file b came before it grew
+    ingest_batch(grown, store, 0)
+    assert sorted((r.seq, r.event) for r in ingested_events(spark, store).collect()) == want
+
+
+def test_every_bad_line_is_listed(spark):
+    rows = [(i, "g", "f", i, f"{i} x") for i in range(25)]
+    lines = spark.createDataFrame(rows, "line_id long, graph string, file string, line_no long, value string")
+    with pytest.raises(BadEdgeLines) as failure:
+        require_no_bad_lines(lines)
+    assert spark.read.parquet(failure.value.table).count() == 25
+
+
+def test_near_equal_ranks_are_ordered_by_vertex(spark):
+    rows = [("g", 9, 2.0), ("g", 4, 2.0 * (1 - 2e-10)), ("g", 7, 1.0), ("g", 1, 1.0 - 1e-10), ("g", 3, 0.5)]
+    ranks = spark.createDataFrame(rows, "graph string, vertexId long, rank double")
+    assert [r.vertexId for r in top_ranked(ranks, 3).orderBy("position").collect()] == [4, 9, 1]
+
+
+def test_settings_compete_within_their_own_workload(spark):
+    schema = "algorithm string, dataset string, factor string, runs long, mean_s double, change_pct double"
+    rows = [(None, "LJ", "a", 1, 5.0, None), ("LJ", None, "b", 1, 4.0, None), ("CC", "LJ", "a", 2, 9.0, 0.0), ("CC", "LJ", "b", 1, 8.0, -11.0)]
+    memory = spark.createDataFrame([], "app_name string, factor string, runs long, mean_s double, change_pct double")
+    got = setting_recommendation(spark.createDataFrame(rows, schema), memory).collect()
+    assert [(r.algorithm, r.dataset, r.recommended, r.settings) for r in got] == [("CC", "LJ", "b", 2)]
+
+
+def test_good_files_are_merged_beside_a_bad_one_and_after_a_stopped_first_write(spark, tmp_out):
+    os.makedirs(f"{tmp_out}/labels/batch_id=0/_temporary")
+    rows = [(1, "g", "good", 1, "1 2"), (2, "g", "bad", 1, "2 x"), (3, "h", "good", 1, "3 4")]
+    merge_batch(spark.createDataFrame(rows, "line_id long, graph string, file string, line_no long, value string"), tmp_out, 0)
+    assert {tuple(r) for r in current_labels(spark, tmp_out, False).collect()} == {("g", 1, 1), ("g", 2, 1), ("h", 3, 3), ("h", 4, 3)}
+    assert {r.graph for r in current_labels(spark, tmp_out).collect()} == {"h"}
