@@ -17,35 +17,36 @@ from pyspark.sql import functions as F
 
 from grapheval.session import ScratchSpace
 
-DEGREE = 12  # neighbours kept for each vector
+DEGREE = 24  # neighbours kept for each vector, or more where more are asked for
 BLOCK = 200  # vectors that meet at random at first, and at most at one vector later
 CUTS = 3  # times that the vectors are dealt into random blocks
-PASSED_ON = 4  # new neighbours that a vector learns of at each meeting
-ROUNDS = 8
-SETTLED = 0.02  # share of new neighbours under which the graph is done
-BEAM = 48  # best finds that a query keeps and follows
+SETTLED = 0.005  # share of new neighbours under which the graph is done
+BEAM = 100  # best finds that a query keeps and follows, or more where more are asked for
 
 
 def _dot(a: str, b: str) -> Column:
     return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> cast(x as double) * cast(y as double)), 0D, (s, x) -> s + x)")
 
 
-def _meet(groups: DataFrame) -> DataFrame:
-    """``id, other, near``: for each member of a group, the nearest other members."""
+def _meet(groups: DataFrame, degree: int) -> DataFrame:
+    """``id, other, near``: for each member of a group, the ``degree`` nearest other members that are above its floor."""
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("members")
             ids = lists.values.field("id").to_numpy(zero_copy_only=False)
             vectors = lists.values.field("v").flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+            floors = lists.values.field("floor").to_numpy(zero_copy_only=False)
             at, out = lists.offsets.to_numpy(), []
             for a, b in zip(at[:-1], at[1:]):
                 if b - a > 1:
                     near = vectors[a:b] @ vectors[a:b].T
                     np.fill_diagonal(near, -np.inf)
-                    k = min(b - a - 1, DEGREE if b - a > 4 * DEGREE else PASSED_ON)
+                    k = min(b - a - 1, degree)
                     best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-                    out.append((np.repeat(ids[a:b], k), ids[a:b][best.ravel()], np.take_along_axis(near, best, 1).ravel()))
+                    scores = np.take_along_axis(near, best, 1)
+                    who, which = np.nonzero(scores > floors[a:b, None])
+                    out.append((ids[a:b][who], ids[a:b][best[who, which]], scores[who, which]))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["id", "other", "near"])
 
@@ -58,33 +59,39 @@ def _nearest(edges: DataFrame, of: str, by: str, k: int) -> DataFrame:
     return edges.withColumn("_r", F.row_number().over(order)).where(f"_r <= {k}").drop("_r")
 
 
-def neighbour_graph(vectors: DataFrame, scratch: ScratchSpace) -> DataFrame:
-    """``id, other, near`` for the neighbours of every row of ``id, v`` (``v``: doubles of one length).
+def neighbour_graph(vectors: DataFrame, scratch: ScratchSpace, degree: int = DEGREE) -> DataFrame:
+    """``id, other, near`` for the ``degree`` neighbours of every row of ``id, v`` (``v``: doubles of one length).
 
     ``near`` is the inner product.  A vector that is a neighbour of very many
     has its meeting split by hash, so no group outgrows ``BLOCK`` by much.
+    Since nobody keeps fewer than ``degree`` neighbours while there are as many
+    others, the links of a small group always lead out of it.
     """
     total = vectors.count()
     blocks = max(1, total // BLOCK)
-    members = F.collect_list(F.struct("id", "v")).alias("members")
+    members = F.collect_list(F.struct("id", "v", "floor")).alias("members")
     # Several ways of cutting into blocks, so that no block is cut off from the others.
     cuts = F.explode(F.array(*[F.struct(F.lit(c).alias("cut"), F.pmod(F.xxhash64("id", F.lit(-c)), F.lit(blocks)).alias("block")) for c in range(CUTS)]))
-    start = _meet(vectors.select("id", "v", cuts.alias("c")).groupBy("c").agg(members))
-    graph = scratch.write(_nearest(start.distinct(), "id", "near", DEGREE), "graph-0")
-    for turn in range(1, ROUNDS + 1):
-        both = graph.select("id", "other").union(graph.select("other", "id")).distinct().toDF("hub", "id")
-        parts = both.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
-        placed = both.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("id", F.lit(turn)), "parts"))
-        met = _meet(placed.join(vectors, "id").groupBy("hub", "part").agg(members))
+    start = _meet(vectors.select("id", "v", F.lit(float("-inf")).alias("floor"), cuts.alias("c")).groupBy("c").agg(members), degree)
+    start = start.groupBy("id", "other").agg(F.max("near").alias("near"), F.lit(0).alias("old"))
+    graph = scratch.write(_nearest(start, "id", "near", degree), "graph-0")
+    turn, fresh = 0, total * degree if blocks > 1 else 0  # in a single block all have met
+    while fresh > SETTLED * degree * total:
+        turn += 1
+        both = graph.select("id", "other", "old").union(graph.select("other", "id", "old")).toDF("hub", "id", "old").groupBy("hub", "id").agg(F.min("old").alias("old"))
+        parts = both.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"), F.min("old").alias("met"))
+        # A whole group without a new member has met before.
+        placed = both.join(parts.where("parts > 1 or met = 0"), "hub").withColumn("part", F.pmod(F.xxhash64("id", F.lit(turn)), "parts"))
+        # Only what beats a vector's last neighbour can change its list.
+        floor = F.when(F.count(F.lit(1)) >= degree, F.min("near")).otherwise(float("-inf"))
+        ready = vectors.join(graph.groupBy("id").agg(floor.alias("floor")), "id")
+        met = _meet(placed.select("hub", "part", "id").join(ready, "id").groupBy("hub", "part").agg(members), degree)
         known = graph.withColumn("old", F.lit(1)).unionByName(met.withColumn("old", F.lit(0)))
         merged = known.groupBy("id", "other").agg(F.max("near").alias("near"), F.max("old").alias("old"))
-        graph = scratch.write(_nearest(merged, "id", "near", DEGREE), f"graph-{turn}")
+        graph = scratch.write(_nearest(merged, "id", "near", degree), f"graph-{turn}")
         fresh = graph.where("old = 0").count()
-        graph = graph.drop("old")
         scratch.drop(f"graph-{turn - 1}")
-        if fresh <= SETTLED * DEGREE * total:
-            break
-    return graph
+    return graph.drop("old")
 
 
 def nearest_vectors(rows: DataFrame, queries: Column, k: int = 20, scratch: ScratchSpace | None = None) -> DataFrame:
@@ -118,7 +125,7 @@ def nearest_vectors(rows: DataFrame, queries: Column, k: int = 20, scratch: Scra
         ahead = beam.where("not followed").select("q", F.col("other").alias("id")).join(links, "id").select("q", "other").distinct()
         new = ahead.join(beam.select("q", "other"), ["q", "other"], "left_anti").join(target, "other").join(asked, "q")
         found = new.select("q", "other", _dot("qe", "e").alias("score"), F.lit(False).alias("followed"))
-        kept = _nearest(beam.withColumn("followed", F.lit(True)).unionByName(found), "q", "score", BEAM)
+        kept = _nearest(beam.withColumn("followed", F.lit(True)).unionByName(found), "q", "score", max(BEAM, 2 * k))
         beam = scratch.write(kept, f"beam-{turn}")
         scratch.drop(f"beam-{turn - 1}")
 

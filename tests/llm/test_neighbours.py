@@ -39,3 +39,14 @@ def test_few_and_no_rows(spark):
     assert [tuple(r) for r in nearest_vectors(table, asks).orderBy("rank").collect()] == [(0, 1, 2, 2.0), (0, 2, 1, 0.5)]
     assert nearest_vectors(table.limit(0), asks).collect() == []
     assert nearest_vectors(table.limit(1), asks).collect() == []
+
+
+def test_recall_where_many_dimensions_matter(spark):
+    vectors = np.random.default_rng(5).normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(table, F.col("vec_id") % 40 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = sum(len(best & set(np.argsort(-(vectors @ vectors[q]))[1:21])) for q, best in found.items())
+    assert hits / (20 * 100) >= 0.9
