@@ -19,16 +19,23 @@ _ID_TOKEN = r"^[+-]?[0-9]+\z"
 # A whole number and a plain decimal number in a hand-kept CSV sheet.
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# What from_json lets pass by default, but JSON does not.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 MEGABYTE = 1e6
 GIGABYTE = 1e9
 
 
 def one_json_object(line: Column) -> Column:
-    """Whether a line is exactly one JSON object, white space around it aside."""
-    wrapped = F.concat(F.lit("["), line, F.lit("]"))
-    whole = F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
-    return F.coalesce(whole & F.ltrim(F.translate(line, "\t\r\n", "   ")).startswith("{"), F.lit(False))
+    """Whether a line is exactly one JSON object, white space around it aside.
+
+    Keys may repeat, and strings may be as long as ``from_json`` reads them.
+    """
+    # Text after the object could close one of the two brackets, but not both.
+    in_list = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<struct<_:string>>", _STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"_":'), line, F.lit("}")), "_ struct<_:string>", _STRICT_JSON)
+    whole = (F.size(in_list) == 1) & in_object["_"].isNotNull()
+    return F.coalesce(F.ltrim(F.translate(line, "\t\r\n", "   ")).startswith("{") & whole, F.lit(False))
 
 
 def trim_control(c: Column) -> Column:

@@ -22,12 +22,18 @@ from grapheval.streaming.ingest import ingest_batch, ingested_events
     ('{"Event":"a"}', True), ('  {"Event":"a"}\t\r', True), ("{}", True),
     ('{"a":1}{"b":2}', False), ('{"a":1} x}', False), ("{'a':1}", False), ('{"a":NaN}', False),
     ('{"a":1},{"b":2}', False), ("[1]", False), ("5", False), ('{"a":', False), ("", False),
+    ('{"a":1,"a":2}', True), ('{"a":{"b":1,"b":[2]}}', True), ('{"a":1}],[{"b":2}', False), ('{"a":1}},{"b":{"c":2}', False), ('{"a":1},"_":{"b":2}', False),
 ])
 def test_one_json_object(spark, line, good):
     row = spark.createDataFrame([(line,)], "value string").select(one_json_object(F.col("value")).alias("ok")).first()
     assert row.ok is good
 
 
+def test_a_very_long_string_is_json_too(spark):
+    line = F.concat(F.lit('{"a":"'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"}'))
+    assert spark.range(40_000_000, 40_000_001).select(one_json_object(line).alias("ok")).first().ok is True
+
+
 def test_a_line_separator_after_an_id_is_not_trimmed(spark):
     lines = spark.createDataFrame([(1, "g", "f", 1, "1 2\u0085"), (2, "h", "f", 1, "1 2 \r")], "line_id long, graph string, file string, line_no long, value string")
     assert [r.graph for r in edges(lines).collect()] == ["h"]
