@@ -111,7 +111,7 @@ def nearest_vectors(rows: DataFrame, queries: Column, k: int = 20, scratch: Scra
     most = places.agg(F.max("length")).first()[0] or 0.0
     # One more coordinate gives all vectors one length, so that near ones have a large inner product.
     even = F.concat(F.transform("e", lambda x: x.cast("double")), F.array(F.sqrt(F.greatest(F.lit(most) - F.col("length"), F.lit(0.0)))))
-    graph = neighbour_graph(scratch.write(places.select("id", even.alias("v")), "vectors"), scratch)
+    graph = neighbour_graph(scratch.write(places.select("id", even.alias("v")), "vectors"), scratch, max(DEGREE, k + 4))
     links = scratch.write(graph.select("id", "other").union(graph.select("other", "id")).distinct(), "links")
 
     member = usable.join(places.select("e", "id"), "e").select("vec_id", "id", "asks").distinct()

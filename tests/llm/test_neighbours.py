@@ -50,3 +50,12 @@ def test_recall_where_many_dimensions_matter(spark):
         found.setdefault(r.query_id, set()).add(r.vec_id)
     hits = sum(len(best & set(np.argsort(-(vectors @ vectors[q]))[1:21])) for q, best in found.items())
     assert hits / (20 * 100) >= 0.9
+
+
+def test_small_groups_do_not_shorten_the_answer(spark):
+    rnd = np.random.default_rng(6)
+    near = lambda groups, size: np.repeat(rnd.normal(size=(groups, 16)), size, axis=0) + 0.001 * rnd.normal(size=(groups * size, 16))
+    for vectors, rows in ((near(40, 18), 20), (near(2, 6), 11)):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        counts = nearest_vectors(table, F.col("vec_id") % 6 == 0).groupBy("query_id").count().collect()
+        assert [r["count"] for r in counts] == [rows] * len(range(0, len(vectors), 6))
