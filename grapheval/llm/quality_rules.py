@@ -57,7 +57,7 @@ _REPEAT_WORDS = f"""
         transform(transform(array({_SORTED}), p -> {_REPEATED}), q -> {_COVERED})[0]))[0]
 """
 
-_LINES = r"filter(split(text, '\n'), x -> length(trim(' \t\n\u000b\f\r', x)) > 0)"
+_LINES = r"filter(split(text, '\n'), x -> length(trim(' \t\n\u000b\u000c\r', x)) > 0)"
 
 
 def measured(docs: DataFrame) -> DataFrame:
