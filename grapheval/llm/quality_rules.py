@@ -38,16 +38,15 @@ RULES = (
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-_PLACE = (1 << 24) - 1  # low bits that hold a window's place: texts of up to 16 million words
 # One number for each window of three words.
 _WINDOWS = "transform(slice(words, 1, size(words) - 2), (x, i) -> xxhash64(x, words[i + 1], words[i + 2]))"
-# The windows' places, equal windows side by side: hash bits above, place below.
-_SORTED = f"sort_array(transform(h, (x, i) -> (x & ~{_PLACE}L) | i))"
+# The windows' hashes and places, equal windows side by side.
+_SORTED = "sort_array(transform(h, (x, i) -> named_struct('hash', x, 'place', i)))"
 # The places of windows that have an equal neighbour there, in text order.
-_REPEATED = f"""
+_REPEATED = """
     sort_array(transform(
-        filter(p, (x, i) -> shiftright(x, 24) = shiftright(get(p, i + 1), 24) or shiftright(x, 24) = shiftright(get(p, i - 1), 24)),
-        x -> x & {_PLACE}L))
+        filter(p, (x, i) -> x.hash = get(p, i + 1).hash or x.hash = get(p, i - 1).hash),
+        x -> x.place))
 """
 # Each repeated window covers three words, less those that the next one covers.
 _COVERED = "aggregate(transform(q, (x, i) -> least(3L, coalesce(get(q, i + 1) - x, 3L))), 0L, (a, b) -> a + b)"
@@ -67,7 +66,7 @@ def measured(docs: DataFrame) -> DataFrame:
     of ``#*$%&|<>``), ``n_lines`` with a word, ``n_dup_lines`` (equal to an
     earlier line), ``n_repeat_words`` (words inside three-word windows that the
     text holds twice or more) and ``n_stop_words``.  Windows are compared by
-    40 bits of their hash, all within one text.  A null text counts as empty.
+    their 64-bit hash, all within one text.  A null text counts as empty.
     """
     text = docs.withColumn("text", F.coalesce("text", F.lit("")))
     words = text.withColumns({"words": F.expr(r"array_remove(split(text, '[\\x20\\x09-\\x0D]+'), '')"), "lines": F.expr(_LINES)})
