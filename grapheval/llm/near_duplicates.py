@@ -258,6 +258,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, scratch: ScratchSpace | Non
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, scratch: ScratchSpace | None = None) -> DataFrame:
-    """The rows of ``docs`` that :func:`near_duplicates` keeps, columns unchanged."""
-    kept = near_duplicates(docs, width, scratch).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, columns unchanged.
+
+    Of rows that repeat both doc_id and text one stays.  Rows without a doc_id
+    all stay: nothing tells them apart, so they are compared with no other.
+    """
+    named = docs.where("doc_id is not null")
+    kept = near_duplicates(named, width, scratch).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
+    once = named.join(kept, named["doc_id"] == kept["_kept_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(docs.where("doc_id is null"))

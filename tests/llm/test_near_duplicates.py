@@ -58,3 +58,10 @@ def test_an_empty_table_and_one_without_words(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == [(1, 0, 1, True), (2, 0, 2, True)]
     assert near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_rows_without_an_id_stay_and_repeated_rows_stay_once(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (2, text), (3, "quite another text of some words"), (None, text), (None, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, text), (1, text), (3, rows[3][1])]
