@@ -22,3 +22,20 @@ def test_notices_are_found_and_named(spark):
     got = sorted((r.doc_id, r.paragraph, r.family) for r in find_notices(docs, fit(docs)).collect())
     assert got == sorted([(i, 1, family) for i, (_, family) in notices.items()] + [(3, 1, "mit")])
     assert find_notices(docs.limit(0), fit(docs)).collect() == []
+
+
+def test_notices_within_other_text_and_of_other_licences(spark):
+    rnd = random.Random(9)
+    words = "the of river stone under light paper version music open free work public general window".split()
+    prose = lambda n: " ".join(rnd.choice(words) for _ in range(n))
+    notices = {
+        3: ("Released under the MIT License.", "mit"),
+        5: ("Licensed under the Apache License, Version 2.0.", "apache"),
+        9: ("This work is licensed under the GNU General Public License, version 3.", "gpl"),
+        11: ("SPDX-License-Identifier: MIT", "mit"),
+        13: ("Licensed under the Mulan Permissive Software License, version 2.0.", "unknown"),
+    }
+    rows = [(i, f"{prose(45)} {notices[i][0]} {prose(i)}" if i in notices else prose(60)) for i in range(200)]
+    docs = spark.createDataFrame([*rows, (20, notices[11][0])], "doc_id long, text string").repartition(4)
+    got = sorted((r.doc_id, r.family) for r in find_notices(docs, fit(docs)).collect())
+    assert got == sorted([(i, family) for i, (_, family) in notices.items()] + [(20, "mit")])
