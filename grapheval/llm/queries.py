@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grapheval.llm import bpe_codec, language_crf, licences, mixing, near_duplicates, neighbours, quality_rules, token_counts, token_files, toxicity
+from grapheval.llm import (
+    bpe_codec, conversation_trie, language_crf, licences, mixing, near_duplicates, neighbours, quality_rules,
+    repeated_passages, spelling_variants, token_counts, token_files, toxicity,
+)
 from grapheval.session import ScratchSpace
 
 END_ID = 2
@@ -84,3 +87,23 @@ def licence_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one."""
     return neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The beginnings that conversations share, each hundred of them opening like its first one."""
+    lists = conversation_trie.turn_lists(_table(spark, folder, "conversations"))
+    return conversation_trie.prefix_trie(conversation_trie.with_shared_openings(lists, group=100, most=6))
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of the words of all documents, slips in one of 31 words included."""
+    runs = spelling_variants.lower_case_runs(_table(spark, folder, "documents"), least=7)
+    words = spelling_variants.word_counts(spelling_variants.with_dropped_letters(runs, every=31), least_length=7, least_count=2)
+    return spelling_variants.spelling_variants(words, ratio=10)
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    docs = _table(spark, folder, "documents")
+    kept = repeated_passages.without_spans(docs, repeated_passages.repeated_spans(docs))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
