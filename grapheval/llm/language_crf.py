@@ -24,8 +24,8 @@ from grapheval.llm.words import distinct_words, sample_by_class, sums_by_text, t
 BUCKETS = 1 << 16  # hashed features
 GRAMS = (2, 3, 4)  # with a word's edges as characters, these are its affixes too
 BLOCK = 64  # words whose steps are taken together for all texts
-SAMPLE_DOCS = 400  # labelled documents per language that a model is fitted on
-SAMPLE_WORDS = 60  # words in a row taken from each of them
+SAMPLE_DOCS = 150  # labelled documents per language that a model is fitted on
+STEPS = 120  # words in a row that transitions are learned from
 UNKNOWN = "und"
 
 
@@ -44,13 +44,17 @@ def _grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     whole[ends - length] = (pd.util.hash_array(np.array(words, object), categorize=False) >> np.uint64(20)) % np.uint64(BUCKETS)
     found, code = [whole], np.zeros(len(chars), np.uint64)
     for n in range(1, max(GRAMS) + 1):
-        code[: len(chars) - n + 1] += chars[n - 1 :]
+        code[: max(0, len(chars) - n + 1)] += chars[n - 1 :]
         code *= np.uint64(0x9E3779B97F4A7C15)
         if n in GRAMS:
             found.append(np.where(left >= n, (code >> np.uint64(40)).astype(np.int64) % BUCKETS, BUCKETS))
     return found, ends - length
 
 
+def _lettered(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
 def _norm(x: np.ndarray) -> np.ndarray:
     return x / (x @ np.ones(x.shape[-1], x.dtype))[..., None]
 
@@ -93,14 +97,14 @@ class LanguageModel:
         found, starts = _grams(words)
         padded = np.concatenate([self.weights, np.zeros((1, len(self.languages)))]).astype(np.float32)
         scores = np.add.reduceat(sum(padded[f] for f in found), starts)
-        lettered = pc.match_substring_regex(pa.array(words, pa.string()), r"\pL").to_numpy(zero_copy_only=False)
+        lettered = _lettered(pa.array(words, pa.string()))
         return np.where(lettered[:, None], np.exp(np.clip(scores - scores.max(axis=1, keepdims=True), -30, 0)), 1.0)
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Of each text, the expected share of every language in its lettered words."""
         codes, words, ends = distinct_words(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
         known = self.emissions(words)
-        lettered = np.ptp(known, axis=1)[codes] > 0
+        lettered = _lettered(pa.array(words, pa.string()))[codes]
         length = np.diff(np.concatenate([[0], ends]))
         blocks = -(-length // BLOCK)
         total, labels = int(blocks.sum()), len(self.languages)
@@ -135,17 +139,15 @@ class LanguageModel:
 def fit(labelled: DataFrame, rounds: int = 40, seed: int = 0) -> LanguageModel:
     """Fit a model on ``doc_id, text, lang`` rows with a known ``lang``.
 
-    Uses about ``SAMPLE_DOCS`` documents per language, those with the smallest
-    hashed ids, and ``SAMPLE_WORDS`` words in a row from a hashed place in each.  The
-    samples are strung together in random order, so that the transitions learn
+    Uses the whole texts of about ``SAMPLE_DOCS`` documents per language, those
+    with the smallest hashed ids.  They are strung together in random order, so that the transitions learn
     how languages alternate.
     """
     chosen = sample_by_class(labelled.select("doc_id", F.col("lang").cast("string").alias("lang")), "lang", SAMPLE_DOCS)
     texts = labelled.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
     words = texts.select("doc_id", "lang", F.expr(r"array_remove(split(lower(coalesce(text, '')), '\\s+'), '')").alias("words"))
-    start = f"1 + cast(pmod(xxhash64(doc_id, 1), greatest(size(words) - {SAMPLE_WORDS}, 1)) as int)"
-    cut = words.where("size(words) > 0").select("lang", F.xxhash64("doc_id").alias("h"), F.expr(f"slice(words, {start}, {SAMPLE_WORDS})").alias("words"))
-    rows = sorted((r.lang, r.h, list(r.words)) for r in cut.collect())
+    sample = words.where("size(words) > 0").select("lang", F.xxhash64("doc_id").alias("h"), "words")
+    rows = sorted((r.lang, r.h, list(r.words)) for r in sample.collect())
     languages = tuple(sorted({r[0] for r in rows}))
     labels = len(languages)
     if not rows:
@@ -155,14 +157,13 @@ def fit(labelled: DataFrame, rounds: int = 40, seed: int = 0) -> LanguageModel:
     vocabulary = {w: k for k, w in enumerate(dict.fromkeys(w for w, _ in flat))}
     found, starts = _grams(list(vocabulary))
     owner = np.repeat(np.arange(len(vocabulary)), np.diff([*starts, len(found[0])]))
-    steps = 2 * SAMPLE_WORDS
-    n = -(-len(flat) // steps)
-    in_rows = lambda x: np.swapaxes(x.reshape(n, steps, *x.shape[1:]), 0, 1)
-    real = np.arange(n * steps) < len(flat)
-    codes, truth = np.zeros(n * steps, int), np.zeros(n * steps, int)
+    n = -(-len(flat) // STEPS)
+    in_rows = lambda x: np.swapaxes(x.reshape(n, STEPS, *x.shape[1:]), 0, 1)
+    real = np.arange(n * STEPS) < len(flat)
+    codes, truth = np.zeros(n * STEPS, int), np.zeros(n * STEPS, int)
     codes[: len(flat)], truth[: len(flat)] = [vocabulary[w] for w, _ in flat], [y for _, y in flat]
     wanted = np.eye(labels)[truth] * real[:, None]
-    goes_on = (real & (np.arange(n * steps) % steps > 0))[1:]
+    goes_on = (real & (np.arange(n * STEPS) % STEPS > 0))[1:]
     seen_moves = np.zeros((labels, labels))
     np.add.at(seen_moves, (truth[:-1][goes_on], truth[1:][goes_on]), 1)
     weights, transitions = np.zeros((BUCKETS, labels)), np.zeros((labels, labels))
@@ -191,7 +192,7 @@ def _labels(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     if not model.languages:
         return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros((len(texts), 0))
     shares = model.shares(texts)
-    lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    lettered = _lettered(texts)
     best = np.where(lettered, shares.argmax(axis=1), len(model.languages))
     return names[best], np.where(lettered, np.clip(shares.max(axis=1), 0, 1), 0.0), shares
 

@@ -227,7 +227,9 @@ def repeated_spans(docs: DataFrame, scratch: ScratchSpace | None = None) -> Data
     keyed, key = _keyed(docs.where("doc_id is not null and text is not null")), "doc_id long, copy long"
     seeds = scratch.write(keyed.mapInArrow(_find_seeds, f"{key}, at long, seed long"), "seeds")
     shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    places = seeds.join(shared.select("seed"), "seed").groupBy("doc_id", "copy").agg(F.collect_set(F.struct("at", "seed")).alias("shared"))
+    # Stored before it meets the seeds, so that the join can broadcast it or split a frequent seed.
+    shared = scratch.write(shared.select("seed"), "shared")
+    places = seeds.join(shared, "seed").groupBy("doc_id", "copy").agg(F.collect_set(F.struct("at", "seed")).alias("shared"))
     stretches = scratch.write(
         keyed.join(places, ["doc_id", "copy"]).mapInArrow(_cut_stretches, f"{key}, begin long, text string, seeds array<long>"), "stretches"
     )
@@ -242,9 +244,8 @@ def repeated_spans(docs: DataFrame, scratch: ScratchSpace | None = None) -> Data
     total = pieces.agg(F.sum(n_words)).first()[0] or 0
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "part"), F.lit(total // SHARD_WORDS + 1)))
     stretch = ["doc_id", "copy", "begin"]
-    routes = stretches.select(*stretch, F.explode("seeds").alias("seed")).join(
-        pieces.select(F.explode("seeds").alias("seed"), "shard").distinct(), "seed"
-    ).select(*stretch, "shard").distinct()
+    shards = scratch.write(pieces.select(F.explode("seeds").alias("seed"), "shard").distinct(), "shards")
+    routes = stretches.select(*stretch, F.explode("seeds").alias("seed")).join(shards, "seed").select(*stretch, "shard").distinct()
     readers = scratch.write(stretches.drop("seeds").join(routes, stretch), "readers")
     chunks = readers.groupBy("shard").agg(F.ceil(F.sum(n_words) / CHUNK_WORDS).alias("chunks"))
     reading = readers.join(chunks, "shard").select(

@@ -17,14 +17,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grapheval.llm.words import TextEncoder, WordEncoder, text_slices
+from grapheval.llm.words import BYTE_CHARS, TextEncoder, text_slices
+from grapheval.session import ScratchSpace
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 2_000
+TABLE_CHARS = 8_000_000  # characters of the words whose ids a worker remembers
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level BPE cuts text
 _encoders: dict[int, TextEncoder] = {}
 
 
+class RankEncoder:
+    """Encode words by the ranks of a tokenizer's vocabulary, in which merges come in the order of their ids.
+
+    Words that may hold a special token go to the tokenizer itself.
+    """
+
+    def __init__(self, tokenizer):
+        import tiktoken
+
+        byte_of = {chr(c): b for b, c in BYTE_CHARS.items()}
+        special = [str(t) for t in tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+        self.tokenizer, self.starts = tokenizer, {t[:2] for t in special}
+        self.plain = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        found = [*map(self.plain, words)]
+        for start in self.starts:
+            for k in [k for k, w in enumerate(words) if start in w]:
+                found[k] = self.tokenizer.encode(words[k], add_special_tokens=False).ids
+        return found
+
+
 def _encoder(model: bytes) -> TextEncoder:
     """One encoder per worker process, kept from task to task."""
     key = zlib.crc32(model)
@@ -35,7 +62,7 @@ def _encoder(model: bytes) -> TextEncoder:
         tokenizer = Tokenizer.from_buffer(model)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        _encoders[key] = TextEncoder(WordEncoder(tokenizer, lower=False))
+        _encoders[key] = TextEncoder(RankEncoder(tokenizer), max_chars=TABLE_CHARS)
     return _encoders[key]
 
 
@@ -85,7 +112,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Read ``doc_id, start, n_tokens, tokens``; ``start`` counts the ids of all documents before.
 
-    The files' totals, one row per file, come from the count columns alone.
+    The files' totals, one row per file, come from the count columns alone.  They
+    are stored first, so that their size is known when they meet the ids.
     """
     rows = spark.read.schema("doc_id long, n_tokens long, part_start long, tokens array<int>").parquet(path)
     rows = rows.select("*", F.col("_metadata.file_name").alias("_file"))
@@ -98,7 +126,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     offsets = files.select(
         "_file", (F.coalesce(F.sum(F.col("_to") - F.col("_from")).over(earlier), F.lit(0)) - F.col("_from")).alias("_offset")
     )
-    return rows.join(offsets, "_file").select(
+    return rows.join(ScratchSpace(spark, "token-offsets").write(offsets, "files"), "_file").select(
         "doc_id", (F.col("_offset") + F.col("part_start")).alias("start"), "n_tokens", "tokens"
     )
 

@@ -29,7 +29,6 @@ from grapheval.session import ScratchSpace
 
 SAMPLE = 4_000  # labelled documents per class that a model is fitted on
 FOLDS = 4  # a training text's features come from a lexicon that has not seen it
-MAX_TERMS = 20_000  # lexicon entries kept, strongest first
 STEMS = (4, 5, 6, 7)
 THRESHOLD = 0.7  # score from which a text counts as toxic
 NEAR = 4  # words between an insult and the second person
@@ -79,7 +78,7 @@ def lexicon(labelled: DataFrame, scratch: ScratchSpace) -> dict[str, tuple[float
 
     weights = F.array(*[weight(f) for f in range(FOLDS)], weight(None))
     marked = scratch.write(counts.select("term", weights.alias("w")).where(F.array_max("w") >= 1.0), "lexicon")
-    return {r.term: tuple(r.w) for r in marked.orderBy(F.array_max("w").desc(), "term").limit(MAX_TERMS).collect()}
+    return {r.term: tuple(r.w) for r in marked.orderBy("term").collect()}
 
 
 class TextFeatures:
@@ -90,7 +89,7 @@ class TextFeatures:
     share the row without any mark.
     """
 
-    def __init__(self, terms: dict[str, tuple[float, ...]], max_words: int = 400_000):
+    def __init__(self, terms: dict[str, tuple[float, ...]], max_words: int = 150_000):
         self.terms, self.max_words = terms, max_words
         # No word without one of these beginnings has a mark of its own.
         self.heads = {t.rstrip("*")[: STEMS[0]] for t in [*terms, *INSULTS, *SECOND_PERSON]}
@@ -148,18 +147,23 @@ class TextFeatures:
 
 
 def features(rows: DataFrame, terms: dict[str, tuple[float, ...]]) -> DataFrame:
-    """``row, features``; ``rows`` has ``row`` (carried along), ``text`` and ``fold`` (``FOLDS``: the whole lexicon)."""
-    shared = rows.sparkSession.sparkContext.broadcast(terms)
+    """``row, features``; ``rows`` has ``row`` (carried along), ``text`` and ``fold`` (``FOLDS``: the whole lexicon).
+
+    Without a column ``text`` the text is read from the field of that name in ``row``.
+    """
+    shared, apart = rows.sparkSession.sparkContext.broadcast(terms), "text" in rows.columns
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = TextFeatures(shared.value)
+        if not apart:
+            batches = (batch.append_column("text", pc.struct_field(batch.column("row"), "text")) for batch in batches)
         for batch, texts in text_slices(batches):
             found = of(texts, batch.column("fold").to_numpy())
             ends = np.arange(len(found) + 1, dtype=np.int32) * len(FEATURES)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))], ["row", "features"])
 
     schema = StructType([rows.schema["row"], StructField("features", ArrayType(DoubleType()))])
-    return rows.select("row", "text", F.col("fold").cast("int")).mapInArrow(measure, schema)
+    return rows.select("row", *["text"] * apart, F.col("fold").cast("int")).mapInArrow(measure, schema)
 
 
 class ToxicityModel:
@@ -169,12 +173,6 @@ class ToxicityModel:
         self.terms, self.trees, self.calibration, self.rate = terms or {}, trees, calibration, rate
 
 
-def _tree_scores(trees, rows: DataFrame) -> DataFrame:
-    """Add ``margin``, the trees' probability of a toxic text."""
-    scored = trees.transform(rows.withColumn("vector", array_to_vector("features")))
-    return scored.withColumn("margin", vector_to_array("probability")[1])
-
-
 def fit(docs: DataFrame, labels: DataFrame, scratch: ScratchSpace | None = None) -> ToxicityModel:
     """Fit on the texts of ``docs`` that ``labels`` (``doc_id, toxic``) marks with 0 or 1.
 
@@ -205,11 +203,12 @@ def _margin() -> Column:
     return vector_to_array("probability")[1].alias("margin")
 
 
-def _scored(docs: DataFrame, row: Column, model: ToxicityModel) -> DataFrame:
+def _scored(docs: DataFrame, row: Column, model: ToxicityModel, carries_text: bool = False) -> DataFrame:
     """``row, score`` of every text."""
     if model.trees is None:
         return docs.select(row.alias("row"), F.lit(model.rate).alias("score"))
-    measured = features(docs.select(row.alias("row"), "text", F.lit(FOLDS).alias("fold")), model.terms)
+    text = [] if carries_text else ["text"]
+    measured = features(docs.select(row.alias("row"), *text, F.lit(FOLDS).alias("fold")), model.terms)
     margins = model.trees.transform(measured.select("row", array_to_vector("features").alias("vector"))).select("row", _margin())
     return model.calibration.transform(margins).select("row", "score")
 
@@ -227,4 +226,4 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -
 
 def keep_civil(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, columns unchanged, that score below ``threshold``."""
-    return _scored(docs, F.struct(*docs.columns), model).where(F.col("score") < threshold).select("row.*")
+    return _scored(docs, F.struct(*docs.columns), model, carries_text=True).where(F.col("score") < threshold).select("row.*")

@@ -146,8 +146,8 @@ class TextEncoder:
     single spaces only are split by Arrow; others take the ``pieces`` pattern.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], white: str = WHITE):
-        self.table = WordTable(encode)
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], white: str = WHITE, max_chars: int = 20_000_000):
+        self.table = WordTable(encode, max_chars)
         self.uneven = f"[{white}][{white}]"
         self.pieces = re.compile(f"[{white}]*[^{white}]+|[{white}]+")
 
