@@ -56,7 +56,7 @@ def run_components(lines: DataFrame, out: str, expected: int | None = None) -> C
     ``<out>/component_sizes_csv`` (one ordered CSV with header), then reports
     the component count.  Bad lines fail the job before anything is written.
     """
-    el.require_no_bad_lines(lines, f"{out}/bad_lines")
+    el.require_no_bad_lines(lines)
     edges = el.edges(lines)
     labels = cc.connected_components(edges)
     write_parquet(labels.select("vertexId", "componentId"), f"{out}/parquet")
@@ -84,12 +84,12 @@ def run_pagerank(lines: DataFrame, out: str, num_iter: int = 20, reset_prob: flo
 
     Writes ``<out>/parquet`` (vertexId, rank) and ``<out>/topK_csv`` (the k
     highest ranks, highest first, ties by vertex id), and reports the vertex
-    count and rank sum.
+    count and rank sum.  Bad lines fail the job before anything is written.
     """
     pr.validate_parameters(num_iter, reset_prob)
     if top_k < 1:
         raise ValueError("top_k must be at least 1")
-    el.require_no_bad_lines(lines, f"{out}/bad_lines")
+    el.require_no_bad_lines(lines)
     ranks = pr.pagerank(el.edges(lines), num_iter, reset_prob)
     write_parquet(ranks.select("vertexId", "rank"), f"{out}/parquet")
     written = ranks.sparkSession.read.parquet(f"{out}/parquet")

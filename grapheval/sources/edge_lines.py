@@ -130,16 +130,15 @@ def edges(lines: DataFrame) -> DataFrame:
     return good.join(bad_graphs(lines), "graph", "left_anti")
 
 
-def require_no_bad_lines(lines: DataFrame, table: str | None = None) -> None:
-    """Fail when any data line is bad, with all bad lines written to ``table``.
+def require_no_bad_lines(lines: DataFrame) -> None:
+    """Fail when any data line is bad, with all bad lines written to the scratch space.
 
-    Without a path the table goes to the scratch space.  The message names the
-    table and quotes a few of its lines.
+    The message names that table and quotes a few of its lines.
     """
     bad = bad_edge_lines(lines)
     quoted = bad.limit(3).collect()
     if quoted:
-        table = table or f"{ScratchSpace(lines.sparkSession, 'bad-edge-lines').base}/lines"
+        table = f"{ScratchSpace(lines.sparkSession, 'bad-edge-lines').base}/lines"
         bad.write.mode("overwrite").parquet(table)
         shown = "; ".join(f"{r['file']}:{r['line_no']} {r['value']!r} ({r['reason']})" for r in quoted)
         raise BadEdgeLines(f"edge list has unparsable lines, all listed in {table}, such as {shown}", table)

@@ -55,7 +55,8 @@ def current_labels_before(spark: SparkSession, store: str, batch_id: int) -> Dat
 def merge_batch(batch: DataFrame, store: str, batch_id: int) -> None:
     """Merge one micro-batch of whole edge files into the label store.
 
-    Files with a bad line are rejected and the others merged.
+    A batch with any bad line is rejected whole: its bad lines are recorded and
+    the labels and the list of merged files stay as they are.
     """
     spark = batch.sparkSession
     merged = _read_before(spark, f"{store}/merged", batch_id, "graph string, file string").select("graph", "file")
@@ -63,7 +64,7 @@ def merge_batch(batch: DataFrame, store: str, batch_id: int) -> None:
     bad = el.bad_edge_lines(fresh)
     if bad.limit(1).count():
         bad.write.mode("overwrite").parquet(f"{store}/rejected/batch_id={batch_id}")
-        fresh = fresh.join(bad.select("graph", "file").distinct(), ["graph", "file"], "left_anti")
+        return
     edges = el.edges(fresh.select(*EDGE_LINE_SCHEMA.fieldNames())).select("graph", "src", "dst")
     labels = current_labels_before(spark, store, batch_id)
     ends = edges.select("graph", F.explode(F.array("src", "dst")).alias("vertexId")).distinct()
@@ -96,11 +97,12 @@ def merge_batch(batch: DataFrame, store: str, batch_id: int) -> None:
 
 
 def run_incremental_components(spark: SparkSession, source: str, store: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None):
-    """Merge every edge-line file under ``source``; returns once all present files are in."""
-    reader = spark.readStream.schema(EDGE_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+                               max_files_per_trigger: int = 1):
+    """Merge every edge-line file under ``source``; returns once all present files are in.
+
+    By default each file is a batch of its own, so that a bad line costs only its file.
+    """
+    reader = spark.readStream.schema(EDGE_LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(source)
         .writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, store, batch_id))

@@ -14,7 +14,7 @@ from grapheval.operators.runs import setting_recommendation
 from grapheval.session import ScratchSpace
 from grapheval.sources.edge_lines import BadEdgeLines, edges, require_no_bad_lines
 from grapheval.sources.event_log import parse_events
-from grapheval.streaming.incremental_components import current_labels, merge_batch
+from grapheval.streaming.incremental_components import current_labels, merge_batch, rejected_lines
 from grapheval.streaming.ingest import ingest_batch, ingested_events
 
 
@@ -82,9 +82,13 @@ def test_settings_compete_within_their_own_workload(spark):
     assert [(r.algorithm, r.dataset, r.recommended, r.settings) for r in got] == [("CC", "LJ", "b", 2)]
 
 
-def test_good_files_are_merged_beside_a_bad_one_and_after_a_stopped_first_write(spark, tmp_out):
-    os.makedirs(f"{tmp_out}/labels/batch_id=0/_temporary")
-    rows = [(1, "g", "good", 1, "1 2"), (2, "g", "bad", 1, "2 x"), (3, "h", "good", 1, "3 4")]
-    merge_batch(spark.createDataFrame(rows, "line_id long, graph string, file string, line_no long, value string"), tmp_out, 0)
-    assert {tuple(r) for r in current_labels(spark, tmp_out, False).collect()} == {("g", 1, 1), ("g", 2, 1), ("h", 3, 3), ("h", 4, 3)}
-    assert {r.graph for r in current_labels(spark, tmp_out).collect()} == {"h"}
+def test_a_batch_with_a_bad_line_changes_nothing(spark, tmp_out):
+    os.makedirs(f"{tmp_out}/labels/batch_id=0/_temporary")  # as a stopped first write leaves it
+    schema = "line_id long, graph string, file string, line_no long, value string"
+    merge_batch(spark.createDataFrame([(1, "g", "first", 1, "1 2"), (3, "h", "first", 1, "3 4")], schema), tmp_out, 0)
+    before = {("g", 1, 1), ("g", 2, 1), ("h", 3, 3), ("h", 4, 3)}
+    merge_batch(spark.createDataFrame([(4, "h", "good", 1, "4 5"), (5, "g", "bad", 1, "2 x")], schema), tmp_out, 1)
+    assert {tuple(r) for r in current_labels(spark, tmp_out, False).collect()} == before
+    assert [r.value for r in rejected_lines(spark, tmp_out).collect()] == ["2 x"]
+    merge_batch(spark.createDataFrame([(4, "h", "good", 1, "4 5")], schema), tmp_out, 2)
+    assert {tuple(r) for r in current_labels(spark, tmp_out).collect()} == {("h", 3, 3), ("h", 4, 3), ("h", 5, 3)}
