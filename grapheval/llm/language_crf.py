@@ -24,7 +24,7 @@ from grapheval.llm.words import distinct_words, sample_by_class, sums_by_text, t
 BUCKETS = 1 << 16  # hashed features
 GRAMS = (2, 3, 4)  # with a word's edges as characters, these are its affixes too
 BLOCK = 64  # words whose steps are taken together for all texts
-SAMPLE_DOCS = 150  # labelled documents per language that a model is fitted on
+SAMPLE_DOCS = 40  # labelled documents per language that a model is fitted on
 STEPS = 120  # words in a row that transitions are learned from
 UNKNOWN = "und"
 
