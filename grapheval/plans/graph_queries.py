@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from grapheval.operators import components as cc
 from grapheval.operators import degrees as dg
 from grapheval.operators import pagerank as pr
+from grapheval.operators import strong_components, triangles
 from grapheval.operators.ranking import NEAR, top_ranked
 from grapheval.session import ScratchSpace
 from grapheval.sources import edge_lines as el
@@ -51,6 +52,14 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return cc.connected_components(edge_list_scan(spark, folder))
 
 
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return strong_components.strongly_connected_components(edge_list_scan(spark, folder))
+
+
+def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    return triangles.triangle_count(edge_list_scan(spark, folder))
+
+
 def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return cc.component_sizes(connected_components(spark, folder))
 

@@ -178,3 +178,15 @@ SELECT lines.graph, lines.n AS lines, coalesce(data.n, 0)::BIGINT AS "dataLines"
 FROM lines LEFT JOIN data USING (graph) LEFT JOIN bad USING (graph) LEFT JOIN es USING (graph)
   LEFT JOIN deg USING (graph) LEFT JOIN comp USING (graph)
 """
+
+TRIANGLE_COUNT = f"""
+WITH e AS ({EDGES}),
+v AS (SELECT DISTINCT graph, unnest([src, dst]) AS x FROM e),
+n AS (SELECT DISTINCT graph, src AS x, dst AS y FROM e WHERE src <> dst UNION SELECT DISTINCT graph, dst, src FROM e WHERE src <> dst),
+deg AS (SELECT graph, x, count(*) AS k FROM n GROUP BY ALL),
+tri AS (SELECT a.graph, a.x, count(*) AS t FROM n a JOIN n b ON a.graph = b.graph AND a.y = b.x
+        JOIN n c ON c.graph = a.graph AND c.x = a.x AND c.y = b.y WHERE a.y < b.y GROUP BY ALL)
+SELECT v.graph, v.x AS "vertexId", coalesce(k, 0)::BIGINT AS neighbours, coalesce(t, 0)::BIGINT AS triangles,
+  CASE WHEN k > 1 THEN 2.0e0 * coalesce(t, 0) / (k * (k - 1)) END AS clustering
+FROM v LEFT JOIN deg USING (graph, x) LEFT JOIN tri USING (graph, x)
+"""

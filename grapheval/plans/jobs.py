@@ -125,6 +125,13 @@ def run_stage_report(logs: EventLogs, out: str) -> ReportResult:
     return ReportResult(report, empty)
 
 
+def run_job_report(logs: EventLogs, out: str) -> DataFrame:
+    """Per-job report: one CSV per log ordered by job id; returns the report."""
+    report = logs.scratch.write(logs.job_report(), "job-report")
+    write_csv_per_key(report, out, "log_id", ["job_id"])
+    return report
+
+
 def run_executor_report(logs: EventLogs, out: str) -> ReportResult:
     """Per-executor report: one CSV per log ordered by executor id, plus attribution counts."""
     report = logs.executor_report()
@@ -183,6 +190,10 @@ def stage_attempt_report_job(spark: SparkSession, folder: str, out: str | None =
     return run_stage_attempt_report(EventLogs.of(spark, folder), out).report
 
 
+def job_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return run_job_report(EventLogs.of(spark, folder), out or _output_root(spark, "job-report"))
+
+
 def executor_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or _output_root(spark, "executor-report")
     return run_executor_report(EventLogs.of(spark, folder), out).report

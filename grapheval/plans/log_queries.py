@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from grapheval.functions.columns import CONFIG_COLUMNS
 from grapheval.operators import executors as ex
+from grapheval.operators import job_totals
 from grapheval.operators import runs as rn
 from grapheval.operators import stages as st
 from grapheval.operators import tasks as tk
+from grapheval.operators.cluster_use import cluster_use_by_minute as use_by_minute
 from grapheval.sources import event_log as ev
 from grapheval.sources import run_sheets as rs
 from grapheval.session import ScratchSpace
@@ -119,6 +121,9 @@ class EventLogs:
         combined = ex.combine_executors(self.executor_ids, self.executor_totals, self.lifetime, self.memory)
         return rn.with_config(combined, self.config).select(*EXECUTOR_REPORT_COLUMNS)
 
+    def job_report(self) -> DataFrame:
+        return job_totals.job_report(self.events, self.tasks)
+
     def stage_report(self) -> DataFrame:
         """Per stage (all attempts): name of the last completion, times, shuffle and spill."""
         totals = st.stage_totals(self.tasks)
@@ -148,6 +153,12 @@ def event_log_scan(spark: SparkSession, folder: str) -> DataFrame:
     return ev.event_log_scan(EventLogs.of(spark, folder).events)
 
 
+def cluster_use_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and minute, task time, most tasks at once and cores there."""
+    logs = EventLogs.of(spark, folder)
+    return use_by_minute(logs.events, logs.lifetime)
+
+
 def bad_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ev.bad_event_lines(ev.read_event_lines(spark, table(folder, "event_lines")))
 

@@ -431,3 +431,32 @@ SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY stage_id)::BIGINT AS p
 FROM (""" + STAGE_REPORT + """) report
 QUALIFY position <= 5
 """
+
+JOB_REPORT = _TASKS + f""",
+js AS (SELECT log_id, seq, {_long('$."Job ID"')} AS job_id, json_extract_string(value, '$.Properties."spark.job.description"') AS description,
+         {_long('$."Submission Time"')} AS submission_time, CAST(json_extract(value, '$."Stage IDs"') AS BIGINT[]) AS stage_ids,
+         row_number() OVER (PARTITION BY log_id, {_long('$."Job ID"')} ORDER BY seq) AS nth
+       FROM ev WHERE event = 'SparkListenerJobStart'),
+s AS (SELECT * FROM js WHERE job_id IS NOT NULL AND nth = 1),
+e AS (SELECT log_id, {_long('$."Job ID"')} AS job_id, {_long('$."Completion Time"')} AS completion_time,
+        {_text('$."Job Result".Result')} AS result, row_number() OVER (PARTITION BY log_id, {_long('$."Job ID"')} ORDER BY seq DESC) AS nth
+      FROM ev WHERE event = 'SparkListenerJobEnd'),
+owned AS (SELECT t.*, (SELECT arg_max(s.job_id, s.seq) FROM s WHERE s.log_id = t.log_id AND s.seq < t.seq AND list_contains(s.stage_ids, t.stage_id)) AS job_id FROM t),
+sums AS (SELECT log_id, job_id, count(*) AS tasks, sum(failed) AS failed, sum(run_ms) AS run_ms, sum(gc_ms) AS gc_ms FROM owned GROUP BY ALL)
+SELECT s.log_id, s.job_id, description, submission_time, completion_time, result, completion_time - submission_time AS duration_ms,
+  coalesce(tasks, 0)::BIGINT AS tasks, coalesce(failed, 0)::BIGINT AS tasks_failed, coalesce(run_ms, 0)::BIGINT AS run_ms, coalesce(gc_ms, 0)::BIGINT AS gc_ms
+FROM s LEFT JOIN e ON e.log_id = s.log_id AND e.job_id = s.job_id AND e.nth = 1 LEFT JOIN sums ON sums.log_id = s.log_id AND sums.job_id = s.job_id
+"""
+
+CLUSTER_USE_BY_MINUTE = _LINES + _LIFETIME_CTES + f""",
+r AS (SELECT * FROM (SELECT log_id, {_long('$."Task Info"."Launch Time"')} AS a, {_long('$."Task Info"."Finish Time"')} AS b
+                     FROM ev WHERE event = 'SparkListenerTaskEnd') WHERE a < b),
+m AS (SELECT log_id, a, b, unnest(range(a // 60000 * 60000, b, 60000)) AS m FROM r),
+busy AS (SELECT log_id, m, sum(least(b, m + 60000) - greatest(a, m)) AS busy FROM m GROUP BY ALL),
+instants AS (SELECT DISTINCT log_id, m, greatest(a, m) AS t FROM m),
+peak AS (SELECT log_id, m, max(n) AS peak FROM (
+           SELECT i.log_id, i.m, i.t, count(*) AS n FROM instants i JOIN m ON m.log_id = i.log_id AND m.m = i.m AND m.a <= i.t AND i.t < m.b GROUP BY ALL) GROUP BY ALL)
+SELECT log_id, m AS minute_start, busy::BIGINT AS busy_ms, peak::BIGINT AS peak_tasks,
+  coalesce((SELECT sum(coalesce(total_cores, 0)) FROM lifetime l WHERE l.log_id = busy.log_id AND add_time < m + 60000 AND (remove_time IS NULL OR remove_time >= m)), 0)::BIGINT AS cores
+FROM busy JOIN peak USING (log_id, m)
+"""

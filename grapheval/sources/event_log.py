@@ -39,7 +39,7 @@ EVENT_SCHEMA = _struct(
     ("Stage ID", L),
     ("Stage Attempt ID", L),
     ("Task End Reason", _struct(("Reason", S))),
-    ("Task Info", _struct(("Executor ID", S), ("Host", S))),
+    ("Task Info", _struct(("Executor ID", S), ("Host", S), ("Launch Time", L), ("Finish Time", L))),
     ("Task Metrics", _struct(
         ("Executor Run Time", L),
         ("JVM GC Time", L),
@@ -65,6 +65,12 @@ EVENT_SCHEMA = _struct(
     ("Block Manager", _struct(("Executor ID", S), ("Maximum OnHeap Memory", L), ("Maximum OffHeap Memory", L))),
     ("App ID", S),
     ("App Name", S),
+    ("Job ID", L),
+    ("Stage IDs", T.ArrayType(L)),
+    ("Properties", _struct(("spark.job.description", S))),
+    ("Submission Time", L),
+    ("Completion Time", L),
+    ("Job Result", _struct(("Result", S))),
     ("_unparsed", S),
 )
 
@@ -76,6 +82,8 @@ _FLAT = (
     ("reason", "`Task End Reason`.Reason"),
     ("task_executor_id", "`Task Info`.`Executor ID`"),
     ("task_host", "`Task Info`.Host"),
+    ("launch_time", "`Task Info`.`Launch Time`"),
+    ("finish_time", "`Task Info`.`Finish Time`"),
     ("run_ms", "`Task Metrics`.`Executor Run Time`"),
     ("gc_ms", "`Task Metrics`.`JVM GC Time`"),
     ("memory_spill_bytes", "`Task Metrics`.`Memory Bytes Spilled`"),
@@ -104,6 +112,12 @@ _FLAT = (
     ("bm_offheap", "`Block Manager`.`Maximum OffHeap Memory`"),
     ("app_id", "`App ID`"),
     ("app_name", "`App Name`"),
+    ("job_id", "`Job ID`"),
+    ("stage_ids", "`Stage IDs`"),
+    ("job_description", "Properties.`spark.job.description`"),
+    ("submission_time", "`Submission Time`"),
+    ("completion_time", "`Completion Time`"),
+    ("job_result", "`Job Result`.Result"),
 )
 EVENT_COLUMNS = ("log_id", "seq") + tuple(name for name, _ in _FLAT)
 
@@ -116,6 +130,8 @@ EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
 BLOCK_MANAGER_ADDED = "SparkListenerBlockManagerAdded"
 APPLICATION_START = "SparkListenerApplicationStart"
 APPLICATION_END = "SparkListenerApplicationEnd"
+JOB_START = "SparkListenerJobStart"
+JOB_END = "SparkListenerJobEnd"
 
 
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:

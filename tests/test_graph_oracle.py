@@ -28,6 +28,7 @@ CASES = [
     (gq.hub_vertices, graph_sql.HUB_VERTICES),
     (gq.rank_summary, graph_sql.RANK_SUMMARY),
     (gq.graph_profile, graph_sql.GRAPH_PROFILE),
+    (gq.triangle_count, graph_sql.TRIANGLE_COUNT),
 ]
 
 

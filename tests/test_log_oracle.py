@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from grapheval.plans import jobs
 from grapheval.plans import log_queries as lq
 from grapheval.plans import log_sql
 
@@ -48,6 +49,8 @@ CASES = [
     (lq.memory_sweep_comparison, log_sql.MEMORY_SWEEP_COMPARISON),
     (lq.live_run_status, log_sql.LIVE_RUN_STATUS),
     (lq.stage_preview, log_sql.STAGE_PREVIEW),
+    (lq.cluster_use_by_minute, log_sql.CLUSTER_USE_BY_MINUTE),
+    (jobs.job_report_job, log_sql.JOB_REPORT),
 ]
 
 
