@@ -17,7 +17,7 @@ sensitively; a JSON null is an absent key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,11 +197,29 @@ def bad_event_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _file_offsets(lines: DataFrame) -> DataFrame:
+    """``log_id, file, offset, numbered``: the lines of a log before each of its files.
+
+    ``numbered`` tells whether the lines of all files of the log are numbered 1,
+    2, 3 and so on, and no two files share a rolling index.
+    """
+    n_lines = F.count(F.lit(1))
+    files = lines.groupBy("log_id", "file").agg(
+        n_lines.alias("lines"), F.count_distinct("line_no").alias("numbers"), F.min("line_no").alias("first"), F.max("line_no").alias("last")
+    ).withColumn("n", file_index(F.col("file")))
+    whole = (F.col("first") == 1) & (F.col("last") == F.col("lines")) & (F.col("numbers") == F.col("lines"))
+    alone = F.count(F.lit(1)).over(Window.partitionBy("log_id", "n")) == 1
+    earlier = Window.partitionBy("log_id").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    placed = files.withColumn("ok", F.coalesce(whole & alone, F.lit(False))).withColumn("offset", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    return placed.select("log_id", "file", "offset", F.min("ok").over(Window.partitionBy("log_id")).alias("numbered"))
+
+
 def parse_events(lines: DataFrame, scratch: ScratchSpace | None = None) -> tuple[DataFrame, DataFrame]:
     """The flat events of every good log, and the ids of the bad logs.
 
-    Each line is parsed once, and only the parsed columns are put in order.
-    They are written to scratch space, so every report branch reads only the
+    Each line is parsed once.  In a log whose files are numbered without gaps, a
+    line's place follows from its number; only the lines of other logs are sorted.
+    The parsed columns are written to scratch space, so every report branch reads only the
     columns it needs.
     Event columns are :data:`EVENT_COLUMNS`; the bad-log table has ``log_id``.
     """
@@ -213,14 +231,18 @@ def parse_events(lines: DataFrame, scratch: ScratchSpace | None = None) -> tuple
         "log_id", "file", "line_no", "valid", file_index(F.col("file")).alias("n"), blank(F.col("value")).alias("blank"),
         *[c.alias(name) for name, c in columns.items()],
     )
-    order = ScratchSpace(spark, "event-order")
-    placed = positions(order.write(flat, "lines"), ["log_id"], [F.col("n"), F.col("line_no"), F.col("file")], "seq", order)
+    files = scratch.write(_file_offsets(lines), "files")
+    placed = flat.join(files.where("numbered").select("log_id", "file", "offset"), ["log_id", "file"])
+    placed = placed.withColumn("seq", F.col("offset") + F.col("line_no")).drop("offset")
+    odd = files.where("not numbered").select("log_id").distinct()
+    if not odd.isEmpty():
+        order = ScratchSpace(spark, "event-order")
+        rest = order.write(flat.join(odd, "log_id", "left_semi"), "lines")
+        placed = placed.unionByName(positions(rest, ["log_id"], [F.col("n"), F.col("line_no"), F.col("file")], "seq", order))
     placed = placed.where(~F.col("blank")).drop("file", "line_no", "n", "blank")
     # Rows of one kind sit together, so each report's filter on the kind
     # skips the row groups of the other kinds.
     table = scratch.write(placed.sortWithinPartitions("event", "log_id", "seq"), "parsed")
-    order.drop("lines")
-    order.drop("sorted")
     bad_logs = table.where(~F.col("valid")).select("log_id").distinct()
     events = table.where(F.col("valid")).join(bad_logs, "log_id", "left_anti").select(*EVENT_COLUMNS)
     return events, bad_logs
