@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--reset-prob", type=float, default=0.15)
     p.add_argument("--top-k", type=int, default=100)
     p.add_argument("--graph", default="graph")
-    for name in ("stage-report", "stage-summary", "executor-report"):
+    for name in ("stage-report", "stage-summary", "job-report", "executor-report"):
         r = sub.add_parser(name)
         r.add_argument("paths", nargs="+")
         r.add_argument("--out", required=True)
@@ -62,6 +62,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"vertices={result.vertices} sumRank={result.sum_rank:.6f}")
         return 0
     logs = EventLogs(spark, ev.read_event_log_files(spark, args.paths))
+    if args.job == "job-report":
+        return 1 if jobs.run_job_report(logs, args.out).isEmpty() else 0
     if args.job == "stage-report":
         result = jobs.run_stage_attempt_report(logs, args.out)
     elif args.job == "stage-summary":
