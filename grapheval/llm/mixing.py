@@ -3,7 +3,9 @@
 Words are counted per source, every source gets a target share, and the ratio
 of target to size is the source's repetition rate.  Each document is then
 taken floor(rate) times, plus once more with a probability equal to the
-fraction, drawn from a hash of its id, so that reruns agree.
+fraction, drawn from a hash of its id, so that reruns agree.  Of a fixed number of
+hash seeds a source uses the one whose draw comes nearest to its target, so that
+small sources and those with a few long documents meet theirs as well.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from grapheval.session import ScratchSpace
 # Words stand between ASCII white space.
 _SIZE = r"size(array_remove(split(coalesce(text, ''), '[\\x20\\x09-\\x0D]+'), ''))"
 MAX_REPEATS = 3.0
+DRAWS = 64  # hash seeds tried for each source
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_repeats: float = MAX_REPEATS) -> DataFrame:
@@ -46,13 +49,25 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0
     )
 
 
-def copies(rate: Column, key: Column, seed: int = 0) -> Column:
+def copies(rate: Column, key: Column, seed: Column) -> Column:
     """How often a document is taken: floor(rate), and once more by a hash-seeded draw."""
-    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    draw = F.shiftrightunsigned(F.xxhash64(key, seed), 11) / F.lit(float(1 << 53))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("long")
 
 
-def plan_mix(docs: DataFrame, scratch: ScratchSpace | None = None, seed: int = 0) -> DataFrame:
+def _plan(docs: DataFrame, scratch: ScratchSpace) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, source, size`` of every row, and each source's target with the seed that comes nearest to it."""
+    size = F.expr(_SIZE).cast("long")
+    sized = scratch.write(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    targets = scratch.write(source_targets(sized).withColumnRenamed("source", "of_source"), "targets")
+    drawn = sized.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).groupBy("of_source", "source_size", "target", "rate").agg(
+        *[F.sum(copies(F.col("rate"), F.col("doc_id"), F.lit(k)) * F.col("size")).alias(f"drawn_{k}") for k in range(DRAWS)]
+    )
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"drawn_{k}") - F.col("target")).alias("off"), F.lit(k).alias("seed")) for k in range(DRAWS)]))
+    return sized, scratch.write(drawn.select("of_source", "source_size", "target", "rate", nearest["seed"].alias("seed")), "seeds")
+
+
+def plan_mix(docs: DataFrame, scratch: ScratchSpace | None = None) -> DataFrame:
     """``doc_id, size, source_size, target, taken, copies`` for every document.
 
     ``size`` counts words; a null or empty text has none, and a source without
@@ -60,22 +75,16 @@ def plan_mix(docs: DataFrame, scratch: ScratchSpace | None = None, seed: int = 0
     one doc_id share their draw.  The texts are read once; what follows works
     on three narrow columns.
     """
-    scratch = scratch or ScratchSpace(docs.sparkSession, "mix")
-    size = F.expr(_SIZE).cast("long")
-    sized = scratch.write(docs.select("doc_id", "source", size.alias("size")), "sizes")
-    targets = scratch.write(source_targets(sized).withColumnRenamed("source", "of_source"), "targets")
+    sized, targets = _plan(docs, scratch or ScratchSpace(docs.sparkSession, "mix"))
     mixed = sized.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
-    mixed = mixed.withColumn("copies", copies(F.col("rate"), F.col("doc_id"), seed))
+    mixed = mixed.withColumn("copies", copies(F.col("rate"), F.col("doc_id"), F.col("seed")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
-def mix(docs: DataFrame, scratch: ScratchSpace | None = None, seed: int = 0) -> DataFrame:
-    """The mixed corpus: every row of ``docs`` as often as the mix takes it, columns unchanged."""
-    scratch = scratch or ScratchSpace(docs.sparkSession, "mix")
-    size = F.expr(_SIZE).cast("long")
-    targets = scratch.write(source_targets(docs.select("source", size.alias("size"))).select(F.col("source").alias("of_source"), "rate"), "targets")
-    d, t = docs.alias("d"), targets.alias("t")
-    repeat = F.expr("sequence(1L, _copies)")
+def mix(docs: DataFrame, scratch: ScratchSpace | None = None) -> DataFrame:
+    """The mixed corpus: every row of ``docs`` as often as :func:`plan_mix` takes it, columns unchanged."""
+    _, targets = _plan(docs, scratch or ScratchSpace(docs.sparkSession, "mix"))
+    d, t = docs.alias("d"), targets.select("of_source", "rate", "seed").alias("t")
     joined = d.join(t, F.col("d.source").eqNullSafe(F.col("t.of_source")))
-    taken = joined.select("d.*", copies(F.col("t.rate"), F.col("d.doc_id"), seed).alias("_copies")).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(repeat)).select(*docs.columns)
+    taken = joined.select("d.*", copies(F.col("t.rate"), F.col("d.doc_id"), F.col("t.seed")).alias("_copies")).where("_copies > 0")
+    return taken.withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)"))).select(*docs.columns)
