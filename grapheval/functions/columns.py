@@ -102,6 +102,27 @@ def to_gigabytes(byte_sum: Column) -> Column:
     return (byte_sum / F.lit(GIGABYTE)).cast("double")
 
 
+# Units of a memory setting, as powers of 1024.
+_MEMORY_UNITS = {"b": 0, "k": 1, "m": 2, "g": 3, "t": 4, "p": 5}
+
+
+def memory_bytes(setting: Column) -> Column:
+    """A memory setting such as ``3g`` or ``512MB`` in bytes; a bare number means megabytes.
+
+    Null for anything else, and for sizes beyond 64 bits.
+    """
+    text = F.lower(F.trim(setting, F.lit(" \t\r\n\x0b\x0c")))
+    number = F.regexp_extract(text, r"^([0-9]+)(?:b|[kmgtp]b?)?\z", 1)
+    number = F.when(number != "", number.try_cast("long"))
+    unit = F.regexp_extract(text, r"^[0-9]+([bkmgtp]?)", 1)
+    size = None
+    for name, power in _MEMORY_UNITS.items():
+        fits = F.when(number <= (2**63 - 1) // 1024**power, number * F.lit(1024**power))
+        is_unit = unit.isin("", name) if name == "m" else unit == name
+        size = F.when(is_unit, fits) if size is None else size.when(is_unit, fits)
+    return size
+
+
 def uptime_ms(added: Column, removed: Column) -> Column:
     """Remove time minus add time; null unless both exist."""
     return removed - added

@@ -20,9 +20,10 @@ def _minute(time: Column) -> Column:
 
 
 def running_tasks(events: DataFrame) -> DataFrame:
-    """``log_id, minute_start, busy_ms, peak_tasks`` of each minute in which a task runs.
+    """``log_id, minute_start, busy_ms, used_ms, peak_tasks`` of each minute in which a task runs.
 
-    A task runs from its launch up to, but not including, its finish.  Tasks
+    ``busy_ms`` adds up the time of all tasks; ``used_ms`` counts time in which
+    several run only once.  A task runs from its launch up to, but not including, its finish.  Tasks
     without both times, or that do not finish after their launch, are left out.
     """
     timed = events_of(events, TASK_END).where("launch_time < finish_time")
@@ -43,10 +44,13 @@ def running_tasks(events: DataFrame) -> DataFrame:
         "log_id", "minute_start", F.sum("step").over(in_order).alias("running"),
         (F.coalesce(F.lead("time").over(in_order), F.col("minute_start") + MINUTE) - F.col("time")).alias("lasts"),
     )
-    changing = running.groupBy("log_id", "minute_start").agg(F.sum(F.col("running") * F.col("lasts")).alias("busy_ms"), F.max("running").alias("peak_tasks"))
+    changing = running.groupBy("log_id", "minute_start").agg(
+        F.sum(F.col("running") * F.col("lasts")).alias("busy_ms"), F.sum(F.when(F.col("running") > 0, F.col("lasts")).otherwise(0)).alias("used_ms"),
+        F.max("running").alias("peak_tasks"),
+    )
     quiet = minutes.where(F.col("next") > F.col("minute_start") + MINUTE).where("left > 0").select(
         "log_id", F.explode(F.sequence(F.col("minute_start") + MINUTE, F.col("next") - MINUTE, F.lit(MINUTE))).alias("minute_start"),
-        (F.col("left") * MINUTE).alias("busy_ms"), F.col("left").alias("peak_tasks"),
+        (F.col("left") * MINUTE).alias("busy_ms"), F.lit(MINUTE).cast("long").alias("used_ms"), F.col("left").alias("peak_tasks"),
     )
     return changing.unionByName(quiet).where("busy_ms > 0")
 

@@ -47,20 +47,21 @@ def with_config(df: DataFrame, config: DataFrame) -> DataFrame:
     return df.join(config, "log_id", "left")
 
 
+def application_start(events: DataFrame) -> DataFrame:
+    """``log_id, app_id, app_name, start`` from the first start of an application in each log."""
+    first = F.min(F.struct("seq", "app_id", "app_name", F.col("timestamp").alias("start"))).alias("s")
+    return events_of(events, APPLICATION_START).groupBy("log_id").agg(first).select("log_id", "s.app_id", "s.app_name", "s.start")
+
+
+def application_end(events: DataFrame) -> DataFrame:
+    """``log_id, end`` from the last end of an application in each log."""
+    last = F.max(F.struct("seq", F.col("timestamp").alias("end"))).alias("e")
+    return events_of(events, APPLICATION_END).groupBy("log_id").agg(last).select("log_id", "e.end")
+
+
 def run_summary(events: DataFrame, tasks: DataFrame, logs: DataFrame) -> DataFrame:
     """One row per good log: application, duration, GC and run time, shuffle and spill."""
-    start = (
-        events_of(events, APPLICATION_START)
-        .groupBy("log_id")
-        .agg(F.min(F.struct("seq", "app_id", "app_name", F.col("timestamp").alias("start"))).alias("s"))
-        .select("log_id", "s.app_id", "s.app_name", "s.start")
-    )
-    end = (
-        events_of(events, APPLICATION_END)
-        .groupBy("log_id")
-        .agg(F.max(F.struct("seq", F.col("timestamp").alias("end"))).alias("e"))
-        .select("log_id", "e.end")
-    )
+    start, end = application_start(events), application_end(events)
     sums = tasks.groupBy("log_id").agg(
         F.sum("gc_ms").alias("gc_ms"),
         F.sum("run_ms").alias("run_ms"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grapheval.functions.columns import CONFIG_COLUMNS
+from grapheval.operators import diagnosis
 from grapheval.operators import executors as ex
 from grapheval.operators import job_totals
 from grapheval.operators import runs as rn
@@ -159,6 +160,29 @@ def cluster_use_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     return use_by_minute(logs.events, logs.lifetime)
 
 
+def memory_headroom_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, peak memory of its executors against the configured memory, to size executors."""
+    logs = EventLogs.of(spark, folder)
+    return diagnosis.memory_headroom(logs.events, logs.tasks, logs.config)
+
+
+def failure_cost_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and kind of failure, the tasks and time lost and how many tasks ran again."""
+    logs = EventLogs.of(spark, folder)
+    return diagnosis.failure_costs(logs.events, logs.attributed)
+
+
+def slow_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each host gets through the same stages as others, over all runs."""
+    return diagnosis.host_speeds(EventLogs.of(spark, folder).tasks)
+
+
+def run_time_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, busy and idle time and what the time of its tasks went into."""
+    logs = EventLogs.of(spark, folder)
+    return diagnosis.run_time_breakdown(logs.events, logs.logs, logs.config)
+
+
 def bad_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ev.bad_event_lines(ev.read_event_lines(spark, table(folder, "event_lines")))
 

@@ -460,3 +460,63 @@ SELECT log_id, m AS minute_start, busy::BIGINT AS busy_ms, peak::BIGINT AS peak_
   coalesce((SELECT sum(coalesce(total_cores, 0)) FROM lifetime l WHERE l.log_id = busy.log_id AND add_time < m + 60000 AND (remove_time IS NULL OR remove_time >= m)), 0)::BIGINT AS cores
 FROM busy JOIN peak USING (log_id, m)
 """
+
+MEMORY_HEADROOM_REPORT = _TASKS + _PROPERTY_CTES + _CONFIG_CTES + f""",
+peaks AS (SELECT log_id, max({_long('$."Task Executor Metrics".JVMHeapMemory')}) AS heap, max({_long('$."Task Executor Metrics".JVMOffHeapMemory')}) AS offheap,
+            max({_long('$."Task Metrics"."Peak Execution Memory"')}) AS execution,
+            count(*) FILTER ({_text('$."Task End Reason"."Class Name"')} = 'java.lang.OutOfMemoryError') AS oom
+          FROM ev WHERE event = 'SparkListenerTaskEnd' GROUP BY log_id),
+spill AS (SELECT log_id, sum(memory_spill_bytes + disk_spill_bytes) AS spill FROM t GROUP BY log_id),
+setting AS (SELECT log_id, spark_executor_memory, regexp_extract(lower(trim(spark_executor_memory)), '^([0-9]+)([bkmgtp]?)b?$', ['n', 'unit']) AS s FROM config),
+lim AS (SELECT log_id, spark_executor_memory, TRY_CAST(TRY_CAST(s.n AS HUGEINT) * (1024::HUGEINT ** (CASE s.unit WHEN '' THEN 2 ELSE position(s.unit IN 'bkmgtp') - 1 END))::HUGEINT AS BIGINT) AS limit_bytes FROM setting)
+SELECT log_id, spark_executor_memory, limit_bytes, heap AS peak_heap_bytes, offheap AS peak_offheap_bytes, execution AS peak_execution_bytes,
+  CASE WHEN limit_bytes <> 0 THEN heap / limit_bytes END AS heap_share, spill::BIGINT AS spill_bytes, oom AS oom_tasks
+FROM peaks JOIN spill USING (log_id) LEFT JOIN lim USING (log_id)
+"""
+
+FAILURE_COST_REPORT = _ATTRIBUTED + f""",
+x AS (SELECT log_id, seq, {_text('$."Task End Reason"."Class Name"')} AS error_class, {_long('$."Task Info"."Task ID"')} AS task_id,
+        {_long('$."Task Info"."Partition ID"')} AS partition_id,
+        greatest(coalesce({_long('$."Task Info"."Finish Time"')} - {_long('$."Task Info"."Launch Time"')}, 0), 0) AS ms
+      FROM ev WHERE event = 'SparkListenerTaskEnd'),
+y AS (SELECT a.log_id, a.seq, a.stage_id, a.exec, a.reason, a.failed, x.error_class, x.task_id, x.partition_id, x.ms FROM attributed a JOIN x USING (log_id, seq)),
+again AS (SELECT DISTINCT f.log_id, f.seq FROM y f JOIN y l ON f.log_id = l.log_id AND f.stage_id = l.stage_id AND f.partition_id = l.partition_id
+          WHERE f.failed = 1 AND l.seq > f.seq AND l.task_id <> f.task_id),
+whole AS (SELECT log_id, sum(ms) AS all_ms FROM y GROUP BY log_id)
+SELECT y.log_id, reason, error_class, count(*) AS tasks, count(DISTINCT stage_id) AS stages, count(DISTINCT exec) AS executors, sum(ms)::BIGINT AS lost_ms,
+  CASE WHEN any_value(all_ms) <> 0 THEN sum(ms) / any_value(all_ms) END AS lost_share, count(again.seq) AS retried
+FROM y JOIN whole USING (log_id) LEFT JOIN again ON again.log_id = y.log_id AND again.seq = y.seq
+WHERE failed = 1 GROUP BY y.log_id, reason, error_class
+"""
+
+SLOW_HOSTS = _TASKS + """,
+g AS (SELECT log_id, stage_id, stage_attempt_id, avg(run_ms) AS expected FROM t
+      WHERE failed = 0 AND stage_id IS NOT NULL AND host IS NOT NULL GROUP BY ALL HAVING count(DISTINCT host) > 1)
+SELECT host, count(DISTINCT t.log_id) AS logs, count(*) AS tasks, sum(run_ms)::BIGINT AS run_ms, sum(expected) AS expected_ms,
+  CASE WHEN sum(expected) <> 0 THEN sum(run_ms) / sum(expected) END AS slowdown
+FROM t JOIN g USING (log_id, stage_id, stage_attempt_id) WHERE failed = 0 AND host IS NOT NULL GROUP BY host
+"""
+
+# Time in which a task runs: what every task adds after all that started before it.
+RUN_TIME_BREAKDOWN = _TASKS + _PROPERTY_CTES + _CONFIG_CTES + f""",
+bounds AS (SELECT logs.log_id,
+    (SELECT arg_min({{'at': {_long('$.Timestamp')}}}, seq) FROM ev WHERE ev.log_id = logs.log_id AND event = 'SparkListenerApplicationStart').at AS a,
+    (SELECT arg_max({{'at': {_long('$.Timestamp')}}}, seq) FROM ev WHERE ev.log_id = logs.log_id AND event = 'SparkListenerApplicationEnd').at AS b FROM logs),
+r AS (SELECT log_id, {_long('$."Task Info"."Launch Time"')} AS a, {_long('$."Task Info"."Finish Time"')} AS b FROM ev WHERE event = 'SparkListenerTaskEnd'),
+spans AS (SELECT log_id, 'all' AS part, a, b FROM r WHERE a < b
+         UNION ALL SELECT r.log_id, 'inside', greatest(r.a, p.a), least(r.b, p.b) FROM r JOIN bounds p USING (log_id) WHERE r.a < r.b AND p.a < p.b),
+reach AS (SELECT *, max(b) OVER (PARTITION BY log_id, part ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM spans WHERE a < b),
+used AS (SELECT log_id, part, sum(greatest(b - greatest(a, coalesce(before, a)), 0)) AS ms FROM reach GROUP BY ALL),
+s AS (SELECT log_id, {", ".join(f"sum(coalesce({_long(path)}, 0)) AS {name}" for name, path in (
+    ("run", '$."Task Metrics"."Executor Run Time"'), ("gc", '$."Task Metrics"."JVM GC Time"'), ("de", '$."Task Metrics"."Executor Deserialize Time"'),
+    ("ser", '$."Task Metrics"."Result Serialization Time"'), ("waited", '$."Task Metrics"."Shuffle Read Metrics"."Fetch Wait Time"'),
+    ("cpu", '$."Task Metrics"."Executor CPU Time"'), ("wr", '$."Task Metrics"."Shuffle Write Metrics"."Shuffle Write Time"')))}
+  FROM ev WHERE event = 'SparkListenerTaskEnd' GROUP BY log_id),
+slots AS (SELECT log_id, sum(b - a) AS ms FROM r WHERE a < b GROUP BY log_id)
+SELECT p.log_id, spark_serializer, spark_executor_memory, p.b - p.a AS wall_ms, coalesce(u.ms, 0)::BIGINT AS busy_ms,
+  CASE WHEN p.b > p.a THEN p.b - p.a - coalesce(i.ms, 0) WHEN p.b <= p.a THEN 0 END::BIGINT AS idle_ms,
+  coalesce(slots.ms, 0)::BIGINT AS slot_ms, coalesce(run, 0)::BIGINT AS run_ms, coalesce(gc, 0)::BIGINT AS gc_ms, coalesce(de, 0)::BIGINT AS deserialize_ms,
+  coalesce(ser, 0)::BIGINT AS serialize_ms, coalesce(waited, 0)::BIGINT AS fetch_wait_ms, coalesce(cpu, 0) / 1e6 AS cpu_ms, coalesce(wr, 0) / 1e6 AS shuffle_write_ms
+FROM bounds p LEFT JOIN used u ON u.log_id = p.log_id AND u.part = 'all' LEFT JOIN used i ON i.log_id = p.log_id AND i.part = 'inside'
+  LEFT JOIN s ON s.log_id = p.log_id LEFT JOIN slots ON slots.log_id = p.log_id LEFT JOIN config ON config.log_id = p.log_id
+"""

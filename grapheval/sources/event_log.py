@@ -38,20 +38,28 @@ EVENT_SCHEMA = _struct(
     ("Event", S),
     ("Stage ID", L),
     ("Stage Attempt ID", L),
-    ("Task End Reason", _struct(("Reason", S))),
-    ("Task Info", _struct(("Executor ID", S), ("Host", S), ("Launch Time", L), ("Finish Time", L))),
+    ("Task End Reason", _struct(("Reason", S), ("Class Name", S))),
+    ("Task Info", _struct(
+        ("Task ID", L), ("Partition ID", L), ("Executor ID", S), ("Host", S), ("Launch Time", L), ("Finish Time", L),
+    )),
+    ("Task Executor Metrics", _struct(("JVMHeapMemory", L), ("JVMOffHeapMemory", L))),
     ("Task Metrics", _struct(
         ("Executor Run Time", L),
         ("JVM GC Time", L),
         ("Memory Bytes Spilled", L),
         ("Disk Bytes Spilled", L),
+        ("Peak Execution Memory", L),
+        ("Executor Deserialize Time", L),
+        ("Result Serialization Time", L),
+        ("Executor CPU Time", L),
         ("Shuffle Read Metrics", _struct(
             ("Local Bytes Read", L),
             ("Remote Bytes Read", L),
             ("Remote Bytes Read To Disk", L),
             ("Remote Bytes ReadToDisk", L),
+            ("Fetch Wait Time", L),
         )),
-        ("Shuffle Write Metrics", _struct(("Shuffle Bytes Written", L))),
+        ("Shuffle Write Metrics", _struct(("Shuffle Bytes Written", L), ("Shuffle Write Time", L))),
     )),
     ("Stage Info", _struct(("Stage ID", L), ("Stage Attempt ID", L), ("Stage Name", S))),
     ("Spark Properties", T.MapType(S, S)),
@@ -93,6 +101,17 @@ _FLAT = (
     ("remote_disk_bytes_spaced", "`Task Metrics`.`Shuffle Read Metrics`.`Remote Bytes Read To Disk`"),
     ("remote_disk_bytes_joined", "`Task Metrics`.`Shuffle Read Metrics`.`Remote Bytes ReadToDisk`"),
     ("written_bytes", "`Task Metrics`.`Shuffle Write Metrics`.`Shuffle Bytes Written`"),
+    ("error_class", "`Task End Reason`.`Class Name`"),
+    ("task_id", "`Task Info`.`Task ID`"),
+    ("partition_id", "`Task Info`.`Partition ID`"),
+    ("heap_bytes", "`Task Executor Metrics`.JVMHeapMemory"),
+    ("offheap_bytes", "`Task Executor Metrics`.JVMOffHeapMemory"),
+    ("execution_bytes", "`Task Metrics`.`Peak Execution Memory`"),
+    ("deserialize_ms", "`Task Metrics`.`Executor Deserialize Time`"),
+    ("serialize_ms", "`Task Metrics`.`Result Serialization Time`"),
+    ("cpu_ns", "`Task Metrics`.`Executor CPU Time`"),
+    ("fetch_wait_ms", "`Task Metrics`.`Shuffle Read Metrics`.`Fetch Wait Time`"),
+    ("shuffle_write_ns", "`Task Metrics`.`Shuffle Write Metrics`.`Shuffle Write Time`"),
     ("info_stage_id", "`Stage Info`.`Stage ID`"),
     ("info_stage_attempt_id", "`Stage Info`.`Stage Attempt ID`"),
     ("info_stage_name", "`Stage Info`.`Stage Name`"),

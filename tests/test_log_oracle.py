@@ -50,6 +50,10 @@ CASES = [
     (lq.live_run_status, log_sql.LIVE_RUN_STATUS),
     (lq.stage_preview, log_sql.STAGE_PREVIEW),
     (lq.cluster_use_by_minute, log_sql.CLUSTER_USE_BY_MINUTE),
+    (lq.memory_headroom_report, log_sql.MEMORY_HEADROOM_REPORT),
+    (lq.failure_cost_report, log_sql.FAILURE_COST_REPORT),
+    (lq.slow_hosts, log_sql.SLOW_HOSTS),
+    (lq.run_time_breakdown, log_sql.RUN_TIME_BREAKDOWN),
     (jobs.job_report_job, log_sql.JOB_REPORT),
 ]
 
