@@ -44,8 +44,8 @@ def _not_a_star(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _star_round(both: DataFrame, per_vertex: DataFrame) -> DataFrame:
-    """One large-star step followed by one small-star step."""
+def _star_round(both: DataFrame, per_vertex: DataFrame, scratch: ScratchSpace, name: str) -> DataFrame:
+    """One large-star step followed by one small-star step; stores a row per vertex under ``name``."""
     # Large star: attach every larger neighbour to the smallest of the
     # vertex's closed neighbourhood.
     large = (
@@ -55,7 +55,7 @@ def _star_round(both: DataFrame, per_vertex: DataFrame) -> DataFrame:
     )
     # Small star: attach a vertex and all its smaller neighbours to the
     # smallest of them.
-    smallest = large.groupBy("graph", "child").agg(F.min("parent").alias("m"))
+    smallest = scratch.write(large.groupBy("graph", "child").agg(F.min("parent").alias("m")), name)
     return (
         large.join(smallest, ["graph", "child"])
         .select(
@@ -103,9 +103,10 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
             break
         # One contraction round per written table: chaining a second round
         # lazily would evaluate the first one once per reference to it.
-        small = _star_round(both, per_vertex)
+        small = _star_round(both, per_vertex, scratch, f"smallest-{rnd}")
         nxt = scratch.write(small, f"round-{rnd}")
         scratch.drop(f"vertices-{rnd}")
+        scratch.drop(f"smallest-{rnd}")
         if rnd > 1:
             scratch.drop(f"round-{rnd - 1}")
         current = nxt

@@ -190,3 +190,8 @@ SELECT v.graph, v.x AS "vertexId", coalesce(k, 0)::BIGINT AS neighbours, coalesc
   CASE WHEN k > 1 THEN 2.0e0 * coalesce(t, 0) / (k * (k - 1)) END AS clustering
 FROM v LEFT JOIN deg USING (graph, x) LEFT JOIN tri USING (graph, x)
 """
+
+GRAPH_IMPORT = EDGES.replace(
+    "SELECT graph, line_id, src, dst FROM b\nWHERE reason IS NULL AND graph NOT IN (SELECT graph FROM b WHERE reason IS NOT NULL)",
+    "SELECT graph, src, dst, count(*) AS copies FROM b WHERE reason IS NULL GROUP BY graph, src, dst",
+)

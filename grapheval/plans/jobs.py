@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from grapheval.operators import components as cc
 from grapheval.operators import pagerank as pr
 from grapheval.operators import runs as rn
+from grapheval.operators.ranking import top_k as first_of_each
 from grapheval.operators.tasks import attribution_counts
 from grapheval.plans.graph_queries import lines_of
 from grapheval.plans.log_queries import EventLogs
 from grapheval.session import ScratchSpace
 from grapheval.sources import edge_lines as el
-from grapheval.sources.sinks import write_csv_per_key, write_ordered_csv, write_parquet
+from grapheval.sources.sinks import read_together, write_csv_per_key, write_ordered_csv, write_parquet, write_together
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +106,7 @@ def run_pagerank(lines: DataFrame, out: str, num_iter: int = 20, reset_prob: flo
 
 def run_stage_attempt_report(logs: EventLogs, out: str) -> ReportResult:
     """Per-attempt report: one ordered CSV per log under ``<out>/log_id=<id>/``."""
-    report = logs.stage_attempt_report()
+    report = logs.scratch.write(logs.stage_attempt_report(), "stage-attempt-report")
     write_csv_per_key(report, out, "log_id", ["stage_id", "stage_attempt_id"])
     coverage = rn.log_coverage(logs.tasks, logs.executor_ids, logs.logs)
     empty = [r["log_id"] for r in coverage.where(F.col("tasks") == 0).select("log_id").collect()]
@@ -116,7 +117,7 @@ def run_stage_attempt_report(logs: EventLogs, out: str) -> ReportResult:
 
 def run_stage_report(logs: EventLogs, out: str) -> ReportResult:
     """Per-stage report over all attempts: one CSV per log ordered by stage id."""
-    report = logs.stage_report()
+    report = logs.scratch.write(logs.stage_report(), "stage-report")
     write_csv_per_key(report, out, "log_id", ["stage_id"])
     coverage = rn.log_coverage(logs.tasks, logs.executor_ids, logs.logs)
     empty = [r["log_id"] for r in coverage.where(F.col("tasks") == 0).select("log_id").collect()]
@@ -134,7 +135,7 @@ def run_job_report(logs: EventLogs, out: str) -> DataFrame:
 
 def run_executor_report(logs: EventLogs, out: str) -> ReportResult:
     """Per-executor report: one CSV per log ordered by executor id, plus attribution counts."""
-    report = logs.executor_report()
+    report = logs.scratch.write(logs.executor_report(), "executor-report")
     write_csv_per_key(report, out, "log_id", ["executor_id"])
     coverage = rn.log_coverage(logs.tasks, logs.executor_ids, logs.logs)
     empty = [r["log_id"] for r in coverage.where(F.col("executors") == 0).select("log_id").collect()]
@@ -146,43 +147,76 @@ def run_executor_report(logs: EventLogs, out: str) -> ReportResult:
     return ReportResult(report, empty, counts)
 
 
-def graph_names(spark: SparkSession, lines: DataFrame) -> list[str]:
-    """Names of graphs without a bad line (a handful of rows to the driver)."""
-    good = lines.select("graph").distinct().join(el.bad_graphs(lines), "graph", "left_anti")
-    return sorted(r["graph"] for r in good.collect())
-
-
 def _output_root(spark: SparkSession, name: str) -> str:
     """A fresh output folder under the shared checkpoint root, for one run."""
     return ScratchSpace(spark, name).base
 
 
-def components_job(spark: SparkSession, folder: str, out: str | None = None,
-                   expected: int | None = None) -> DataFrame:
-    """Run the components job for every graph of ``folder`` that has no bad line.
+def components_job(spark: SparkSession, folder: str, out: str | None = None, expected: int | None = None) -> DataFrame:
+    """Label the components of every graph of ``folder`` that has no bad line, all in one run.
 
-    Each graph writes its outputs under ``<out>/<graph>``; the returned rows
-    are ``graph, vertexId, componentId`` of all of them.
+    Writes the labels, one ordered CSV of component sizes for each graph, and
+    ``component_counts``, which tells where a count is not the expected one.
+    Returns ``graph, vertexId, componentId``.
     """
-    lines = lines_of(spark, folder)
     out = out or _output_root(spark, "components-job")
-    results = []
-    for name in graph_names(spark, lines):
-        graph_lines = lines.where(F.col("graph") == F.lit(name))
-        results.append(run_components(graph_lines, f"{out}/{name}", expected).labels)
-    return _union(spark, results, "graph string, vertexId bigint, componentId bigint")
+    found = cc.connected_components(el.edges(lines_of(spark, folder)))
+    write_parquet(found, f"{out}/parquet")
+    labels = spark.read.parquet(f"{out}/parquet")
+    largest_first = [F.col("size").desc(), F.col("componentId").asc()]
+    write_csv_per_key(cc.component_sizes(labels), f"{out}/component_sizes_csv", "graph", largest_first)
+    counts = cc.component_count(labels)
+    write_parquet(counts if expected is None else cc.check_component_count(counts, expected), f"{out}/component_counts")
+    return labels
 
 
 def pagerank_job(spark: SparkSession, folder: str, out: str | None = None, num_iter: int = 20,
                  reset_prob: float = 0.15, top_k: int = 100) -> DataFrame:
-    """Run the PageRank job for every graph of ``folder`` that has no bad line."""
-    lines = lines_of(spark, folder)
+    """Rank the vertices of every graph of ``folder`` that has no bad line, all in one run.
+
+    Writes all ranks, one ordered CSV of the highest ranks for each graph, and
+    ``rank_summary``.  Returns ``graph, vertexId, rank``.
+    """
     out = out or _output_root(spark, "pagerank-job")
-    results = []
-    for name in graph_names(spark, lines):
-        graph_lines = lines.where(F.col("graph") == F.lit(name))
-        results.append(run_pagerank(graph_lines, f"{out}/{name}", num_iter, reset_prob, top_k).ranks)
-    return _union(spark, results, "graph string, vertexId bigint, rank double")
+    write_parquet(pr.pagerank(el.edges(lines_of(spark, folder)), num_iter, reset_prob), f"{out}/parquet")
+    ranks = spark.read.parquet(f"{out}/parquet")
+    highest_first = [F.col("rank").desc(), F.col("vertexId").asc()]
+    best = first_of_each(ranks, ["graph"], highest_first, top_k).select("graph", "vertexId", "rank")
+    write_csv_per_key(best, f"{out}/topK_csv", "graph", highest_first)
+    write_parquet(pr.rank_summary(ranks), f"{out}/rank_summary")
+    return ranks
+
+
+def run_graph_import(lines: DataFrame, out: str) -> DataFrame:
+    """Store the edges of raw edge lines, with bad lines set aside instead of failing the import.
+
+    Three tables replace those of the last import together: ``edges`` (``graph,
+    src, dst`` and ``copies``, the lines that hold the edge), ``bad_lines`` with
+    the reason for each, and ``summary``, a row for each graph, which adds up:
+    copies and bad lines make the data lines.  Returns the stored edges.
+    """
+    spark = lines.sparkSession
+    scratch = ScratchSpace(spark, "graph-import")
+    text = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    parsed = scratch.write(el.parse_lines(lines).select("line_id", "graph", "file", "line_no", text, "reason", "src", "dst"), "parsed")
+    edges = scratch.write(parsed.where("reason is null").groupBy("graph", "src", "dst").agg(F.count(F.lit(1)).alias("copies")), "edges")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    counted = (
+        parsed.select("graph", one.alias("data_lines"), F.col("reason").isNotNull().cast("long").alias("bad_lines"), none.alias("edges"))
+        .unionByName(edges.select("graph", none.alias("data_lines"), none.alias("bad_lines"), one.alias("edges")))
+        .unionByName(lines.select("graph", none.alias("data_lines"), none.alias("bad_lines"), none.alias("edges")))
+    )
+    summary = counted.groupBy("graph").agg(*[F.sum(c).alias(c) for c in ("data_lines", "bad_lines", "edges")])
+    bad = parsed.where("reason is not null").select("line_id", "graph", "file", "line_no", "value", "reason")
+    write_together({"edges": edges, "bad_lines": bad, "summary": summary}, out)
+    scratch.drop("parsed")
+    scratch.drop("edges")
+    return read_together(spark, out, "edges")
+
+
+def graph_import_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Import all edge lines of ``folder``; see :func:`run_graph_import`."""
+    return run_graph_import(lines_of(spark, folder), out or _output_root(spark, "graph-import"))
 
 
 def stage_attempt_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -197,12 +231,3 @@ def job_report_job(spark: SparkSession, folder: str, out: str | None = None) ->
 def executor_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or _output_root(spark, "executor-report")
     return run_executor_report(EventLogs.of(spark, folder), out).report
-
-
-def _union(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
-    if not parts:
-        return spark.createDataFrame([], schema)
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result

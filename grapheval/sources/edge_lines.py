@@ -121,13 +121,15 @@ def edges(lines: DataFrame) -> DataFrame:
     """Directed edges ``graph, line_id, src, dst`` of every graph with no bad line.
 
     Every line of a graph is validated before any of its edges is used: the
-    graphs with a bad line are found first and removed with an anti join on
-    the (tiny) set of their names.  Repeated edges and self-loops are kept.
+    names of graphs with a bad line are stored first, so that Spark knows their
+    size and, unless they are very many, need not shuffle the edges to remove
+    theirs.  Repeated edges and self-loops are kept.
     """
     fast_src, fast_dst = _fast_ids()
     fast = lines.select("graph", "line_id", fast_src.alias("src"), fast_dst.alias("dst"))
     good = fast.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    return good.join(bad_graphs(lines), "graph", "left_anti")
+    bad = ScratchSpace(lines.sparkSession, "bad-graphs").write(bad_graphs(lines), "names")
+    return good.join(bad, "graph", "left_anti")
 
 
 def require_no_bad_lines(lines: DataFrame) -> None:

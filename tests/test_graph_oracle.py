@@ -6,6 +6,7 @@ import pytest
 
 from grapheval.plans import graph_queries as gq
 from grapheval.plans import graph_sql
+from grapheval.plans import jobs
 
 from .compare import duck, same_rows
 
@@ -28,6 +29,9 @@ CASES = [
     (gq.hub_vertices, graph_sql.HUB_VERTICES),
     (gq.rank_summary, graph_sql.RANK_SUMMARY),
     (gq.graph_profile, graph_sql.GRAPH_PROFILE),
+    (jobs.graph_import_job, graph_sql.GRAPH_IMPORT),
+    (jobs.components_job, graph_sql.CONNECTED_COMPONENTS),
+    (jobs.pagerank_job, graph_sql.PAGERANK),
     (gq.triangle_count, graph_sql.TRIANGLE_COUNT),
 ]
 

@@ -7,11 +7,13 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from grapheval.__main__ import main
 from grapheval.plans import jobs
 from grapheval.plans.log_queries import EventLogs
 from grapheval.sources import edge_lines as el
+from grapheval.sources.sinks import read_together, write_together
 
 from .test_graph_cases import line_df
 from .test_log_cases import HAND_LOG, lines_df
@@ -60,6 +62,24 @@ def test_pagerank_job_top_k(spark, tmp_out):
         jobs.run_pagerank(lines, tmp_out, num_iter=0)
 
 
+def test_import_sets_bad_lines_aside_and_replaces_all_tables(spark, tmp_out):
+    lines = line_df(spark, ["# comment", "1 2", "+1 002", "2 1", "3 3", "1", "a b"])
+    others = lines.limit(1).withColumn("graph", F.lit("empty")).unionByName(lines.where("value = 'a b'").withColumn("graph", F.lit("bad")))
+    edges = jobs.run_graph_import(lines.unionByName(others), tmp_out)
+    assert sorted(tuple(r)[1:] for r in edges.collect()) == [(1, 2, 2), (2, 1, 1), (3, 3, 1)]
+    summary = {tuple(r)[1:] for r in read_together(spark, tmp_out, "summary").collect()}
+    assert summary == {(6, 2, 3), (0, 0, 0), (1, 1, 0)}
+    bad = read_together(spark, tmp_out, "bad_lines")
+    assert sorted((r.value, r.reason) for r in bad.collect()) == [("1", el.TOO_FEW_TOKENS), ("a b", el.NOT_A_LONG), ("a b", el.NOT_A_LONG)]
+
+    jobs.run_graph_import(line_df(spark, ["5 6"]), tmp_out)
+    assert [r.src for r in read_together(spark, tmp_out, "edges").collect()] == [5]
+    assert read_together(spark, tmp_out, "bad_lines").isEmpty()
+    with pytest.raises(Exception, match="[Ss]top"):  # an import that stops halfway changes nothing
+        write_together({"edges": line_df(spark, ["7 8"]), "summary": spark.range(1).select(F.raise_error(F.lit("stop")).cast("long").alias("x"))}, tmp_out)
+    assert [r.src for r in read_together(spark, tmp_out, "edges").collect()] == [5]
+
+
 def test_report_jobs_write_one_ordered_csv_per_log(spark, tmp_out):
     logs = EventLogs(spark, lines_df(spark, {"hand": HAND_LOG, "idle": HAND_LOG[:3]}))
     result = jobs.run_stage_attempt_report(logs, f"{tmp_out}/stages")
