@@ -38,6 +38,11 @@ def one_json_object(line: Column) -> Column:
     return F.coalesce(F.ltrim(F.translate(line, "\t\r\n", "   ")).startswith("{") & whole, F.lit(False))
 
 
+def plain_path(path: Column) -> Column:
+    """A file's path as it was named; Spark's file metadata gives it escaped like a URL."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def trim_control(c: Column) -> Column:
     """Strip U+0000..U+0020 from both ends of a string."""
     return F.regexp_replace(c, _CONTROL_EDGES, "")

@@ -80,8 +80,9 @@ def read_order_positions(raw: DataFrame, file_col: str, block_col: str, name: st
     ``monotonically_increasing_id()``: a scan reads each split of a file, in
     order, inside one partition, so a line's number is the number of lines in
     the file's earlier splits plus its index within its own split.  Only the
-    per-split counts (one row per split) are aggregated and joined back; the
-    lines themselves are never sorted or shuffled for it.
+    per-split counts (one row per split) are aggregated; they are stored before
+    they are joined back, so that Spark knows how few they are and need not
+    shuffle the lines.
     """
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
@@ -91,6 +92,7 @@ def read_order_positions(raw: DataFrame, file_col: str, block_col: str, name: st
     )
     before = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    offsets = ScratchSpace(raw.sparkSession, "line-offsets").write(offsets, "splits")
     numbered = tagged.join(offsets, [file_col, block_col, "_pid"])
     line = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long")
     return numbered.withColumn(name, line).drop("_pid", "_local", "_first", "_offset", "_mid")

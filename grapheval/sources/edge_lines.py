@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grapheval.functions.columns import long_token, split_tokens, trim_control
+from grapheval.functions.columns import long_token, plain_path, split_tokens, trim_control
 from grapheval.operators.ranking import read_order_positions
 from grapheval.session import ScratchSpace
 
@@ -35,7 +35,7 @@ def read_edge_text(spark: SparkSession, paths, graph: str) -> DataFrame:
         paths = [paths]
     raw = spark.read.text(list(paths)).select(
         F.col("value"),
-        F.col("_metadata.file_path").alias("file"),
+        plain_path(F.col("_metadata.file_path")).alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
@@ -44,6 +44,22 @@ def read_edge_text(spark: SparkSession, paths, graph: str) -> DataFrame:
     )
 
 
+def read_edge_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files laid out as ``graph=<name>/file=<name>/``, one file in each folder.
+
+    Gives the line-table columns with both names as they were before they became
+    folder names.  Lines end at LF, CR LF or CR and are numbered in file order,
+    however Spark splits the files.
+    """
+    raw = spark.read.schema("value string, graph string, file string").text(path).select(
+        "value", "graph", "file", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    return read_order_positions(raw, "_path", "_block").select(
+        F.xxhash64("graph", "file", "line_no").alias("line_id"), "graph", "file", "line_no", "value"
+    )
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Keep lines that are neither blank nor comments; adds the trimmed ``text``."""
     text = trim_control(F.col("value"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grapheval.functions.columns import blank, one_json_object
+from grapheval.functions.columns import blank, one_json_object, plain_path
 from grapheval.operators.ranking import positions, read_order_positions
 from grapheval.session import ScratchSpace
 
@@ -169,7 +169,7 @@ def read_event_log_files(spark: SparkSession, paths) -> DataFrame:
         paths = [paths]
     raw = spark.read.text(list(paths)).select(
         F.col("value"),
-        F.col("_metadata.file_path").alias("path"),
+        plain_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
