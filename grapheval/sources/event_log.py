@@ -17,6 +17,10 @@ sensitively; a JSON null is an absent key.
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +29,9 @@ from grapheval.functions.columns import blank, one_json_object, plain_path
 from grapheval.operators.ranking import positions, read_order_positions
 from grapheval.session import ScratchSpace
 
+COMPRESSED = ".zstd"  # ending of log files that Spark compresses
+BATCH_CHARS = 4_000_000  # characters of decompressed lines handed on at a time
+
 L, S = T.LongType(), T.StringType()
 
 
@@ -158,27 +165,59 @@ def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("line_id", "log_id", "file", "line_no", "value")
 
 
+def _compressed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``path, line_no, value`` of every line of the zstd-compressed files, each file read as a stream in one task.
+
+    A file cut short by a crash gives the lines up to there.
+    """
+
+    def lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        def batch(path: str, last: int, values: list[str]) -> pa.RecordBatch:
+            numbers = pa.array(range(last - len(values) + 1, last + 1), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array([path] * len(values), pa.string()), numbers, pa.array(values, pa.string())], ["path", "line_no", "value"])
+
+        for files in batches:
+            for path, content in zip(files.column("path"), files.column("content")):
+                # Spark ends a frame whenever it flushes the log.
+                packed = zstandard.ZstdDecompressor().stream_reader(pa.BufferReader(content.as_buffer()), read_across_frames=True)
+                values, size, number = [], 0, 0
+                for number, line in enumerate(io.TextIOWrapper(packed, "utf-8", errors="replace"), 1):
+                    values.append(line.removesuffix("\n"))
+                    size += len(line)
+                    if size > BATCH_CHARS:
+                        yield batch(path.as_py(), number, values)
+                        values, size = [], 0
+                if values:
+                    yield batch(path.as_py(), number, values)
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{COMPRESSED}").load(paths)
+    return files.select("path", "content").mapInArrow(lines, "path string, line_no long, value string")
+
+
 def read_event_log_files(spark: SparkSession, paths) -> DataFrame:
     """Read event-log files from any Hadoop path or glob into the line table.
 
-    ``log_id`` is the file name, or the folder name for a rolling log
-    (``eventlog_v2_*``).  Marker files ``appstatus_*`` are skipped.  Lines are
-    numbered in file order without sorting them (see ``read_order_positions``).
+    Plain files and files compressed with zstd (``*.zstd``, at most 2 GB each) may lie
+    side by side.  ``log_id`` is the file name, or the folder name for a rolling
+    log (files ``events_<n>_*``), and names lose the ending ``.zstd``.  Marker
+    files ``appstatus_*`` are skipped.  Lines are numbered in file order
+    without sorting them (see ``read_order_positions``).
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    raw = spark.read.text(list(paths)).select(
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    raw = spark.read.text(paths).where(~F.col("_metadata.file_name").endswith(COMPRESSED)).select(
         F.col("value"),
         plain_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    numbered = read_order_positions(raw, "path", "_block")
-    name = F.regexp_extract("path", r"([^/]+)$", 1)
+    plain = read_order_positions(raw, "path", "_block").select("path", "line_no", "value")
+    name = F.regexp_replace(F.regexp_extract("path", r"([^/]+)$", 1), r"\.zstd$", "")
     parent = F.regexp_extract("path", r"([^/]+)/[^/]+$", 1)
-    return numbered.where(~name.startswith("appstatus_")).select(
+    return plain.unionByName(_compressed_lines(spark, paths)).where(~name.startswith("appstatus_")).select(
         F.xxhash64("path", "line_no").alias("line_id"),
-        F.when(parent.startswith("eventlog_v2_"), parent).otherwise(name).alias("log_id"),
+        F.when(parent.startswith("eventlog_v2_") | name.rlike("^events_[0-9]+_"), parent).otherwise(name).alias("log_id"),
         name.alias("file"),
         "line_no",
         "value",

@@ -23,6 +23,7 @@ APP = textwrap.dedent(
              .config("spark.eventLog.enabled", "true")
              .config("spark.eventLog.dir", sys.argv[1])
              .config("spark.eventLog.rolling.enabled", sys.argv[2])
+             .config("spark.eventLog.compress", sys.argv[3])
              .config("spark.executor.memory", "1g")
              .getOrCreate())
     spark.range(0, 20000, 1, 4).selectExpr("id % 7 AS k").groupBy("k").count().collect()
@@ -31,7 +32,7 @@ APP = textwrap.dedent(
 )
 
 
-@pytest.fixture(scope="module", params=["false", "true"], ids=["plain", "rolling"])
+@pytest.fixture(scope="module", params=[("false", "false"), ("true", "false"), ("true", "true")], ids=["plain", "rolling", "compressed"])
 def real_log(request):
     folder = tempfile.mkdtemp(prefix="run-")
     script = os.path.join(folder, "app.py")
@@ -39,11 +40,11 @@ def real_log(request):
     os.makedirs(logs)
     with open(script, "w") as fh:
         fh.write(APP)
-    subprocess.run([sys.executable, script, "file://" + logs, request.param], check=True, timeout=300,
+    subprocess.run([sys.executable, script, "file://" + logs, *request.param], check=True, timeout=300,
                    capture_output=True)
     files = [f for f in glob.glob(f"{logs}/**", recursive=True) if os.path.isfile(f) and "appstatus" not in f
              and not f.endswith(".crc")]
-    assert files
+    assert files and all(f.endswith(".zstd") == (request.param[1] == "true") for f in files)
     return files
 
 
