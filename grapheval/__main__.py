@@ -2,6 +2,7 @@
 
     python -m grapheval components  EDGES... --out OUT [--expected N]
     python -m grapheval pagerank    EDGES... --out OUT [--num-iter 20] [--reset-prob 0.15] [--top-k 100]
+    python -m grapheval import      EDGES... --out OUT        (bad lines are set aside)
     python -m grapheval stage-report    LOGS... --out OUT     (per stage attempt)
     python -m grapheval stage-summary   LOGS... --out OUT     (per stage, all attempts)
     python -m grapheval executor-report LOGS... --out OUT
@@ -43,6 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--reset-prob", type=float, default=0.15)
     p.add_argument("--top-k", type=int, default=100)
     p.add_argument("--graph", default="graph")
+    i = sub.add_parser("import")
+    i.add_argument("paths", nargs="+")
+    i.add_argument("--out", required=True)
+    i.add_argument("--graph", default="graph")
     for name in ("stage-report", "stage-summary", "job-report", "executor-report"):
         r = sub.add_parser(name)
         r.add_argument("paths", nargs="+")
@@ -61,6 +66,9 @@ def main(argv: list[str] | None = None) -> int:
         )
         print(f"vertices={result.vertices} sumRank={result.sum_rank:.6f}")
         return 0
+    if args.job == "import":
+        jobs.run_graph_import(el.read_edge_text(spark, args.paths, args.graph), args.out)
+        return 0
     logs = EventLogs(spark, ev.read_event_log_files(spark, args.paths))
     if args.job == "job-report":
         return 1 if jobs.run_job_report(logs, args.out).isEmpty() else 0

@@ -101,3 +101,6 @@ def test_command_line_exit_status(spark, tmp_out):
     assert main(["components", src, "--out", out, "--expected", "2"]) == 0
     assert main(["components", src, "--out", out, "--expected", "3"]) == 1
     assert os.path.exists(os.path.join(out, "parquet"))
+    imported = os.path.join(tmp_out, "imported")
+    assert main(["import", src, "--out", imported, "--graph", "chains"]) == 0
+    assert {(r.graph, r.src, r.dst) for r in read_together(spark, imported, "edges").collect()} == {("chains", 1, 2), ("chains", 2, 3), ("chains", 10, 11)}
