@@ -3,10 +3,11 @@
 Every paragraph is cut into overlapping passages of a few words, so that a notice
 counts alike on its own line and within other text.  A logistic regression over
 hashed words and word pairs scores them, trained on notices of each family, on
-those of other licences and on ordinary text.  A family is only reported when
-the passage also matches the family's own notices; a likely notice without such
-a match is ``unknown``.  How likely it must be is set on notices of licences that
-the training has not seen.
+those of other licences and on ordinary text.  It names the family of a likely
+notice, or takes it for another licence's.  The family is only reported when the
+passage also matches that family's own notices; a likely notice of another
+licence or without such a match is ``unknown``.  How likely it must be is set on
+notices of licences that the training has not seen.
 """
 
 from __future__ import annotations
@@ -139,9 +140,13 @@ def _among(notices: list[tuple[float, str]], fillers: list[list[str]]) -> list[t
     return out
 
 
-def _notice_probability(regression: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    scored = regression.transform(_hashed(rows))
-    return scored.withColumn("probability", 1 - F.element_at(vector_to_array("probability"), len(NOTICES) + 2)).drop("vector", "rawPrediction", "prediction")
+def classify(regression: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``probability`` of any notice and the likeliest family, ``named``; null for other licences."""
+    scored = regression.transform(_hashed(rows)).withColumn("p", vector_to_array("probability"))
+    families = F.array(*map(F.lit, NOTICES))
+    best = F.expr(f"array_position(p, array_max(slice(p, 1, {len(NOTICES) + 1})))").cast("int")
+    named = F.when(best <= len(NOTICES), F.get(families, best - 1))
+    return scored.withColumns({"probability": 1 - F.element_at("p", len(NOTICES) + 2), "named": named}).drop("vector", "rawPrediction", "prediction", "p")
 
 
 def fit(docs: DataFrame) -> LicenceModel:
@@ -166,15 +171,15 @@ def fit(docs: DataFrame) -> LicenceModel:
     regression = regression.fit(_hashed(ordinary.unionByName(known)).select("label", "weight", "vector").coalesce(4))
 
     unseen = passages(spark.createDataFrame(_among([(float(k), s) for k, s in enumerate(HELD_OUT_NOTICES)], fillers), "label double, text string"))
-    found = [r.probability for r in _notice_probability(regression, unseen).select("probability").collect()]
+    found = [r.probability for r in classify(regression, unseen).select("probability").collect()]
     cuts = [k / 20 for k in range(2, 20)]
-    alarms = _notice_probability(regression, other.where("aside")).agg(F.count(F.lit(1)), *[F.count_if(F.col("probability") >= c) for c in cuts]).first()
+    alarms = classify(regression, other.where("aside")).agg(F.count(F.lit(1)), *[F.count_if(F.col("probability") >= c) for c in cuts]).first()
     cost = lambda k: sum(p < cuts[k] for p in found) / len(found) + FALSE_ALARM * alarms[k + 1] / max(alarms[0], 1)
     return LicenceModel(regression, cuts[min(range(len(cuts)), key=cost)])
 
 
 def _likeness(spark: SparkSession) -> Column:
-    """``alike, family`` of the family whose notices match the word pairs ``own`` best.
+    """How well the word pairs ``own`` match the notices of the family ``named``; null without one.
 
     Wording that other licences use too is no match by itself.
     """
@@ -186,14 +191,14 @@ def _likeness(spark: SparkSession) -> Column:
     common = {g for p in pairs(OTHER_NOTICES + HELD_OUT_NOTICES) for g in p}
     flat = {name: {g for p in held[name] for g in p} for name in held}
     texts = lambda x: F.array(*map(F.lit, x))
-    found = []
+    found = F.lit(None).cast("double")
     for name in held:
         telling = flat[name] - common - {g for n in flat if n != name for g in flat[n]}
         whole = F.size(F.array_intersect("own", texts(sorted(flat[name])))) / F.greatest(F.size("own"), F.lit(1))
         parts = [F.size(F.array_intersect("own", texts(p))) / F.lit(len(p)) for p in held[name]]
         alike = F.when(F.arrays_overlap("own", texts(sorted(telling))), F.greatest(whole, *parts)).otherwise(0.0)
-        found.append(F.struct(alike.alias("alike"), F.lit(name).alias("family")))
-    return F.array_max(F.array(*found))
+        found = F.when(F.col("named") == name, alike).otherwise(found)
+    return found
 
 
 def find_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -201,14 +206,15 @@ def find_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
 
     A paragraph has a row for each family found in it, and one for notices of
     unknown family that stand apart from these.  ``probability`` is that of any
-    notice, ``alike`` the share of word pairs in common with the family's
-    notices, each for the best passage.  Null and empty texts have no
+    notice, ``alike`` the share of word pairs in common with the notices of the
+    family that the regression names (null if it names none), each for the best
+    passage.  Null and empty texts have no
     paragraphs; repeated rows are reported each.
     """
     lines = paragraphs(docs.select("doc_id", "text")).withColumn("h", F.xxhash64("text"))
-    likely = _notice_probability(model.regression, passages(lines)).where(F.col("probability") >= model.likely)
-    near = likely.withColumn("own", F.expr("array_distinct(filter(grams, x -> contains(x, ' ')))")).withColumn("best", _likeness(docs.sparkSession))
-    named = near.select("doc_id", "paragraph", "h", "place", "probability", "best.alike", F.when(F.col("best.alike") >= ALIKE, F.col("best.family")).alias("family"))
+    likely = classify(model.regression, passages(lines)).where(F.col("probability") >= model.likely)
+    near = likely.withColumn("own", F.expr("array_distinct(filter(grams, x -> contains(x, ' ')))")).withColumn("alike", _likeness(docs.sparkSession))
+    named = near.select("doc_id", "paragraph", "h", "place", "probability", "alike", F.when(F.col("alike") >= ALIKE, F.col("named")).alias("family"))
     # Passages that overlap a named one hold the rest of its notice.
     beside = Window.partitionBy("doc_id", "paragraph", "h").orderBy("place").rangeBetween(-1, 1)
     apart = named.withColumn("beside", F.count("family").over(beside)).where("family is not null or beside = 0")
