@@ -92,6 +92,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 [batch.column("doc_id"), sizes, pa.array(same, pa.binary()), _lists([s[:SKETCH] for s in sets])],
                 ["doc_id", "n_shingles", "same", "sketch"],
             )
+        pa.default_memory_pool().release_unused()  # the joins that follow need the memory
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sketch, "doc_id long, n_shingles long, same binary, sketch array<long>"
@@ -104,6 +105,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     def full(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(list(_shingles(texts, width)))], ["doc_id", "shingles"])
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(full, "doc_id long, shingles array<long>")
 
