@@ -8,6 +8,7 @@ import re
 import pytest
 
 from grapheval.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from grapheval.session import ScratchSpace, folder_names
 
 
 def brute(texts: dict[int, str | None], width: int) -> dict[int, tuple[int, int]]:
@@ -65,3 +66,13 @@ def test_rows_without_an_id_stay_and_repeated_rows_stay_once(spark):
     rows = [(1, text), (1, text), (2, text), (3, "quite another text of some words"), (None, text), (None, None)]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, text), (1, text), (3, rows[3][1])]
+
+
+def test_only_small_tables_stay(spark):
+    """Sketches, sets and lists take several times the room of the texts, so they go once they are read."""
+    scratch = ScratchSpace(spark, "near-duplicates-test")
+    texts = [(i, " ".join(f"w{k}" for k in range(40) if k != i)) for i in range(12)]  # made-up near copies
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 2, scratch)
+    assert {r.component_id for r in found.collect()} == {0}
+    left = set(folder_names(spark, scratch.base))
+    assert not left & {"sketches", "representatives", "lists", "placed", "apart", "leader-sets", "differences"}
