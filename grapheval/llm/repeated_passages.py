@@ -233,6 +233,8 @@ def repeated_spans(docs: DataFrame, scratch: ScratchSpace | None = None) -> Data
     stretches = scratch.write(
         keyed.join(places, ["doc_id", "copy"]).mapInArrow(_cut_stretches, f"{key}, begin long, text string, seeds array<long>"), "stretches"
     )
+    scratch.drop("seeds")
+    scratch.drop("shared")
 
     windows = stretches.select("doc_id", "text").mapInArrow(_hash_windows, "doc_id long, window long")
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("high")).where("doc_id < high")
@@ -247,6 +249,8 @@ def repeated_spans(docs: DataFrame, scratch: ScratchSpace | None = None) -> Data
     shards = scratch.write(pieces.select(F.explode("seeds").alias("seed"), "shard").distinct(), "shards")
     routes = stretches.select(*stretch, F.explode("seeds").alias("seed")).join(shards, "seed").select(*stretch, "shard").distinct()
     readers = scratch.write(stretches.drop("seeds").join(routes, stretch), "readers")
+    scratch.drop("stretches")
+    scratch.drop("shards")
     chunks = readers.groupBy("shard").agg(F.ceil(F.sum(n_words) / CHUNK_WORDS).alias("chunks"))
     reading = readers.join(chunks, "shard").select(
         "shard", F.pmod(F.xxhash64(*stretch), "chunks").alias("chunk"), F.lit(True).alias("reading"), *stretch, "text"
@@ -256,7 +260,10 @@ def repeated_spans(docs: DataFrame, scratch: ScratchSpace | None = None) -> Data
     )
     order = ["shard", "chunk", "reading"]
     met = dealt.union(reading).repartition("shard", "chunk").sortWithinPartitions(*order)
-    return scratch.write(met.mapInArrow(_match, f"{key}, begin long, end long"), "spans")
+    spans = scratch.write(met.mapInArrow(_match, f"{key}, begin long, end long"), "spans")
+    scratch.drop("readers")
+    scratch.drop("pieces")
+    return spans
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

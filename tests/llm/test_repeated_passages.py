@@ -8,6 +8,7 @@ import re
 import pytest
 
 from grapheval.llm import repeated_passages as rp
+from grapheval.session import ScratchSpace, folder_names
 
 
 def expected(rows, width=50):
@@ -72,3 +73,12 @@ def test_odd_rows(spark):
     assert found(spark, rows) == expected(rows)
     assert found(spark, []) == []
     assert found(spark, [(1, "no repeats here")]) == expected([(1, "no repeats here")])
+
+
+def test_only_the_spans_stay(spark):
+    """The tables with seeds and texts go once they are read."""
+    scratch = ScratchSpace(spark, "repeated-passages-test")
+    text = " ".join(f"w{k}" for k in range(80))  # made-up words
+    found = rp.repeated_spans(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"), scratch)
+    assert [(r.doc_id, r.begin, r.end) for r in found.collect()] == [(2, 0, 80)]
+    assert folder_names(spark, scratch.base) == ["spans"]
