@@ -7,8 +7,10 @@ from itertools import combinations
 
 import pytest
 
+from grapheval.operators.components import connected_components
 from grapheval.operators.strong_components import strongly_connected_components
 from grapheval.operators.triangles import triangle_count
+from grapheval.session import ScratchSpace
 
 SCHEMA = "graph string, src long, dst long"
 
@@ -84,3 +86,20 @@ def test_triangles(spark, graphs):
 def test_no_edges(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert strongly_connected_components(none).collect() == [] and triangle_count(none).collect() == []
+
+
+def test_the_tables_of_a_components_run_shrink(spark, monkeypatch):
+    """Merged vertices leave the later rounds, so that all rounds together store little more than the first."""
+    ids = random.Random(5).sample(range(1 << 40), 3000)
+    written, write = [], ScratchSpace.write
+
+    def counted(self, df, name):
+        table = write(self, df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(ScratchSpace, "write", counted)
+    path = spark.createDataFrame([("path", a, b) for a, b in zip(ids, ids[1:])], SCHEMA)
+    labels = connected_components(path).collect()
+    assert len(labels) == len(ids) and {r.componentId for r in labels} == {min(ids)}
+    assert sum(written) < 10 * len(ids)
