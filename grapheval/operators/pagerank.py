@@ -93,7 +93,7 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
     # hubs the plain partitioning by source is kept.
     hub_table, hub_count = hub_sources(stored, scratch, hub_edges)
     if hub_count:
-        hubs = hub_table
+        hubs, key = hub_table, ["graph", "src", "salt"]
         salt = F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("dst"), F.col("salts"))).otherwise(F.lit(0))
         salted = stored.join(hubs, ["graph", "src"], "left").select(
             "graph", "src", salt.cast("int").alias("salt"), "dst", "w"
@@ -105,12 +105,14 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
                 "graph", "src", F.explode(copies).alias("salt"), "r"
             )
     else:
-        salted = stored.select("graph", "src", F.lit(0).alias("salt"), "dst", "w")
+        salted, key = stored, ["graph", "src"]
 
         def spread(ranks: DataFrame) -> DataFrame:
-            return ranks.select("graph", F.col("vertexId").alias("src"), F.lit(0).alias("salt"), "r")
+            return ranks.withColumnRenamed("vertexId", "src")
 
-    weighted = salted.repartition("graph", "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    # With a fixed number of sorted parts, no round has to shuffle or sort the edges again.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weighted = salted.repartition(parts, *key).sortWithinPartitions(*key).persist(StorageLevel.MEMORY_AND_DISK)
 
     ranks = None  # vertices with in-edges only; the others hold p
     written = None
@@ -118,7 +120,7 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
         if ranks is None:
             contrib = weighted.select("graph", "dst", F.col("w").alias("c"))
         else:
-            contrib = weighted.join(spread(ranks), ["graph", "src", "salt"], "left").select(
+            contrib = weighted.join(spread(ranks), key, "left").select(
                 "graph", "dst", (F.col("w") * F.coalesce(F.col("r"), p)).alias("c")
             )
         nxt = contrib.groupBy("graph", "dst").agg((p + damping * F.sum("c")).alias("r"))
