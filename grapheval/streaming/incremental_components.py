@@ -52,11 +52,14 @@ def current_labels_before(spark: SparkSession, store: str, batch_id: int) -> Dat
     return rows.groupBy("graph", "vertexId").agg(newest.alias("componentId"))
 
 
-def merge_batch(batch: DataFrame, store: str, batch_id: int) -> None:
+def merge_batch(batch: DataFrame, store: str, batch_id: int, each_file: bool = False) -> None:
     """Merge one micro-batch of whole edge files into the label store.
 
     A batch with any bad line is rejected whole: its bad lines are recorded and
-    the labels and the list of merged files stay as they are.
+    the labels and the list of merged files stay as they are.  With ``each_file``
+    every file counts as a batch of its own: only files with a bad line are
+    rejected, and the others are merged together, which gives the same labels
+    as one after another.
     """
     spark = batch.sparkSession
     merged = _read_before(spark, f"{store}/merged", batch_id, "graph string, file string").select("graph", "file")
@@ -64,7 +67,9 @@ def merge_batch(batch: DataFrame, store: str, batch_id: int) -> None:
     bad = el.bad_edge_lines(fresh)
     if bad.limit(1).count():
         bad.write.mode("overwrite").parquet(f"{store}/rejected/batch_id={batch_id}")
-        return
+        if not each_file:
+            return
+        fresh = fresh.join(spark.read.parquet(f"{store}/rejected/batch_id={batch_id}").select("graph", "file"), ["graph", "file"], "left_anti")
     edges = el.edges(fresh.select(*EDGE_LINE_SCHEMA.fieldNames())).select("graph", "src", "dst")
     labels = current_labels_before(spark, store, batch_id)
     ends = edges.select("graph", F.explode(F.array("src", "dst")).alias("vertexId")).distinct()
@@ -97,15 +102,16 @@ def merge_batch(batch: DataFrame, store: str, batch_id: int) -> None:
 
 
 def run_incremental_components(spark: SparkSession, source: str, store: str, checkpoint: str,
-                               max_files_per_trigger: int = 1):
+                               max_files_per_trigger: int = 1, each_file: bool = False):
     """Merge every edge-line file under ``source``; returns once all present files are in.
 
     By default each file is a batch of its own, so that a bad line costs only its file.
+    With ``each_file`` that holds for larger triggers too, which catch up sooner.
     """
     reader = spark.readStream.schema(EDGE_LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(source)
-        .writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, store, batch_id))
+        .writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, store, batch_id, each_file))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

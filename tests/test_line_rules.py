@@ -92,3 +92,11 @@ def test_a_batch_with_a_bad_line_changes_nothing(spark, tmp_out):
     assert [r.value for r in rejected_lines(spark, tmp_out).collect()] == ["2 x"]
     merge_batch(spark.createDataFrame([(4, "h", "good", 1, "4 5")], schema), tmp_out, 2)
     assert {tuple(r) for r in current_labels(spark, tmp_out).collect()} == {("h", 3, 3), ("h", 4, 3), ("h", 5, 3)}
+
+
+def test_files_merged_together_are_rejected_one_by_one(spark, tmp_out):
+    schema = "line_id long, graph string, file string, line_no long, value string"
+    batch = [(1, "g", "first", 1, "1 2"), (2, "g", "second", 1, "2 x"), (3, "h", "first", 1, "3 4"), (4, "h", "second", 1, "4 5")]
+    merge_batch(spark.createDataFrame(batch, schema), tmp_out, 0, each_file=True)
+    assert {tuple(r) for r in current_labels(spark, tmp_out, False).collect()} == {("g", 1, 1), ("g", 2, 1), ("h", 3, 3), ("h", 4, 3), ("h", 5, 3)}
+    assert [r.value for r in rejected_lines(spark, tmp_out).collect()] == ["2 x"]
