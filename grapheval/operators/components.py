@@ -9,7 +9,8 @@ round compares the ids with other bits flipped, so whatever the ids are, half
 of the vertices or more are expected to go.  The tables shrink as fast, and all
 rounds together cost little more than the first.
 
-No neighbourhood is collected: a hub's neighbours meet aggregates that combine
+Joins name the vertex before its graph: sorts then compare ids, which differ,
+before names, which rarely do.  No neighbourhood is collected: a hub's neighbours meet aggregates that combine
 before the shuffle, and joins with stored tables that can be split.
 """
 
@@ -47,7 +48,7 @@ def _lowest_neighbours(pairs: DataFrame, flip: Column) -> DataFrame:
 def _follow(steps: DataFrame, further: DataFrame) -> DataFrame:
     """Go on from where ``steps`` lead to where ``further`` leads from there, if it does."""
     onward = further.select("graph", F.col("x").alias("up"), F.col("up").alias("next"))
-    return steps.join(onward, ["graph", "up"], "left").select("graph", "x", F.coalesce("next", "up").alias("up"))
+    return steps.join(onward, ["up", "graph"], "left").select("graph", "x", F.coalesce("next", "up").alias("up"))
 
 
 def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None) -> DataFrame:
@@ -71,7 +72,7 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
         left = pairs.where("a != b")
         for end in ("a", "b"):
             stands = merged[-1].select("graph", F.col("x").alias(end), "up")
-            left = left.join(stands, ["graph", end]).withColumn(end, F.col("up")).drop("up")
+            left = left.join(stands, [end, "graph"]).withColumn(end, F.col("up")).drop("up")
         left = left.where("a != b").select("graph", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         pairs = scratch.write(left.distinct(), f"pairs-{rnd + 1}")
         scratch.drop(f"pairs-{rnd}")
@@ -83,7 +84,7 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
     for k in range(len(merged)):
         scratch.drop(f"merged-{k}")
     labels = scratch.write(roots.groupBy("graph", "up").agg(F.min("x").alias("componentId")), "labels")
-    return roots.join(labels, ["graph", "up"]).select("graph", F.col("x").alias("vertexId"), "componentId")
+    return roots.join(labels, ["up", "graph"]).select("graph", F.col("x").alias("vertexId"), "componentId")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

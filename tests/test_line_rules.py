@@ -39,6 +39,13 @@ def test_a_line_separator_after_an_id_is_not_trimmed(spark):
     assert [r.graph for r in edges(lines).collect()] == ["h"]
 
 
+def test_edges_match_each_line_once_per_id(spark):
+    lines = spark.createDataFrame([(1, "g", "f", 1, " 1\t2 x"), (2, "g", "f", 2, "-9223372036854775808 +03")], "line_id long, graph string, file string, line_no long, value string")
+    found = edges(lines)
+    assert [(r.src, r.dst) for r in found.orderBy("line_id").collect()] == [(1, 2), (-9223372036854775808, 3)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(value") <= 4  # twice an id: text and test for none
+
+
 def test_a_source_gets_as_many_salts_as_it_needs(spark):
     weighted = spark.range(3000).select(F.lit("g").alias("graph"), F.lit(1).alias("src"), F.col("id").alias("dst"))
     table, count = hub_sources(weighted, ScratchSpace(spark, "salts"), threshold=10)
