@@ -83,29 +83,27 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
     p = F.lit(float(reset_prob))
     damping = F.lit(1.0 - float(reset_prob))
 
-    folded = edges.groupBy("graph", "src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    weighted = folded.join(out_degrees(edges), ["graph", "src"]).select(
-        "graph", "src", "dst", (F.col("mult") / F.col("outDegree")).alias("w")
-    )
-    stored = scratch.write(weighted, "weights")
+    # Stored, so that the edges are read once and their sources are counted from fewer rows.
+    folded = scratch.write(edges.where("graph is not null").groupBy("graph", "src", "dst").agg(F.count(F.lit(1)).alias("mult")), "folded")
+    sources = scratch.write(folded.groupBy("graph", "src").agg(F.sum("mult").alias("outDegree")), "sources")
+    weighted = folded.join(sources, ["src", "graph"]).select("graph", "src", "dst", (F.col("mult") / F.col("outDegree")).alias("w"))
     # Salt hub sources so that no partition holds a hub's whole fan-out; a
     # hub's rank row is repeated once per salt to meet all its edges.  Without
-    # hubs the plain partitioning by source is kept.
-    hub_table, hub_count = hub_sources(stored, scratch, hub_edges)
+    # hubs the plain partitioning by source is kept.  Joins name the vertex
+    # first: sorts then compare ids before names of graphs.
+    hubs, hub_count = hub_sources(folded, scratch, hub_edges)
     if hub_count:
-        hubs, key = hub_table, ["graph", "src", "salt"]
+        key = ["src", "salt", "graph"]
         salt = F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("dst"), F.col("salts"))).otherwise(F.lit(0))
-        salted = stored.join(hubs, ["graph", "src"], "left").select(
-            "graph", "src", salt.cast("int").alias("salt"), "dst", "w"
-        )
+        salted = weighted.join(hubs, ["src", "graph"], "left").select("graph", "src", salt.cast("int").alias("salt"), "dst", "w")
 
         def spread(ranks: DataFrame) -> DataFrame:
             copies = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
-            return ranks.withColumnRenamed("vertexId", "src").join(hubs, ["graph", "src"], "left").select(
+            return ranks.withColumnRenamed("vertexId", "src").join(hubs, ["src", "graph"], "left").select(
                 "graph", "src", F.explode(copies).alias("salt"), "r"
             )
     else:
-        salted, key = stored, ["graph", "src"]
+        salted, key = weighted, ["src", "graph"]
 
         def spread(ranks: DataFrame) -> DataFrame:
             return ranks.withColumnRenamed("vertexId", "src")
@@ -133,9 +131,9 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
         ranks = nxt
     weighted.unpersist()
 
-    # Every vertex ends some edge, so the stored weights list them all.
-    vertices = stored.select("graph", F.explode(F.array("src", "dst")).alias("vertexId")).distinct()
-    final = vertices.join(ranks, ["graph", "vertexId"], "left").select(
+    # Every vertex has edges in, and so a rank, or edges out.
+    vertices = sources.select("graph", F.col("src").alias("vertexId"))
+    final = vertices.join(ranks, ["vertexId", "graph"], "full").select(
         "graph", "vertexId", F.coalesce(F.col("r"), p).alias("r")
     )
     final = scratch.write(final, "final")

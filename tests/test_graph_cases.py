@@ -180,6 +180,20 @@ def test_salted_hubs_give_the_same_ranks(spark):
     assert all(abs(plain[v] - salted[v]) < 1e-12 for v in plain)
 
 
+def test_pagerank_reads_its_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    edges = edge_df(spark, AWKWARD)
+    ranks = pr.pagerank(edges.mapInArrow(count, edges.schema), 3).collect()
+    assert read.value == len(AWKWARD)
+    assert sorted(r.vertexId for r in ranks) == [1, 2, 3, 4, 5, 6, 10, 11]
+
+
 def test_graph_pairs_edges_with_their_vertices(spark):
     g = cc.Graph.from_edges(edge_df(spark, AWKWARD))
     assert g.edges.count() == len(AWKWARD)
