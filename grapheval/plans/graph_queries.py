@@ -134,9 +134,12 @@ def rank_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def component_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Per component: size, most central vertex by PageRank, and its share of rank."""
-    edges = edge_list_scan(spark, folder)
+    scratch = ScratchSpace(spark, "leaders")
+    # Stored, so that the lines are parsed once for both jobs.
+    edges = scratch.write(edge_list_scan(spark, folder).select("graph", "src", "dst"), "edges")
     labels = cc.connected_components(edges)
-    joined = ScratchSpace(spark, "leaders").write(labels.join(pr.pagerank(edges), ["graph", "vertexId"]), "ranked")
+    joined = scratch.write(labels.join(pr.pagerank(edges), ["vertexId", "graph"]), "ranked")
+    scratch.drop("edges")
     totals = joined.groupBy("graph").agg(F.count(F.lit(1)).alias("n"))
     component = ["graph", "componentId"]
     per = joined.groupBy(*component).agg(
