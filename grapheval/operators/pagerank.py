@@ -89,21 +89,21 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
     weighted = folded.join(sources, ["src", "graph"]).select("graph", "src", "dst", (F.col("mult") / F.col("outDegree")).alias("w"))
     # Salt hub sources so that no partition holds a hub's whole fan-out; a
     # hub's rank row is repeated once per salt to meet all its edges.  Without
-    # hubs the plain partitioning by source is kept.  Joins name the vertex
-    # first: sorts then compare ids before names of graphs.
+    # hubs the plain partitioning by source is kept.  The edges are sorted by
+    # graph first: rows of one graph side by side make smaller shuffles.
     hubs, hub_count = hub_sources(folded, scratch, hub_edges)
     if hub_count:
-        key = ["src", "salt", "graph"]
+        key = ["graph", "src", "salt"]
         salt = F.when(F.col("salts").isNotNull(), F.pmod(F.xxhash64("dst"), F.col("salts"))).otherwise(F.lit(0))
         salted = weighted.join(hubs, ["src", "graph"], "left").select("graph", "src", salt.cast("int").alias("salt"), "dst", "w")
 
         def spread(ranks: DataFrame) -> DataFrame:
             copies = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
-            return ranks.withColumnRenamed("vertexId", "src").join(hubs, ["src", "graph"], "left").select(
+            return ranks.withColumnRenamed("vertexId", "src").join(hubs, ["graph", "src"], "left").select(
                 "graph", "src", F.explode(copies).alias("salt"), "r"
             )
     else:
-        salted, key = weighted, ["src", "graph"]
+        salted, key = weighted, ["graph", "src"]
 
         def spread(ranks: DataFrame) -> DataFrame:
             return ranks.withColumnRenamed("vertexId", "src")
