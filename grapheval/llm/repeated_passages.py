@@ -230,17 +230,21 @@ def repeated_spans(docs: DataFrame, scratch: ScratchSpace | None = None) -> Data
     # Stored before it meets the seeds, so that the join can broadcast it or split a frequent seed.
     shared = scratch.write(shared.select("seed"), "shared")
     places = seeds.join(shared, "seed").groupBy("doc_id", "copy").agg(F.collect_set(F.struct("at", "seed")).alias("shared"))
+    # Stored before they meet the texts, so that the seeds and their shuffles are gone from disk by then.
+    places = scratch.write(places, "places")
+    scratch.drop("seeds")
+    scratch.drop("shared")
     stretches = scratch.write(
         keyed.join(places, ["doc_id", "copy"]).mapInArrow(_cut_stretches, f"{key}, begin long, text string, seeds array<long>"), "stretches"
     )
-    scratch.drop("seeds")
-    scratch.drop("shared")
+    scratch.drop("places")
 
     windows = stretches.select("doc_id", "text").mapInArrow(_hash_windows, "doc_id long, window long")
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("high")).where("doc_id < high")
-    owned = firsts.groupBy("doc_id").agg(F.collect_list("window").alias("owned"))
+    owned = scratch.write(firsts.groupBy("doc_id").agg(F.collect_list("window").alias("owned")), "owned")
     reference = stretches.select("doc_id", "begin", "text").join(owned, "doc_id")
     pieces = scratch.write(reference.mapInArrow(_cut_reference, "doc_id long, part long, text string, seeds array<long>"), "pieces")
+    scratch.drop("owned")
 
     n_words = F.size(F.split("text", " "))
     total = pieces.agg(F.sum(n_words)).first()[0] or 0

@@ -82,3 +82,19 @@ def test_only_the_spans_stay(spark):
     found = rp.repeated_spans(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"), scratch)
     assert [(r.doc_id, r.begin, r.end) for r in found.collect()] == [(2, 0, 80)]
     assert folder_names(spark, scratch.base) == ["spans"]
+
+
+def test_seeds_are_gone_before_texts_are_stored(spark):
+    """Both together would take the disk of the largest step."""
+    there = {}
+
+    class Watched(ScratchSpace):
+        def write(self, df, name):
+            there[name] = set(folder_names(self.spark, self.base))
+            return super().write(df, name)
+
+    text = " ".join(f"made-up{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    assert [(r.doc_id, r.begin, r.end) for r in rp.repeated_spans(docs, Watched(spark, "watched")).collect()] == [(2, 0, 60)]
+    assert not there["stretches"] & {"seeds", "shared"}
+    assert "owned" in there["pieces"]
