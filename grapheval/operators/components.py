@@ -59,10 +59,9 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
     until no edge is left.
     """
     scratch = scratch or ScratchSpace(edges.sparkSession, "components")
-    # The first table keeps self-loops, so that it also lists every vertex.
-    pairs = scratch.write(
-        edges.select("graph", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct(), "pairs-0"
-    )
+    # The first table keeps self-loops, so that it also lists every vertex.  Repeated edges
+    # stay until the first round has merged vertices, which saves a shuffle of all edges.
+    pairs = scratch.write(edges.select("graph", F.col("src").alias("a"), F.col("dst").alias("b")), "pairs-0")
     merged = []
     for rnd in itertools.count():
         # Stored before they meet the edges, so that adaptive execution can split the partition of a hub.

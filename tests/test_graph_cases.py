@@ -10,6 +10,7 @@ from grapheval.operators import components as cc
 from grapheval.operators import degrees as dg
 from grapheval.operators import pagerank as pr
 from grapheval.operators.ranking import positions
+from grapheval.session import ScratchSpace
 from grapheval.sources import edge_lines as el
 
 TWO_CHAINS = [(1, 2), (2, 3), (10, 11)]
@@ -219,3 +220,23 @@ def test_text_lines_are_numbered_in_file_order_across_splits(spark, tmp_out):
     got = sorted((r.line_no, r.value) for r in rows)
     assert got[0] == (1, "# header")
     assert got[1:] == [(i + 2, f"{i} {i + 1}") for i in range(20000)]
+
+
+def test_components_store_the_edges_without_a_shuffle(spark):
+    plans = {}
+
+    class Watched(ScratchSpace):
+        def write(self, df, name):
+            plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+            return super().write(df, name)
+
+    labels = cc.connected_components(edge_df(spark, AWKWARD), Watched(spark, "watched"))
+    assert sorted((r.vertexId, r.componentId) for r in labels.collect()) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 1), (10, 10), (11, 10)]
+    assert "Aggregate" not in plans["pairs-0"]
+
+
+def test_bare_edge_lines_are_cut_without_groups(spark):
+    good = {"1 2": (1, 2), "007\t8": (7, 8), "1  2": (1, 2), "-1 +2": (-1, 2), "999999999999999999 0": (10**18 - 1, 0), f"{2**63 - 1} 1": (2**63 - 1, 1), "1 2 x": (1, 2)}
+    assert {r.line_id: (r.src, r.dst) for r in el.edges(line_df(spark, list(good))).collect()} == dict(enumerate(good.values()))
+    assert el.edges(line_df(spark, ["1 2", "3 4\x01 5"])).isEmpty()
+    assert el.edges(line_df(spark, ["1 2", f"{2**63} 5"])).isEmpty()
