@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grapheval.llm import bpe_codec, language_crf, mixing, near_duplicates, toxicity
 from grapheval.llm.queries import fold
-from grapheval.session import ScratchSpace
+from grapheval.session import ScratchSpace, small_arrow_batches
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the folder's ``documents``."""
     scratch = ScratchSpace(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = scratch.write(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with small_arrow_batches(spark):
+        for name, stage in STAGES:
+            docs = scratch.write(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

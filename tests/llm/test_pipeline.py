@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from grapheval.session import ScratchSpace
+from grapheval.session import ARROW_BATCH_BYTES, ScratchSpace
 
 
 def test_stages_drop_what_they_should_and_keep_the_rest(spark, data_dir, tokenizer_dir):
@@ -45,3 +46,18 @@ def test_no_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
     assert docs.collect() == []
+
+
+def test_long_texts_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    made = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    made.write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, folder: docs.mapInArrow(sizes, "rows long, size long"))])
+    before = spark.conf.get(ARROW_BATCH_BYTES)
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sum(r.rows for r in found) == 3000 and max(r.size for r in found) < 5 << 20
+    assert spark.conf.get(ARROW_BATCH_BYTES) == before

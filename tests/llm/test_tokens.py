@@ -7,11 +7,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from grapheval.llm.bpe_codec import TreeEncoder, decode_ids, encode_texts, round_trip_digests
+from grapheval.llm.bpe_codec import BpeCodec, TreeEncoder, decode_ids, encode_texts, round_trip_digests
 from grapheval.llm.token_counts import count_tokens
 from grapheval.llm.token_files import read_token_files, with_checksums, write_token_files
 
@@ -85,3 +86,12 @@ def test_tree_joins_give_the_library_ids(tokenizer_dir, letters):
     for _ in range(150):
         text = "".join(rnd.choice(letters) for _ in range(rnd.randint(65, 900)))
         assert tree.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_known_words_do_not_pile_up(tokenizer_dir):
+    with open(f"{tokenizer_dir}/word_bpe_49k.json", "rb") as f:
+        codec = BpeCodec(f.read())
+    for k in range(6):  # words made up for the test, each met once
+        words = ["".join(chr(97 + n // 26**d % 26) for d in range(8)) for n in range(k * 60_000, (k + 1) * 60_000)]
+        codec.encode(pa.array([" ".join(words)]))
+    assert len(codec.table.index) < 300_000 and len(codec.words.parts) < 200_000
