@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grapheval.operators.ranking import positions
-from grapheval.session import ScratchSpace
+from grapheval.session import ScratchSpace, hash_joins
 
 
 def graph_vertices(edges: DataFrame) -> DataFrame:
@@ -63,26 +63,27 @@ def connected_components(edges: DataFrame, scratch: ScratchSpace | None = None)
     # stay until the first round has merged vertices, which saves a shuffle of all edges.
     pairs = scratch.write(edges.select("graph", F.col("src").alias("a"), F.col("dst").alias("b")), "pairs-0")
     merged = []
-    for rnd in itertools.count():
-        # Stored before they meet the edges, so that adaptive execution can split the partition of a hub.
-        lowest = scratch.write(_lowest_neighbours(pairs, _flip(rnd)), f"lowest-{rnd}")
-        merged.append(scratch.write(_follow(lowest, lowest), f"merged-{rnd}"))
-        scratch.drop(f"lowest-{rnd}")
-        left = pairs.where("a != b")
-        for end in ("a", "b"):
-            stands = merged[-1].select("graph", F.col("x").alias(end), "up")
-            left = left.join(stands, [end, "graph"]).withColumn(end, F.col("up")).drop("up")
-        left = left.where("a != b").select("graph", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = scratch.write(left.distinct(), f"pairs-{rnd + 1}")
-        scratch.drop(f"pairs-{rnd}")
-        if pairs.isEmpty():
-            break
-    scratch.drop(f"pairs-{rnd + 1}")
-    # From the last and smallest table back to the first, which has all vertices.
-    roots = scratch.write(reduce(lambda later, earlier: _follow(earlier, later), reversed(merged)), "roots")
-    for k in range(len(merged)):
-        scratch.drop(f"merged-{k}")
-    labels = scratch.write(roots.groupBy("graph", "up").agg(F.min("x").alias("componentId")), "labels")
+    with hash_joins(edges.sparkSession):
+        for rnd in itertools.count():
+            # Stored before they meet the edges, so that adaptive execution can split the partition of a hub.
+            lowest = scratch.write(_lowest_neighbours(pairs, _flip(rnd)), f"lowest-{rnd}")
+            merged.append(scratch.write(_follow(lowest, lowest), f"merged-{rnd}"))
+            scratch.drop(f"lowest-{rnd}")
+            left = pairs.where("a != b")
+            for end in ("a", "b"):
+                stands = merged[-1].select("graph", F.col("x").alias(end), "up")
+                left = left.join(stands, [end, "graph"]).withColumn(end, F.col("up")).drop("up")
+            left = left.where("a != b").select("graph", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            pairs = scratch.write(left.distinct(), f"pairs-{rnd + 1}")
+            scratch.drop(f"pairs-{rnd}")
+            if pairs.isEmpty():
+                break
+        scratch.drop(f"pairs-{rnd + 1}")
+        # From the last and smallest table back to the first, which has all vertices.
+        roots = scratch.write(reduce(lambda later, earlier: _follow(earlier, later), reversed(merged)), "roots")
+        for k in range(len(merged)):
+            scratch.drop(f"merged-{k}")
+        labels = scratch.write(roots.groupBy("graph", "up").agg(F.min("x").alias("componentId")), "labels")
     return roots.join(labels, ["up", "graph"]).select("graph", F.col("x").alias("vertexId"), "componentId")
 
 

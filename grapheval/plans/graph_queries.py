@@ -27,9 +27,9 @@ def lines_of(spark: SparkSession, folder: str) -> DataFrame:
     return el.read_edge_lines(spark, table(folder, "edge_lines"))
 
 
-def good_graphs(lines: DataFrame) -> DataFrame:
-    """Names of graphs without a bad line, including graphs with no data line."""
-    return lines.select("graph").distinct().join(el.bad_graphs(lines), "graph", "left_anti")
+def good_graphs(lines: DataFrame, bad: DataFrame) -> DataFrame:
+    """Names of graphs that are not among the ``bad`` ones, including graphs with no data line."""
+    return lines.select("graph").distinct().join(bad, "graph", "left_anti")
 
 
 def edge_list_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +66,9 @@ def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def component_count(spark: SparkSession, folder: str) -> DataFrame:
     lines = lines_of(spark, folder)
-    counts = cc.component_count(cc.connected_components(el.edges(lines)))
-    return good_graphs(lines).join(counts, "graph", "left").select(
+    bad = el.stored_bad_graphs(lines)
+    counts = cc.component_count(cc.connected_components(el.edges(lines, bad)))
+    return good_graphs(lines, bad).join(counts, "graph", "left").select(
         "graph", F.coalesce("componentCount", F.lit(0).cast("long")).alias("componentCount")
     )
 
@@ -103,8 +104,9 @@ def hub_vertices(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def approx_vertex_count(spark: SparkSession, folder: str) -> DataFrame:
     lines = lines_of(spark, folder)
-    est = dg.approx_vertex_count(el.edges(lines))
-    return good_graphs(lines).join(est, "graph", "left").select(
+    bad = el.stored_bad_graphs(lines)
+    est = dg.approx_vertex_count(el.edges(lines, bad))
+    return good_graphs(lines, bad).join(est, "graph", "left").select(
         "graph", F.coalesce("vertexEstimate", F.lit(0.0)).alias("vertexEstimate")
     )
 
@@ -124,8 +126,9 @@ def pagerank_top_k(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
 
 def rank_summary(spark: SparkSession, folder: str) -> DataFrame:
     lines = lines_of(spark, folder)
-    summary = pr.rank_summary(pr.pagerank(el.edges(lines)))
-    return good_graphs(lines).join(summary, "graph", "left").select(
+    bad = el.stored_bad_graphs(lines)
+    summary = pr.rank_summary(pr.pagerank(el.edges(lines, bad)))
+    return good_graphs(lines, bad).join(summary, "graph", "left").select(
         "graph",
         F.coalesce("vertices", F.lit(0).cast("long")).alias("vertices"),
         F.coalesce("sumRank", F.lit(0.0)).alias("sumRank"),

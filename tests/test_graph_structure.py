@@ -10,7 +10,9 @@ import pytest
 from grapheval.operators.components import connected_components
 from grapheval.operators.strong_components import strongly_connected_components
 from grapheval.operators.triangles import triangle_count
+from grapheval.plans import graph_queries
 from grapheval.session import ScratchSpace
+from grapheval.sources import edge_lines
 
 SCHEMA = "graph string, src long, dst long"
 
@@ -103,3 +105,13 @@ def test_the_tables_of_a_components_run_shrink(spark, monkeypatch):
     labels = connected_components(path).collect()
     assert len(labels) == len(ids) and {r.componentId for r in labels} == {min(ids)}
     assert sum(written) < 10 * len(ids)
+
+
+def test_bad_lines_are_searched_once(spark, tmp_path, monkeypatch):
+    lines = [(1, "g", "f", 1, "1 2"), (2, "g", "f", 2, "3 4"), (3, "bad", "f", 1, "1 x"), (4, "bare", "f", 1, "# none")]
+    spark.createDataFrame(lines, "line_id long, graph string, file string, line_no long, value string").write.parquet(f"{tmp_path}/edge_lines.parquet")
+    searches, search = [], edge_lines.bad_graphs
+    monkeypatch.setattr(edge_lines, "bad_graphs", lambda lines: searches.append(1) or search(lines))
+    found = graph_queries.component_count_check(spark, str(tmp_path), expected=2).collect()
+    assert sorted(map(tuple, found)) == [("bare", 2, 0, False), ("g", 2, 2, True)]
+    assert len(searches) == 1
