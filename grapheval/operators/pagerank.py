@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grapheval.session import ScratchSpace
+from grapheval.session import ScratchSpace, hash_joins
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:
@@ -114,21 +114,22 @@ def pagerank(edges: DataFrame, num_iter: int = 20, reset_prob: float = 0.15,
 
     ranks = None  # vertices with in-edges only; the others hold p
     written = None
-    for rnd in range(1, num_iter + 1):
-        if ranks is None:
-            contrib = weighted.select("graph", "dst", F.col("w").alias("c"))
-        else:
-            contrib = weighted.join(spread(ranks), key, "left").select(
-                "graph", "dst", (F.col("w") * F.coalesce(F.col("r"), p)).alias("c")
-            )
-        nxt = contrib.groupBy("graph", "dst").agg((p + damping * F.sum("c")).alias("r"))
-        nxt = nxt.withColumnRenamed("dst", "vertexId")
-        if rnd % rounds_per_write == 0 or rnd == num_iter:
-            nxt = scratch.write(nxt, f"ranks-{rnd}")
-            if written is not None:
-                scratch.drop(written)
-            written = f"ranks-{rnd}"
-        ranks = nxt
+    with hash_joins(edges.sparkSession):
+        for rnd in range(1, num_iter + 1):
+            if ranks is None:
+                contrib = weighted.select("graph", "dst", F.col("w").alias("c"))
+            else:
+                contrib = weighted.join(spread(ranks), key, "left").select(
+                    "graph", "dst", (F.col("w") * F.coalesce(F.col("r"), p)).alias("c")
+                )
+            nxt = contrib.groupBy("graph", "dst").agg((p + damping * F.sum("c")).alias("r"))
+            nxt = nxt.withColumnRenamed("dst", "vertexId")
+            if rnd % rounds_per_write == 0 or rnd == num_iter:
+                nxt = scratch.write(nxt, f"ranks-{rnd}")
+                if written is not None:
+                    scratch.drop(written)
+                written = f"ranks-{rnd}"
+            ranks = nxt
     weighted.unpersist()
 
     # Every vertex has edges in, and so a rank, or edges out.

@@ -8,10 +8,11 @@ from itertools import combinations
 import pytest
 
 from grapheval.operators.components import connected_components
+from grapheval.operators.pagerank import pagerank
 from grapheval.operators.strong_components import strongly_connected_components
 from grapheval.operators.triangles import triangle_count
 from grapheval.plans import graph_queries
-from grapheval.session import ScratchSpace
+from grapheval.session import HASH_JOIN_PARTITION, ScratchSpace
 from grapheval.sources import edge_lines
 
 SCHEMA = "graph string, src long, dst long"
@@ -115,3 +116,19 @@ def test_bad_lines_are_searched_once(spark, tmp_path, monkeypatch):
     found = graph_queries.component_count_check(spark, str(tmp_path), expected=2).collect()
     assert sorted(map(tuple, found)) == [("bare", 2, 0, False), ("g", 2, 2, True)]
     assert len(searches) == 1
+
+
+def test_components_and_ranks_hash_small_partitions(spark, monkeypatch):
+    used, write = {}, ScratchSpace.write
+
+    def noted(self, df, name):
+        used[name] = spark.conf.get(HASH_JOIN_PARTITION)
+        return write(self, df, name)
+
+    monkeypatch.setattr(ScratchSpace, "write", noted)
+    before = spark.conf.get(HASH_JOIN_PARTITION)
+    edges = spark.createDataFrame([("g", 1, 2), ("g", 2, 3)], SCHEMA)
+    assert {r.componentId for r in connected_components(edges).collect()} == {1}
+    assert pagerank(edges, num_iter=1).count() == 3
+    assert used["merged-0"] == used["pairs-1"] == used["ranks-1"] == "64m"
+    assert spark.conf.get(HASH_JOIN_PARTITION) == before
